@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchbook.plans import marts, rates, staging
+from matchbook.plans import marts, rates, reports, staging
 from matchbook.sources.tables import read_table
 
 # Run date used when none is given: the day after the newest data in the feed.
@@ -148,3 +148,153 @@ def invoices_without_rate(spark: SparkSession, data_dir: str,
 def rate_quote_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Several quotes of a pair on one day."""
     return rates.rate_quote_conflicts(_rates(spark, data_dir))
+
+
+# --- reports -----------------------------------------------------------------
+
+def _raw_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "invoices")
+
+
+def quarterly_system_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """System match coverage per invoice quarter."""
+    return reports.quarterly_system_match_rate(_invoices(spark, data_dir),
+                                               _matches(spark, data_dir))
+
+
+def monthly_reconciliation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice month: invoices, system-touched, approved, user-rejected."""
+    return reports.monthly_reconciliation_kpis(_invoices(spark, data_dir),
+                                               _matches(spark, data_dir))
+
+
+def period_to_date_reconciled(spark: SparkSession, data_dir: str,
+                              as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Month-, quarter- and year-to-date invoice and reconciled counts."""
+    return reports.period_to_date_reconciled(spark, _invoices(spark, data_dir),
+                                             _matches(spark, data_dir), as_of)
+
+
+def unmatched_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices with no opinion at all, per currency."""
+    return reports.unmatched_invoices(_invoices(spark, data_dir), _matches(spark, data_dir))
+
+
+def overdue_unreconciled_invoices(spark: SparkSession, data_dir: str,
+                                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Overdue invoices without approval, per company."""
+    return reports.overdue_unreconciled_invoices(_invoices(spark, data_dir),
+                                                 _matches(spark, data_dir),
+                                                 _daily(spark, data_dir, as_of), as_of)
+
+
+def multi_invoice_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions matched to several invoices."""
+    return reports.multi_invoice_transactions(_matches(spark, data_dir))
+
+
+def daily_match_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opinions per day by type and verdict."""
+    return reports.daily_match_activity(_matches(spark, data_dir))
+
+
+def invoice_reconciliation_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reconciliation status of every invoice."""
+    return reports.invoice_reconciliation_status(_invoices(spark, data_dir),
+                                                 _matches(spark, data_dir))
+
+
+def invoice_value_by_status_eur(spark: SparkSession, data_dir: str,
+                                as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """EUR value per reconciliation status."""
+    return reports.invoice_value_by_status_eur(_invoices(spark, data_dir),
+                                               _matches(spark, data_dir),
+                                               _daily(spark, data_dir, as_of), as_of)
+
+
+def system_override_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users overturn the system's first opinion."""
+    return reports.system_override_rate(_matches(spark, data_dir))
+
+
+def expert_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review work per human expert."""
+    return reports.expert_workload(_matches(spark, data_dir))
+
+
+def time_to_first_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from invoice creation to first approval."""
+    return reports.time_to_first_approval(_invoices(spark, data_dir), _matches(spark, data_dir))
+
+
+def user_rejected_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices a user ever rejected, with counts and times."""
+    return reports.user_rejected_invoices(_invoices(spark, data_dir), _matches(spark, data_dir))
+
+
+def null_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice rows missing required fields."""
+    return reports.null_required_fields(_raw_invoices(spark, data_dir))
+
+
+def duplicate_invoice_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice ids delivered more than once."""
+    return reports.duplicate_invoice_ids(_raw_invoices(spark, data_dir))
+
+
+def unexpected_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the accepted category lists."""
+    tables = {name: read_table(spark, data_dir, name)
+              for name in ("invoices", "invoice_transaction_matches", "ecb_exchange_rates")}
+    return reports.unexpected_category_values(tables)
+
+
+def orphan_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opinions on unknown invoices."""
+    return reports.orphan_matches(_invoices(spark, data_dir),
+                                  read_table(spark, data_dir, "invoice_transaction_matches"))
+
+
+def nonpositive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice rows with zero or negative totals."""
+    return reports.nonpositive_amounts(_raw_invoices(spark, data_dir))
+
+
+def invalid_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice rows due on or before their invoice date."""
+    return reports.invalid_due_dates(_raw_invoices(spark, data_dir))
+
+
+def duplicate_match_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated (invoice, transaction, time) opinion tuples."""
+    return reports.duplicate_match_opinions(_matches(spark, data_dir))
+
+
+def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose name is spelled several ways."""
+    return reports.company_name_variants(_raw_invoices(spark, data_dir))
+
+
+def shared_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names used by several company ids."""
+    return reports.shared_company_names(_raw_invoices(spark, data_dir))
+
+
+def dedupe_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest delivered version of every invoice."""
+    return reports.dedupe_invoices(_raw_invoices(spark, data_dir))
+
+
+def approx_distinct_invoices_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct invoices per company."""
+    return reports.approx_distinct_invoices_per_company(_raw_invoices(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate amount quantiles per currency."""
+    return reports.approx_amount_quantiles(_raw_invoices(spark, data_dir))
+
+
+def approx_hours_to_approval_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate hours-to-first-approval quantiles per first approver type."""
+    return reports.approx_hours_to_approval_quantiles(time_to_first_approval(spark, data_dir))
