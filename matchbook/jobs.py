@@ -14,7 +14,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from matchbook.operators.relational import append_batches
 from matchbook.plans import marts, rates, reports, staging
+from matchbook.session import fresh_dir
+from matchbook.sources import files, pages
 from matchbook.sources.tables import read_table
 
 # Run date used when none is given: the day after the newest data in the feed.
@@ -298,3 +303,66 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hours_to_approval_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate hours-to-first-approval quantiles per first approver type."""
     return reports.approx_hours_to_approval_quantiles(time_to_first_approval(spark, data_dir))
+
+
+# --- API pages, files and seeds ------------------------------------------------
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "invoice_api_pages")
+
+
+def unwrap_page_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape and record count of every fetched body."""
+    return pages.unwrap_page_bodies(_pages(spark, data_dir))
+
+
+def ingest_invoice_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Invoice records of every endpoint's listing; also written as a header CSV folder."""
+    records = pages.ingest_invoice_pages(_pages(spark, data_dir))
+    target = out_dir or fresh_dir(spark, "ingested-invoices")
+    files.write_csv(records.drop("endpoint", "page", "item_no"), target)
+    return records
+
+
+def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each endpoint's listing stands and where a restart begins."""
+    return pages.resume_points(_pages(spark, data_dir))
+
+
+def page_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Union of record keys and their column rank."""
+    return pages.page_record_keys(_pages(spark, data_dir))
+
+
+def append_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-endpoint record batches unioned by column name."""
+    batches = pages.record_batches(_pages(spark, data_dir))
+    union = append_batches(*batches)
+    cols = set(union.columns)
+
+    def present(key: str):
+        return F.col(key).isNotNull() if key in cols else F.lit(False)
+
+    def text(key: str):
+        return F.try_variant_get(F.col(key), "$", "string") if key in cols \
+            else F.lit(None).cast("string")
+
+    invoice_id = F.coalesce(text("invoice_id"), text("invoiceId"))
+    return union.select("endpoint", invoice_id.alias("invoice_id"),
+                        present("lines").alias("has_lines"), present("paid").alias("has_paid"))
+
+
+def export_invoices_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write invoices as a header CSV folder and return the rows read back with types."""
+    raw = _raw_invoices(spark, data_dir)
+    target = out_dir or fresh_dir(spark, "invoices-csv")
+    files.write_csv(raw, target)
+    return files.read_csv(spark, target, staging.RAW_INVOICE_TYPES)
+
+
+def load_rate_seed(spark: SparkSession, data_dir: str, work: str | None = None,
+                   name: str = "ecb_exchange_rates_seed") -> DataFrame:
+    """Write the rate quotes as a CSV seed, then load it into a stored table."""
+    base = work or fresh_dir(spark, "rate-seed")
+    files.write_csv(read_table(spark, data_dir, "ecb_exchange_rates"), f"{base}/csv")
+    return files.load_seed(spark, f"{base}/csv", name, f"{base}/table", staging.RAW_RATE_TYPES)
