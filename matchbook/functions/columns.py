@@ -91,3 +91,22 @@ def convert_currency(amount: str | Column, currency: str | Column, rate: str | C
         .when(_col(rate).isNotNull(), amount_dec * rate_decimal(rate))
         .otherwise(F.lit(missing).cast(MONEY_TYPE))
     )
+
+
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp's wall-clock value.
+
+    Built from the date and the time-of-day parts, so it does not depend on the
+    session time zone; converting through a zoned timestamp would shift or
+    reorder wall-clock times that fall into a daylight-saving gap.
+    """
+    c = _col(ts)
+    day_us = F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000)
+    clock_us = (F.hour(c).cast("long") * 3600 + F.minute(c).cast("long") * 60) * F.lit(1_000_000)
+    sec_us = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    return day_us + clock_us + sec_us
+
+
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal from a Python datetime, independent of time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchbook.operators.relational import append_batches
-from matchbook.plans import marts, rates, reports, staging
-from matchbook.session import fresh_dir
+from matchbook.plans import calendar, checks, marts, rates, refresh, reports, staging
+from matchbook.session import fresh_dir, work_dir
 from matchbook.sources import files, pages
 from matchbook.sources.tables import read_table
 
 # Run date used when none is given: the day after the newest data in the feed.
 DEFAULT_AS_OF = dt.date(2026, 10, 1)
+# Clock used by the freshness report when none is given: midnight of that day.
+DEFAULT_NOW = dt.datetime(2026, 10, 1, 0, 0, 0)
 
 
 def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,3 +368,40 @@ def load_rate_seed(spark: SparkSession, data_dir: str, work: str | None = None,
     base = work or fresh_dir(spark, "rate-seed")
     files.write_csv(read_table(spark, data_dir, "ecb_exchange_rates"), f"{base}/csv")
     return files.load_seed(spark, f"{base}/csv", name, f"{base}/table", staging.RAW_RATE_TYPES)
+
+
+# --- checks and the refresh job ---------------------------------------------------
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirty declared checks on the sources and their staged forms."""
+    raw_inv = _raw_invoices(spark, data_dir)
+    raw_mat = read_table(spark, data_dir, "invoice_transaction_matches")
+    return checks.source_quality_report(raw_inv, raw_mat, {
+        "stage_invoices": _invoices(spark, data_dir),
+        "stage_matches": _matches(spark, data_dir),
+        "stage_rates": _rates(spark, data_dir),
+    })
+
+
+def model_quality_checks(spark: SparkSession, data_dir: str,
+                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The thirty-five declared checks on the calendar and the daily rates."""
+    return checks.model_quality_report(calendar.calendar_dimension(spark, as_of),
+                                       _daily(spark, data_dir, as_of))
+
+
+def source_freshness(spark: SparkSession, data_dir: str,
+                     now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Age and status of the newest invoice and the newest opinion."""
+    return checks.source_freshness(_raw_invoices(spark, data_dir),
+                                   read_table(spark, data_dir, "invoice_transaction_matches"),
+                                   now)
+
+
+def refresh_marts(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                  out_dir: str | None = None) -> DataFrame:
+    """Stage, check and build the three stored marts; report the status of each."""
+    target = out_dir or f"{work_dir(spark).rstrip('/')}/refresh"
+    return refresh.refresh_marts(spark, _raw_invoices(spark, data_dir),
+                                 read_table(spark, data_dir, "invoice_transaction_matches"),
+                                 read_table(spark, data_dir, "ecb_exchange_rates"), target, as_of)

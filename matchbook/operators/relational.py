@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchbook.functions.columns import epoch_micros
+
 # An ordering term: (column name, "asc" | "desc", "first" | "last" for nulls).
 OrderTerm = tuple[str, str, str]
 
@@ -29,8 +31,10 @@ def _order_parts(df: DataFrame, order: Sequence[OrderTerm]) -> list[Column]:
         c = F.col(name)
         dtype = types[name]
         if direction == "desc":
-            if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-                value = -F.unix_micros(c.cast("timestamp"))
+            if isinstance(dtype, T.TimestampNTZType):
+                value = -epoch_micros(c)
+            elif isinstance(dtype, T.TimestampType):
+                value = -F.unix_micros(c)
             elif isinstance(dtype, T.DateType):
                 value = -F.unix_date(c)
             elif isinstance(dtype, T.NumericType):

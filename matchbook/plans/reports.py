@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchbook.functions.columns import year_quarter_label
+from matchbook.functions.columns import epoch_micros, year_quarter_label
 from matchbook.functions.dates import YEARS_BACK_SUFFIX, period_to_date_flags, shift_years_value
 from matchbook.operators.relational import drop_matching, keep_matching, latest_per_key
 from matchbook.plans.marts import INVOICE_VERSION_ORDER, invoice_ids, latest_match_opinion
@@ -278,8 +278,7 @@ def time_to_first_approval(invoices: DataFrame, matches: DataFrame) -> DataFrame
                            [("created_at", "asc", "last"), ("expert_type", "asc", "last")],
                            payload=["created_at", "expert_type"])
     joined = first.join(created, "invoice_id", "inner")
-    hours = (F.unix_micros(F.col("created_at").cast("timestamp"))
-             - F.unix_micros(F.col("invoice_created_at").cast("timestamp"))) / 3.6e9
+    hours = (epoch_micros("created_at") - epoch_micros("invoice_created_at")) / 3.6e9
     return joined.select("invoice_id", "invoice_created_at",
                          F.col("created_at").alias("first_approved_at"),
                          hours.alias("hours"), F.col("expert_type").alias("approved_by"))
