@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchbook.operators.relational import append_batches
-from matchbook.plans import calendar, checks, marts, rates, refresh, reports, staging
+from matchbook.plans import calendar, checks, marts, merge, rates, refresh, reports, staging
 from matchbook.session import fresh_dir, work_dir
 from matchbook.sources import files, pages
-from matchbook.sources.tables import read_table
+from matchbook.sources.tables import read_table, replace_table
 
 # Run date used when none is given: the day after the newest data in the feed.
 DEFAULT_AS_OF = dt.date(2026, 10, 1)
@@ -405,3 +405,11 @@ def refresh_marts(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
     return refresh.refresh_marts(spark, _raw_invoices(spark, data_dir),
                                  read_table(spark, data_dir, "invoice_transaction_matches"),
                                  read_table(spark, data_dir, "ecb_exchange_rates"), target, as_of)
+
+
+def merge_fetched_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           name: str = "invoices_merged") -> DataFrame:
+    """Apply fetched API records to the deduplicated invoices and store the result."""
+    merged = merge.merge_fetched_invoices(_raw_invoices(spark, data_dir), _pages(spark, data_dir))
+    target = out_dir or f"{work_dir(spark).rstrip('/')}/{name}"
+    return replace_table(merged, name, target)
