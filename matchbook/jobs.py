@@ -21,6 +21,7 @@ from matchbook.plans import calendar, checks, marts, merge, rates, refresh, repo
 from matchbook.session import fresh_dir, work_dir
 from matchbook.sources import files, pages
 from matchbook.sources.tables import read_table, replace_table
+from matchbook.streaming import jobs as streams
 
 # Run date used when none is given: the day after the newest data in the feed.
 DEFAULT_AS_OF = dt.date(2026, 10, 1)
@@ -413,3 +414,53 @@ def merge_fetched_invoices(spark: SparkSession, data_dir: str, out_dir: str | No
     merged = merge.merge_fetched_invoices(_raw_invoices(spark, data_dir), _pages(spark, data_dir))
     target = out_dir or f"{work_dir(spark).rstrip('/')}/{name}"
     return replace_table(merged, name, target)
+
+
+# --- streaming jobs (run until caught up, then return the output table) ----------------
+
+def _source(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_ingest_pages(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Ingest page fetches as a stream; the records once every fetch is read."""
+    base = base or fresh_dir(spark, "stream-ingest-pages")
+    source = _source(data_dir, "invoice_api_pages")
+    streams.start_ingest_pages(spark, source, base)
+    return streams.read_ingested_pages(spark, base, source)
+
+
+def stream_invoice_upsert(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Upsert streamed API records into the deduplicated invoice table."""
+    base = base or fresh_dir(spark, "stream-invoice-upsert")
+    raw = _raw_invoices(spark, data_dir)
+    streams.start_invoice_upsert(spark, _source(data_dir, "invoice_api_pages"), raw, base)
+    return streams.read_invoice_upsert(spark, base, raw)
+
+
+def stream_latest_match_opinion(spark: SparkSession, data_dir: str,
+                                base: str | None = None) -> DataFrame:
+    """Current opinion of every pair, maintained from a stream of opinions."""
+    base = base or fresh_dir(spark, "stream-latest-opinion")
+    streams.start_latest_match_opinion(spark, _source(data_dir, "invoice_transaction_matches"),
+                                       base)
+    return streams.read_latest_match_opinion(spark, base)
+
+
+def stream_daily_opinion_counts(spark: SparkSession, data_dir: str,
+                                base: str | None = None) -> DataFrame:
+    """Opinions per day, type and verdict, counted from a stream."""
+    base = base or fresh_dir(spark, "stream-daily-counts")
+    streams.start_daily_opinion_counts(spark, _source(data_dir, "invoice_transaction_matches"),
+                                       base)
+    return streams.read_daily_opinion_counts(spark, base)
+
+
+def stream_system_match_percentage(spark: SparkSession, data_dir: str,
+                                   base: str | None = None) -> DataFrame:
+    """System match percentage kept current while opinions stream in."""
+    base = base or fresh_dir(spark, "stream-system-match")
+    invoices = _invoices(spark, data_dir)
+    streams.start_system_match_percentage(
+        spark, _source(data_dir, "invoice_transaction_matches"), invoices, base)
+    return streams.read_system_match_percentage(spark, base, invoices)
