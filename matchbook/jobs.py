@@ -201,6 +201,11 @@ def multi_invoice_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.multi_invoice_transactions(_matches(spark, data_dir))
 
 
+def transaction_invoice_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of invoices linked through shared transactions."""
+    return reports.transaction_invoice_groups(_matches(spark, data_dir))
+
+
 def daily_match_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opinions per day by type and verdict."""
     return reports.daily_match_activity(_matches(spark, data_dir))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from matchbook.functions.columns import epoch_micros, year_quarter_label
 from matchbook.functions.dates import YEARS_BACK_SUFFIX, period_to_date_flags, shift_years_value
+from matchbook.operators.graph import bipartite_components, component_sizes
 from matchbook.operators.relational import drop_matching, keep_matching, latest_per_key
 from matchbook.plans.marts import INVOICE_VERSION_ORDER, invoice_ids, latest_match_opinion
 from matchbook.plans.rates import BASE_CURRENCY, amount_eur_decimal, with_daily_rate
@@ -449,3 +450,12 @@ def approx_hours_to_approval_quantiles(first_approvals: DataFrame) -> DataFrame:
     return first_approvals.groupBy("approved_by").agg(
         F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "approved_by", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def transaction_invoice_groups(matches: DataFrame) -> DataFrame:
+    """Invoices linked through shared transactions, grouped into connected clusters."""
+    inv, tx = bipartite_components(matches, "invoice_id", "transaction_id")
+    sizes = component_sizes(inv, tx, "invoice_id", "transaction_id")
+    return sizes.select("invoice_id", F.col("label").alias("group_id"),
+                        F.col("left_nodes").alias("group_invoices"),
+                        F.col("right_nodes").alias("group_transactions"))
