@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from matchbook.functions.columns import exact_percent, rounded_percent
 from matchbook.operators.relational import (
+    attach_columns,
     count_by_category,
     flag_matching,
     keep_matching,
@@ -150,7 +151,7 @@ def company_reconciliation_summary(invoices: DataFrame, matches: DataFrame) -> D
     runs before the join to the invoices, which keeps a hot invoice to one row.
     """
     latest = latest_approval_per_invoice(matches)
-    credited = latest.join(invoice_names(invoices), "invoice_id", "inner")
+    credited = attach_columns(latest, invoice_names(invoices), "invoice_id", ["company_name"])
     counts = count_by_category(
         credited, ["company_name"], "expert_type",
         {"system_count": "system", "user_count": "user"}, "invoice_id",

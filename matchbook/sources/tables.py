@@ -4,13 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SOURCE_TABLES = ("invoices", "invoice_transaction_matches", "ecb_exchange_rates",
-                 "invoice_api_pages")
+# Declared schemas of the source tables; columns are matched by name.
+SOURCE_SCHEMAS = {
+    "invoices": "invoice_id string, company_id string, company_name string, "
+                "counter_party string, currency string, invoice_number string, "
+                "totalAmount double, created_at timestamp_ntz, invoice_date date, "
+                "invoice_due_date date",
+    "invoice_transaction_matches": "invoice_id string, transaction_id string, "
+                                   "expert_email string, expert_opinion string, "
+                                   "expert_type string, created_at timestamp_ntz",
+    "ecb_exchange_rates": "id string, to_currency string, from_currency string, "
+                          "exchange_rate double, provider string, valid_from date",
+    "invoice_api_pages": "fetch_id bigint, endpoint string, run_id bigint, page bigint, "
+                         "fetched_at timestamp_ntz, http_status int, body string",
+}
+SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored under ``data_dir``.
+
+    Source tables are read with their declared schema, so planning does not
+    open file footers to infer it and a drifted file fails loudly.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    schema = SOURCE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path)
 
 
 def replace_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:

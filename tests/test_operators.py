@@ -109,3 +109,23 @@ def test_intervals_and_expansion_edges(spark):
     by_day = {r.calendar_date: r.id for r in days.collect()}
     assert sorted(by_day) == [d(2024, 1, i) for i in range(2, 9)]
     assert by_day[d(2024, 1, 4)] == "r1" and by_day[d(2024, 1, 5)] == "r3"
+
+
+def test_small_helpers(spark):
+    from matchbook.operators.relational import distinct_keys, drop_missing
+    from matchbook.sources.pages import records_to_table
+    from matchbook.sources.tables import publish_view
+
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "k string, v int")
+    assert distinct_keys(df, ["k"]).count() == 2
+    assert drop_missing(df, ["v"]).count() == 2
+    publish_view(df, "stg_helpers")
+    assert spark.table("stg_helpers").count() == 3
+    # Records made up for the test.
+    recs = spark.createDataFrame([('{"b": 1.50, "a": "x"}',), ('{"c": null}',), ("[1]",)],
+                                 "r string").select(F.from_json("r", "map<string,string>").alias("m"))
+    table = records_to_table(recs, "m", ["c", "b", "a"])
+    assert table.columns == ["a", "b", "c"]
+    # Numbers come back as the JSON reader prints them (1.50 -> 1.5).
+    assert [tuple(r) for r in table.collect()] == [("x", "1.5", None), (None, None, None),
+                                                   (None, None, None)]
