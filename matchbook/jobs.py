@@ -196,6 +196,18 @@ def overdue_unreconciled_invoices(spark: SparkSession, data_dir: str,
                                                  _daily(spark, data_dir, as_of), as_of)
 
 
+def reconciliation_backlog_age(spark: SparkSession, data_dir: str,
+                               as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open invoices per company and age bucket."""
+    return reports.reconciliation_backlog_age(_invoices(spark, data_dir),
+                                              _matches(spark, data_dir), as_of)
+
+
+def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per expert, agreement with the system's earlier verdict."""
+    return reports.reviewer_agreement(_matches(spark, data_dir))
+
+
 def multi_invoice_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions matched to several invoices."""
     return reports.multi_invoice_transactions(_matches(spark, data_dir))

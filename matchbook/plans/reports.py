@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -459,3 +459,65 @@ def transaction_invoice_groups(matches: DataFrame) -> DataFrame:
     return sizes.select("invoice_id", F.col("label").alias("group_id"),
                         F.col("left_nodes").alias("group_invoices"),
                         F.col("right_nodes").alias("group_transactions"))
+
+
+# Age buckets of open invoices, in days since the invoice date: (label, lowest, highest).
+AGE_BUCKETS = (("0-30", 0, 30), ("31-90", 31, 90), ("91-365", 91, 365), (">365", 366, None))
+
+
+def reconciliation_backlog_age(invoices: DataFrame, matches: DataFrame,
+                               as_of: dt.date) -> DataFrame:
+    """Open invoices per company and age bucket as of the run date.
+
+    An invoice is open when its current status is not ``reconciled``
+    (unmatched, pending or rejected).  Each invoice counts once, by its newest
+    delivered row; the age is the run date minus the invoice date in days.
+    Invoices without a date fall in ``no_date``, invoices dated after the run
+    date in ``future``.
+    """
+    status = invoice_reconciliation_status(invoices, matches) \
+        .where(F.col("status") != "reconciled").select("invoice_id", "status")
+    open_rows = current_invoices(invoices).join(status, "invoice_id", "inner")
+    age = F.datediff(F.lit(as_of), F.col("invoice_date"))
+    bucket = F.when(F.col("invoice_date").isNull(), F.lit("no_date")).when(age < 0, F.lit("future"))
+    for label, lo, hi in AGE_BUCKETS:
+        cond = age >= lo if hi is None else (age >= lo) & (age <= hi)
+        bucket = bucket.when(cond, F.lit(label))
+    return open_rows.groupBy("company_id", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count_if(F.col("status") == "unmatched").alias("unmatched"),
+        F.count_if(F.col("status") == "pending").alias("pending"),
+        F.count_if(F.col("status") == "rejected").alias("rejected"),
+        F.min("invoice_date").alias("oldest_invoice_date"),
+    )
+
+
+def reviewer_agreement(matches: DataFrame) -> DataFrame:
+    """How often each human expert agrees with the system's earlier verdict on a pair.
+
+    For every user opinion (approved or rejected) the system's latest verdict
+    on the same pair strictly before it is looked up with a window over the
+    pair, which holds a handful of rows.  Opinions with no earlier system
+    verdict are not counted.  Experts are e-mails trimmed and lower-cased.
+    """
+    rows = matches.where(F.col("invoice_id").isNotNull() & F.col("transaction_id").isNotNull()
+                         & F.col("created_at").isNotNull()
+                         & F.col("expert_opinion").isin("approved", "rejected")) \
+        .withColumn("t", epoch_micros("created_at"))
+    before = Window.partitionBy("invoice_id", "transaction_id").orderBy("t") \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    # Latest earlier system row; if that instant holds both verdicts, approved counts.
+    latest = F.max(F.when(is_system(), F.struct(
+        F.col("t"), F.when(is_approved(), F.lit(1)).otherwise(F.lit(0)).alias("k")))).over(before)
+    prior = F.when(latest.isNotNull(),
+                   F.when(latest["k"] == 1, F.lit("approved")).otherwise(F.lit("rejected")))
+    judged = rows.withColumn("system_verdict", prior).where(
+        is_user() & F.col("expert_email").isNotNull() & F.col("system_verdict").isNotNull())
+    expert = F.lower(F.regexp_replace("expert_email", r"(?U)^\s+|\s+$", ""))
+    agree = F.col("expert_opinion") == F.col("system_verdict")
+    return judged.groupBy(expert.alias("expert")).agg(
+        F.count(F.lit(1)).alias("reviewed_after_system"),
+        F.count_if(agree).alias("agreed"),
+        F.count_if(~agree).alias("overturned"),
+    ).withColumn("agreement_percentage",
+                 F.col("agreed") * 100.0 / F.col("reviewed_after_system"))
