@@ -39,7 +39,7 @@ def validity_intervals(df: DataFrame, keys: Sequence[str], valid_from: str,
     ``open_end`` for the last version or when the next one has no date.  Two
     versions of one day give the earlier one an empty interval.
 
-    The window is partitioned by the series key, so it suits reference series
+    The window is partitioned by the series key, so it suits lookup series
     with few keys and bounded length (exchange-rate quotes).
     """
     w = Window.partitionBy(*keys).orderBy(
