@@ -86,10 +86,19 @@ def iso_weekday(d: str | Column) -> Column:
     return (F.weekday(_col(d)) + 1).cast("long")
 
 
+def ordinal_in_period(d: str | Column, period: str) -> Column:
+    """1-based position of the day within its period (``week``, ``month``, ``quarter``, ``year``).
+
+    A date difference from the period's first day, so it needs no window and
+    no shuffle, and gives the same answer on any subset of days.
+    """
+    d = _col(d)
+    return (F.datediff(d, F.trunc(d, period)) + 1).cast("long")
+
+
 def day_of_quarter(d: str | Column) -> Column:
     """1-based position of the day within its quarter."""
-    d = _col(d)
-    return (F.datediff(d, F.trunc(d, "quarter")) + 1).cast("long")
+    return ordinal_in_period(d, "quarter")
 
 
 YEARS_BACK_SUFFIX = {0: "current_year", 1: "last_year", 2: "last_2_year"}

@@ -79,15 +79,25 @@ def daily_exchange_rates(staged_rates: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def with_daily_rate(invoices: DataFrame, daily: DataFrame, as_of: dt.date) -> DataFrame:
-    """Add ``exchange_rate``: the daily rate of the invoice's currency and invoice date."""
+def lookup_daily_rate(df: DataFrame, daily: DataFrame, currency_col: str, date_col: str,
+                      as_of: dt.date) -> DataFrame:
+    """Left join on currency and date that adds the day's ``exchange_rate`` (NULL if none).
+
+    There is no condition on the target currency: the daily table only holds
+    rates into EUR.  The daily table is broadcast under its calendar bound.
+    """
     return asof_lookup(
-        invoices, daily, fact_keys=["currency"], daily_keys=["from_currency"],
-        fact_day="invoice_date", daily_day="calendar_date", cols=["exchange_rate"],
+        df, daily, fact_keys=[currency_col], daily_keys=["from_currency"],
+        fact_day=date_col, daily_day="calendar_date", cols=["exchange_rate"],
         row_bound=daily_rate_bound(as_of),
     )
 
 
+def with_daily_rate(invoices: DataFrame, daily: DataFrame, as_of: dt.date) -> DataFrame:
+    """Add ``exchange_rate``: the daily rate of the invoice's currency and invoice date."""
+    return lookup_daily_rate(invoices, daily, "currency", "invoice_date", as_of)
+
+
 def amount_eur_decimal(amount: str = "invoice_total_amount") -> F.Column:
     """Exact EUR value of a staged invoice row that carries ``exchange_rate``."""
     return convert_currency(amount, "currency", "exchange_rate", base=BASE_CURRENCY)

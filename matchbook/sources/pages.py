@@ -45,18 +45,23 @@ def _as_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def body_shape(body: str | Column) -> dict[str, Column]:
-    """Parse a body and describe it: shape, envelope key, records array and page total."""
+def body_shape(body: str | Column, list_keys: Sequence[str] = ENVELOPE_KEYS,
+               id_keys: Sequence[str] = RECORD_ID_KEYS) -> dict[str, Column]:
+    """Parse a body and describe it: shape, envelope key, records array and page total.
+
+    ``list_keys`` are the envelope keys tried in order; ``id_keys`` make an
+    object without an envelope count as one record.
+    """
     v = F.try_parse_json(F.col(body) if isinstance(body, str) else body)
     obj = _as_object(v)
     as_list = F.try_variant_get(v, "$", "array<variant>")
-    env_lists = {k: F.try_variant_get(v, f"$.{k}", "array<variant>") for k in ENVELOPE_KEYS}
+    env_lists = {k: F.try_variant_get(v, f"$.{k}", "array<variant>") for k in list_keys}
     env_key = F.lit(None).cast("string")
     env_records = F.lit(None).cast("array<variant>")
-    for k in reversed(ENVELOPE_KEYS):
+    for k in reversed(list_keys):
         env_key = F.when(env_lists[k].isNotNull(), F.lit(k)).otherwise(env_key)
         env_records = F.when(env_lists[k].isNotNull(), env_lists[k]).otherwise(env_records)
-    is_single = F.arrays_overlap(F.map_keys(obj), F.array(*[F.lit(k) for k in RECORD_ID_KEYS]))
+    is_single = F.arrays_overlap(F.map_keys(obj), F.array(*[F.lit(k) for k in id_keys]))
     is_none = v.isNull() | F.is_variant_null(v)
     shape = (
         F.when(is_none, F.lit("none"))
@@ -90,9 +95,11 @@ def body_shape(body: str | Column) -> dict[str, Column]:
     }
 
 
-def unwrap_page_bodies(pages: DataFrame) -> DataFrame:
+def unwrap_page_bodies(pages: DataFrame, body_col: str = "body",
+                       list_keys: Sequence[str] = ENVELOPE_KEYS,
+                       id_keys: Sequence[str] = RECORD_ID_KEYS) -> DataFrame:
     """One row per fetch: body shape, envelope key and number of records carried."""
-    s = body_shape("body")
+    s = body_shape(body_col, list_keys, id_keys)
     return pages.select("fetch_id", s["shape"].alias("shape"),
                         s["envelope_key"].alias("envelope_key"),
                         s["n_records"].cast("int").alias("records"))

@@ -129,3 +129,24 @@ def test_small_helpers(spark):
     # Numbers come back as the JSON reader prints them (1.50 -> 1.5).
     assert [tuple(r) for r in table.collect()] == [("x", "1.5", None), (None, None, None),
                                                    (None, None, None)]
+
+
+def test_ordinal_in_period(spark):
+    from matchbook.functions.dates import ordinal_in_period
+
+    df = spark.createDataFrame([(dt.date(2024, 3, 31),), (dt.date(2024, 1, 1),)], "d date")
+    got = [tuple(r) for r in df.select(ordinal_in_period("d", "quarter"),
+                                       ordinal_in_period("d", "year"),
+                                       ordinal_in_period("d", "month")).collect()]
+    assert got == [(91, 91, 31), (1, 1, 1)]
+
+
+def test_unwrap_with_other_keys(spark):
+    from matchbook.sources.pages import unwrap_page_bodies
+
+    # Bodies made up for the test.
+    df = spark.createDataFrame([(1, '{"rows": [1, 2]}'), (2, '{"ref": "x"}'), (3, '{"id": 1}')],
+                               "fetch_id long, body string")
+    got = {r.fetch_id: (r.shape, r.records) for r in
+           unwrap_page_bodies(df, list_keys=["rows"], id_keys=["ref"]).collect()}
+    assert got == {1: ("envelope", 2), 2: ("single", 1), 3: ("other", 0)}
