@@ -115,8 +115,6 @@ def _row_condition(check: Check) -> Column:
 def _failures(check: Check, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     if check.kind == "unique":
         bad = check_unique(df, check.column)
-    elif check.kind == "accepted_values":
-        bad = check_accepted_values(df, check.column, check.values)
     elif check.kind == "relationships":
         bad = check_relationship(df, check.column, tables[check.parent], check.parent_field)
     elif check.kind == "unique_combination":
@@ -126,34 +124,64 @@ def _failures(check: Check, df: DataFrame, tables: dict[str, DataFrame]) -> Data
     return bad.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def _labelled(check: Check, counts: DataFrame, failures: Column) -> DataFrame:
-    return counts.select(F.lit(check.layer).alias("layer"), F.lit(check.table).alias("table_name"),
-                         F.lit(check.column).alias("column_name"),
-                         F.lit(check.kind).alias("check_name"),
-                         failures.cast("long").alias("failures"))
+def _labels(spark, checks: Sequence[tuple[int, Check]]) -> DataFrame:
+    """The identity columns of the given checks, keyed by their position."""
+    rows = [(i, c.layer, c.table, c.column, c.kind) for i, c in checks]
+    return spark.createDataFrame(
+        rows, "i int, layer string, table_name string, column_name string, check_name string")
+
+
+def _row_counts(df: DataFrame, checks: Sequence[tuple[int, Check]]) -> DataFrame:
+    """(i, failures) for row-level checks of one table, from one aggregation."""
+    counts = df.agg(*[F.count_if(F.coalesce(_row_condition(c), F.lit(False))).alias(f"c{i}")
+                      for i, c in checks])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(f"c{i}").alias("failures")) for i, _c in checks
+    ])).alias("r")).select("r.i", "r.failures")
+
+
+def _value_counts(df: DataFrame, checks: Sequence[tuple[int, Check]]) -> DataFrame:
+    """(i, failures) for accepted-value checks of one table, from one scan.
+
+    Each row yields only its unexpected values, so the shuffle carries just
+    those; failures are the distinct unexpected values per check.
+    """
+    outside = F.explode(F.array(*[
+        F.when(F.col(c.column).isNotNull() & ~F.col(c.column).isin(*c.values),
+               F.struct(F.lit(i).alias("i"), F.col(c.column).cast("string").alias("v")))
+        for i, c in checks
+    ])).alias("r")
+    found = df.select(outside).where(F.col("r").isNotNull()).select("r.i", "r.v").distinct()
+    return found.groupBy("i").agg(F.count(F.lit(1)).alias("failures"))
 
 
 def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Evaluate ``checks`` over ``tables`` (keyed by table name): one row per check.
 
     Columns: layer, table_name, column_name, check_name, failures, status
-    (``fail`` when failures > 0, else ``pass``).
+    (``fail`` when failures > 0, else ``pass``).  Row-level checks of a table
+    share one aggregation, accepted-value checks of a table share one scan,
+    and every other check is one grouped aggregation.
     """
+    numbered = list(enumerate(checks))
+    spark = next(iter(tables.values())).sparkSession
     parts: list[DataFrame] = []
-    by_table: dict[tuple[str, str], list[Check]] = {}
-    for c in checks:
-        if c.kind in ROW_KINDS:
-            by_table.setdefault((c.layer, c.table), []).append(c)
+    grouped: dict[tuple[str, str], list[tuple[int, Check]]] = {}
+    for i, c in numbered:
+        if c.kind in ROW_KINDS or c.kind == "accepted_values":
+            mode = "row" if c.kind in ROW_KINDS else "values"
+            grouped.setdefault((mode, c.table), []).append((i, c))
         else:
-            parts.append(_labelled(c, _failures(c, tables[c.table], tables), F.col("failures")))
-    for (_layer, table), row_checks in by_table.items():
-        counts = tables[table].agg(*[
-            F.count_if(F.coalesce(_row_condition(c), F.lit(False))).alias(f"c{i}")
-            for i, c in enumerate(row_checks)])
-        for i, c in enumerate(row_checks):
-            parts.append(_labelled(c, counts, F.col(f"c{i}")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("status", F.when(F.col("failures") > 0, F.lit("fail"))
-                          .otherwise(F.lit("pass")))
+            parts.append(_failures(c, tables[c.table], tables).select(
+                F.lit(i).alias("i"), F.col("failures")))
+    for (mode, table), members in grouped.items():
+        counter = _row_counts if mode == "row" else _value_counts
+        parts.append(counter(tables[table], members))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    report = F.broadcast(_labels(spark, numbered)).join(found, "i", "left")
+    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
+    return report.orderBy("i").select(
+        "layer", "table_name", "column_name", "check_name", failures.alias("failures"),
+        F.when(failures > 0, F.lit("fail")).otherwise(F.lit("pass")).alias("status"))
