@@ -337,11 +337,10 @@ def unwrap_page_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_invoice_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Invoice records of every endpoint's listing; also written as a header CSV folder."""
-    records = pages.ingest_invoice_pages(_pages(spark, data_dir))
-    target = out_dir or fresh_dir(spark, "ingested-invoices")
-    files.write_csv(records.drop("endpoint", "page", "item_no"), target)
-    return records
+    """Invoice records of every endpoint's listing; all their keys are also written as CSV."""
+    raw = _pages(spark, data_dir)
+    pages.write_records_csv(raw, out_dir or fresh_dir(spark, "ingested-invoices"))
+    return pages.ingest_invoice_pages(raw)
 
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.operators.relational import latest_per_key
+from matchbook.sources.files import write_csv
 
 # Envelope keys tried in order; the first whose value is a JSON array wins.
 ENVELOPE_KEYS = ("invoices", "data", "items", "results")
@@ -242,3 +243,17 @@ def record_batches(pages: DataFrame) -> list[DataFrame]:
     return [records_to_variant_table(recs.where(F.col("endpoint") == F.lit(ep)), "record", ks,
                                   keep=["endpoint"])
             for ep, ks in sorted(keys.items())]
+
+
+def write_records_csv(pages: DataFrame, path: str) -> list[str]:
+    """Write every kept record as one CSV row, one column per key seen in any record.
+
+    Columns are sorted by name; a key a record lacks is an empty field, nested
+    values are JSON text.  Only the key names are gathered on the driver.
+    Returns the column names.
+    """
+    recs = kept_records(pages)
+    keys = distinct_record_keys(recs)
+    if keys:
+        write_csv(records_to_table(recs, "members", keys), path)
+    return keys

@@ -139,7 +139,7 @@ def test_ingest_and_keys(spark, data_root, dataset, scratch_dir):
     got = [tuple(r) for r in jobs.ingest_invoice_pages(spark, data_dir, scratch_dir).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     written = read_csv(spark, scratch_dir)
-    assert written.columns == sorted(written.columns)
+    assert written.columns == sorted(keys, key=lambda k: k.encode("utf-8"))
     assert written.count() == len(want)
     ranked = sorted(keys, key=lambda k: k.encode("utf-8"))
     got_keys = {r.key_name: (r.records, r.rank)
