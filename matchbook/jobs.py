@@ -153,6 +153,12 @@ def invoices_without_rate(spark: SparkSession, data_dir: str,
                                        _daily(spark, data_dir, as_of), as_of)
 
 
+def exchange_rate_gaps(spark: SparkSession, data_dir: str,
+                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Business days without a quote, per currency pair and gap."""
+    return rates.exchange_rate_gaps(_rates(spark, data_dir), as_of)
+
+
 def rate_quote_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Several quotes of a pair on one day."""
     return rates.rate_quote_conflicts(_rates(spark, data_dir))

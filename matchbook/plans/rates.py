@@ -157,3 +157,25 @@ def rate_quote_conflicts(staged_rates: DataFrame) -> DataFrame:
         F.max("exchange_rate").alias("max_rate"),
     )
     return grouped.where(F.col("quotes") >= 2)
+
+
+def exchange_rate_gaps(staged_rates: DataFrame, as_of: dt.date) -> DataFrame:
+    """Stretches of business days (Monday to Friday) without a quote, per currency pair.
+
+    Between two consecutive kept quotes of a pair, every weekday strictly
+    between their dates is a day on a carried rate.  One row per gap with at
+    least one such weekday: the pair, the first and last missing weekday, and
+    how many there are.  Quote tables are small and bounded, so the days of
+    each gap are generated and counted directly.
+    """
+    intervals = rate_validity_intervals(staged_rates, as_of).where(
+        F.col("valid_from").isNotNull() & (F.col("valid_to") <= F.lit(as_of))
+        & (F.datediff("valid_to", "valid_from") > 1))
+    days = intervals.select(
+        "to_currency", "from_currency", "valid_from", "valid_to",
+        F.explode(F.sequence(F.date_add("valid_from", 1), F.date_sub("valid_to", 1))).alias("d"))
+    weekdays = days.where(F.weekday("d") < 5)
+    return weekdays.groupBy("to_currency", "from_currency", "valid_from", "valid_to").agg(
+        F.min("d").alias("gap_start"), F.max("d").alias("gap_end"),
+        F.count(F.lit(1)).alias("missing_business_days"),
+    ).select("to_currency", "from_currency", "gap_start", "gap_end", "missing_business_days")
