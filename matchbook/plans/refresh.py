@@ -1,5 +1,8 @@
 """The full refresh: stage, check, build the calendar and daily rates, store the marts.
 
+Output folder layout: ``staging/`` (typed sources), ``models/`` (calendar and
+daily exchange rates) and ``marts/`` (one stored table per built mart).
+
 Staged tables are written once to the output folder and read back, so the
 checks and the three marts scan the materialised staging instead of
 re-reading and re-casting the raw sources; that also cuts the lineage if an
@@ -14,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from matchbook.plans import marts, rates, staging
+from matchbook.plans.calendar import calendar_dimension
 from matchbook.plans.checks import source_quality_report
 from matchbook.sources.tables import replace_table
 
@@ -51,7 +55,9 @@ def refresh_marts(spark: SparkSession, raw_invoices: DataFrame, raw_matches: Dat
     })
     failed = {CHECKED_TABLES[r.table_name] for r in report.where("status = 'fail'")
               .select("table_name").distinct().collect()}
-    daily = rates.daily_exchange_rates(stg_rates, as_of)
+    materialise(calendar_dimension(spark, as_of), f"{base}/models/calendar")
+    daily = materialise(rates.daily_exchange_rates(stg_rates, as_of),
+                        f"{base}/models/exchange_rates")
     builders = {
         "system_match_percentage": lambda: marts.system_match_percentage(stg_invoices,
                                                                          stg_matches),

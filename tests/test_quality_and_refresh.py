@@ -42,6 +42,8 @@ def test_refresh_builds_clean_marts_and_reruns_identically(spark, scratch_dir):
                      for m in refresh.MARTS}
     stored = spark.read.parquet(f"{scratch_dir}/marts/monetary_amount_active_rejected_matches")
     assert stored.first()[0] == 1120.00
+    assert spark.read.parquet(f"{scratch_dir}/models/calendar").count() == 47190
+    assert spark.read.parquet(f"{scratch_dir}/models/exchange_rates").count() == 3797
     again = {r.mart: (r.status, r.row_count)
              for r in refresh.refresh_marts(spark, inv, mat, rat, scratch_dir, H.AS_OF).collect()}
     assert again == first
