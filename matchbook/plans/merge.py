@@ -59,6 +59,14 @@ def fetched_invoice_records(pages: DataFrame) -> DataFrame:
     """Per invoice id, its newest fetched record, converted to the invoice types."""
     recs = kept_records(pages).select("fetched_at", "page", "item_no",
                                       *invoice_fields(F.col("members")))
+    return latest_typed_records(recs)
+
+
+def latest_typed_records(recs: DataFrame) -> DataFrame:
+    """Newest record per invoice id (latest fetch, then page, then position), typed.
+
+    ``recs`` holds fetched_at, page, item_no and the ten invoice fields as text.
+    """
     latest = latest_per_key(
         recs.where(F.col("invoice_id").isNotNull()), ["invoice_id"],
         [("fetched_at", "desc", "last"), ("page", "desc", "last"), ("item_no", "desc", "last")],

@@ -44,13 +44,25 @@ def _apply_fetches(spark: SparkSession, batch: DataFrame, batch_id: int, base: s
     if not touched:
         return []
     log = spark.read.parquet(f"{base}/log").where(F.col("endpoint").isin(touched))
-    records = pages.ingest_invoice_pages(log.drop(VERSION))
+    recs = pages.kept_records(log.drop(VERSION))
+    records = recs.select("endpoint", "page", "item_no", "fetched_at",
+                          *pages.invoice_fields(F.col("members")))
     write_version(records, f"{base}/records", batch_id)
     index = spark.createDataFrame([(e,) for e in touched], "endpoint string")
     write_version(index, f"{base}/index", batch_id)
     return touched
 
 
+def _current_records(spark: SparkSession, base: str) -> DataFrame | None:
+    """Records of every endpoint's newest version (with the fetch time of their page)."""
+    index = read_versions(spark, f"{base}/index")
+    if index is None:
+        return None
+    newest = index.groupBy("endpoint").agg(F.max(VERSION).alias(VERSION))
+    records = spark.read.parquet(f"{base}/records")
+    return records.join(newest, ["endpoint", VERSION], "left_semi").drop(VERSION)
+
+
 def start_ingest_pages(spark: SparkSession, source_path: str, base: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Ingest page fetches as they arrive into the versioned records table under ``base``."""
@@ -61,45 +73,62 @@ def start_ingest_pages(spark: SparkSession, source_path: str, base: str,
 
 def read_ingested_pages(spark: SparkSession, base: str, source_path: str) -> DataFrame:
     """The current records: per endpoint, the rows of its newest version."""
-    index = read_versions(spark, f"{base}/index")
-    if index is None:
+    current = _current_records(spark, base)
+    if current is None:
         return pages.ingest_invoice_pages(spark.read.parquet(source_path).limit(0))
-    newest = index.groupBy("endpoint").agg(F.max(VERSION).alias(VERSION))
-    records = spark.read.parquet(f"{base}/records")
-    return records.join(newest, ["endpoint", VERSION], "left_semi").select(*pages.RECORD_COLUMNS)
+    return current.select(*pages.RECORD_COLUMNS)
 
 
 # --- invoice upsert ------------------------------------------------------------
 
 def start_invoice_upsert(spark: SparkSession, source_path: str, raw_invoices: DataFrame,
                          base: str, max_files_per_trigger: int | None = None) -> None:
-    """Apply fetched records to the deduplicated invoices as fetches arrive.
-
-    The record chosen per invoice id is the one from the latest fetch, so an
-    older fetch that arrives late never overwrites a newer record.  Each batch
-    writes the merged table as a new version.
+    """Apply fetched records to the stored invoice table as fetches arrive.
+
+    The stored table is a base snapshot (the deduplicated invoices, written on
+    the first run) plus one version per micro-batch holding only the invoice
+    ids that batch touched: their merged row, or a tombstone when an id no
+    longer has a record and was not in the base.  The record chosen per id
+    is the one from the latest fetch, so an older fetch arriving late never
+    overwrites a newer record.
     """
-    target = reports.dedupe_invoices(raw_invoices).select(*merge.INVOICE_COLUMNS)
+    target_path = f"{base}/target"
+    if read_versions(spark, target_path) is None:
+        reports.dedupe_invoices(raw_invoices).select(*merge.INVOICE_COLUMNS) \
+            .write.mode("overwrite").parquet(target_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if not _apply_fetches(spark, batch, batch_id, base):
+        touched = _apply_fetches(spark, batch, batch_id, base)
+        if not touched:
             return
-        log = spark.read.parquet(f"{base}/log").drop(VERSION)
-        merged = merge.merge_records(target, merge.fetched_invoice_records(log))
-        write_version(merged, f"{base}/merged", batch_id)
+        target = spark.read.parquet(target_path)
+        all_records = spark.read.parquet(f"{base}/records")
+        changed = all_records.where(F.col("endpoint").isin(touched)) \
+            .where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
+        current = _current_records(spark, base)
+        source = merge.latest_typed_records(current.join(changed, "invoice_id", "left_semi"))
+        merged = merge.merge_records(target.join(changed, "invoice_id", "left_semi"), source)
+        rows = changed.join(merged, "invoice_id", "left") \
+            .withColumn("_deleted", F.col("origin").isNull())
+        write_version(rows, f"{base}/merged", batch_id)
 
     stream = stream_table(spark, source_path, max_files_per_trigger)
     run_until_caught_up(stream, f"{base}/checkpoint", "append", process=process)
 
 
 def read_invoice_upsert(spark: SparkSession, base: str, raw_invoices: DataFrame) -> DataFrame:
-    """The stored invoice table: the newest merged version, or the deduplicated start."""
-    versions = read_versions(spark, f"{base}/merged")
-    if versions is None:
-        return reports.dedupe_invoices(raw_invoices).select(*merge.INVOICE_COLUMNS) \
-            .withColumn("origin", F.lit("kept"))
-    newest = versions.agg(F.max(VERSION).alias(VERSION))
-    return versions.join(newest, VERSION, "left_semi").drop(VERSION)
+    """The stored invoice table: newest version per touched id, base rows for the rest."""
+    target_path = f"{base}/target"
+    target = spark.read.parquet(target_path) if read_versions(spark, target_path) is not None \
+        else reports.dedupe_invoices(raw_invoices).select(*merge.INVOICE_COLUMNS)
+    cols = [*merge.INVOICE_COLUMNS, "origin", "_deleted"]
+    latest = current_rows(spark, f"{base}/merged", ["invoice_id"], cols)
+    kept = target.withColumn("origin", F.lit("kept"))
+    if latest is None:
+        return kept
+    live = latest.where(~F.col("_deleted")).drop("_deleted")
+    untouched = kept.join(latest.select("invoice_id"), "invoice_id", "left_anti")
+    return live.unionByName(untouched)
 
 
 # --- current opinion per pair ------------------------------------------------------
