@@ -26,10 +26,10 @@ _DESC_NUMERIC = (T.NumericType, T.TimestampType, T.TimestampNTZType, T.DateType)
 def _order_parts(df: DataFrame, order: Sequence[OrderTerm]) -> list[Column]:
     """Encode an ORDER BY list as struct fields whose ascending order is the wanted one."""
     parts: list[Column] = []
-    types = {f.name: f.dataType for f in df.schema.fields}
+    fields = {f.name: f for f in df.schema.fields}
     for i, (name, direction, nulls) in enumerate(order):
         c = F.col(name)
-        dtype = types[name]
+        dtype = fields[name].dataType
         if direction == "desc":
             if isinstance(dtype, T.TimestampNTZType):
                 value = -epoch_micros(c)
@@ -43,8 +43,9 @@ def _order_parts(df: DataFrame, order: Sequence[OrderTerm]) -> list[Column]:
                 raise TypeError(f"descending order on {dtype} is not supported for {name}")
         else:
             value = c
-        null_flag = c.isNull() if nulls == "last" else c.isNotNull()
-        parts.append(null_flag.alias(f"n{i}"))
+        if fields[name].nullable:
+            null_flag = c.isNull() if nulls == "last" else c.isNotNull()
+            parts.append(null_flag.alias(f"n{i}"))
         parts.append(value.alias(f"v{i}"))
     return parts
 
