@@ -39,13 +39,14 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
         right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         pulled = e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("pulled"))
         stepped = labels.join(pulled, left, "left").select(
-            left, F.least("label", F.coalesce("pulled", "label")).alias("label"))
+            left, F.col("label").alias("before"),
+            F.least("label", F.coalesce("pulled", "label")).alias("label"))
         jumps = stepped.select(F.col(left).alias("label"), F.col("label").alias("jump"))
         jumped = stepped.join(jumps, "label", "left").select(
-            left, F.least("label", F.coalesce("jump", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "before"), left) \
-            .where(F.col("label") != F.col("before")).limit(1).count()
-        labels = jumped
+            left, "before", F.least("label", F.coalesce("jump", "label")).alias("label")) \
+            .checkpoint()
+        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+        labels = jumped.drop("before")
         if changed == 0:
             break
     else:

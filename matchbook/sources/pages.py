@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.operators.relational import latest_per_key
+from matchbook.session import work_dir
 from matchbook.sources.files import write_csv
 
 # Envelope keys tried in order; the first whose value is a JSON array wins.
@@ -107,7 +108,13 @@ def unwrap_page_bodies(pages: DataFrame, body_col: str = "body",
 
 
 def used_fetches(pages: DataFrame) -> DataFrame:
-    """Per (endpoint, page), the latest successful fetch, with its parsed records."""
+    """Per (endpoint, page), the latest successful fetch, with its parsed records.
+
+    The result feeds both the listing bounds and the record extraction, so it
+    is checkpointed: each body is parsed once and the lineage back to the
+    fetch table is cut.
+    """
+    work_dir(pages.sparkSession)
     ok = pages.where((F.col("http_status") == 200) & (F.col("page") >= 1))
     latest = latest_per_key(
         ok, ["endpoint", "page"],
@@ -117,7 +124,7 @@ def used_fetches(pages: DataFrame) -> DataFrame:
     s = body_shape("body")
     return latest.select("endpoint", "page", "fetch_id", "fetched_at", "run_id",
                          s["records"].alias("records"), s["n_records"].alias("n"),
-                         s["total_pages"].alias("total_pages"))
+                         s["total_pages"].alias("total_pages")).checkpoint()
 
 
 def listing_bounds(used: DataFrame) -> DataFrame:
