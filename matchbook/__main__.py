@@ -3,7 +3,7 @@
     python -m matchbook REPORT DATA_DIR [--out PATH] [--master local[8]] [--show N]
 
 Without ``--out`` the first rows are printed; with it the result is written as
-Parquet.  ``python -m matchbook --list`` names the reports.
+Parquet to that new folder.  ``python -m matchbook --list`` names the reports.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def main() -> None:
                           checkpoint_dir=args.checkpoint_dir)
     df = available[args.report](spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

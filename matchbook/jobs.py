@@ -11,6 +11,7 @@ merge and streaming jobs do.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -381,7 +382,7 @@ def export_invoices_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write invoices as a header CSV folder and return the rows read back with types."""
     raw = _raw_invoices(spark, data_dir)
     target = out_dir or fresh_dir(spark, "invoices-csv")
-    files.write_csv(raw, target)
+    files.write_csv(raw, target, overwrite=out_dir is None)
     return files.read_csv(spark, target, staging.RAW_INVOICE_TYPES)
 
 
@@ -389,8 +390,9 @@ def load_rate_seed(spark: SparkSession, data_dir: str, work: str | None = None,
                    name: str = "ecb_exchange_rates_seed") -> DataFrame:
     """Write the rate quotes as a CSV seed, then load it into a stored table."""
     base = work or fresh_dir(spark, "rate-seed")
-    files.write_csv(read_table(spark, data_dir, "ecb_exchange_rates"), f"{base}/csv")
-    return files.load_seed(spark, f"{base}/csv", name, f"{base}/table", staging.RAW_RATE_TYPES)
+    seed = f"{base.rstrip('/')}/csv-{uuid.uuid4().hex}"
+    files.write_csv(read_table(spark, data_dir, "ecb_exchange_rates"), seed)
+    return files.load_seed(spark, seed, name, f"{base}/table", staging.RAW_RATE_TYPES)
 
 
 # --- checks and the refresh job ---------------------------------------------------

@@ -1,7 +1,8 @@
 """The full refresh: stage, check, build the calendar and daily rates, store the marts.
 
-Output folder layout: ``staging/`` (typed sources), ``models/`` (calendar and
-daily exchange rates) and ``marts/`` (one stored table per built mart).
+Output folder layout: ``run-<id>/staging/`` (typed sources) and
+``run-<id>/models/`` (calendar and daily exchange rates), new for every run,
+and ``marts/<mart>/v-<id>`` behind one stored table per built mart.
 
 Staged tables are written once to the output folder and read back, so the
 checks and the three marts scan the materialised staging instead of
@@ -13,6 +14,7 @@ a table it reads passes; a skipped mart keeps its earlier stored table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +40,8 @@ CHECKED_TABLES = {
 
 
 def materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at the new folder ``path`` and return it read back."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -47,17 +49,18 @@ def refresh_marts(spark: SparkSession, raw_invoices: DataFrame, raw_matches: Dat
                   raw_rates: DataFrame, out_dir: str, as_of: dt.date) -> DataFrame:
     """Run the refresh and return one row per mart: (mart, status, row_count)."""
     base = out_dir.rstrip("/")
-    stg_invoices = materialise(staging.stage_invoices(raw_invoices), f"{base}/staging/invoices")
-    stg_matches = materialise(staging.stage_matches(raw_matches), f"{base}/staging/matches")
-    stg_rates = materialise(staging.stage_rates(raw_rates), f"{base}/staging/rates")
+    run = f"{base}/run-{uuid.uuid4().hex}"
+    stg_invoices = materialise(staging.stage_invoices(raw_invoices), f"{run}/staging/invoices")
+    stg_matches = materialise(staging.stage_matches(raw_matches), f"{run}/staging/matches")
+    stg_rates = materialise(staging.stage_rates(raw_rates), f"{run}/staging/rates")
     report = source_quality_report(raw_invoices, raw_matches, {
         "stage_invoices": stg_invoices, "stage_matches": stg_matches, "stage_rates": stg_rates,
     })
     failed = {CHECKED_TABLES[r.table_name] for r in report.where("status = 'fail'")
               .select("table_name").distinct().collect()}
-    materialise(calendar_dimension(spark, as_of), f"{base}/models/calendar")
+    materialise(calendar_dimension(spark, as_of), f"{run}/models/calendar")
     daily = materialise(rates.daily_exchange_rates(stg_rates, as_of),
-                        f"{base}/models/exchange_rates")
+                        f"{run}/models/exchange_rates")
     builders = {
         "system_match_percentage": lambda: marts.system_match_percentage(stg_invoices,
                                                                          stg_matches),

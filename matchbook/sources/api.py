@@ -87,8 +87,9 @@ def read_paged_api(spark: SparkSession, base_url: str, path: str, out_dir: str,
                    page_param: str = "page", start_page: int = 1,
                    total_path: str = "total_pages", fetch: Fetch | None = None,
                    window: int = 64, pages_per_task: int = 4) -> DataFrame:
-    """Fetch every page of ``base_url + path`` into ``out_dir`` and return the fetch rows.
+    """Fetch every page of ``base_url + path`` into the new folder ``out_dir``.
 
+    Returns the fetch rows read back from ``out_dir``.
     Rows: (endpoint, page, fetched_at, http_status, body).  ``fetch`` must be
     picklable, since executors call it; it defaults to a plain HTTP GET.
     """
@@ -97,7 +98,7 @@ def read_paged_api(spark: SparkSession, base_url: str, path: str, out_dir: str,
     status, body = fetch(url, page_param, start_page)
     first = spark.createDataFrame(
         [(url, start_page, _now_utc(), status, body)], PAGE_SCHEMA)
-    first.write.mode("overwrite").parquet(out_dir)
+    first.write.mode("errorifexists").parquet(out_dir)
     total = _stated_total(body, total_path) if status == 200 else None
     if total is not None:
         if total > start_page:

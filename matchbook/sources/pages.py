@@ -253,8 +253,9 @@ def record_batches(pages: DataFrame) -> list[DataFrame]:
 
 
 def write_records_csv(pages: DataFrame, path: str) -> list[str]:
-    """Write every kept record as one CSV row, one column per key seen in any record.
+    """Write every kept record as one CSV row into the new folder ``path``.
 
+    One column per key seen in any record.
     Columns are sorted by name; a key a record lacks is an empty field, nested
     values are JSON text.  Only the key names are gathered on the driver.
     Returns the column names.

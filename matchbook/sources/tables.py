@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Declared schemas of the source tables; columns are matched by name.
@@ -34,12 +36,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the stored table ``name`` at ``path`` in full and return it as read back.
+    """Replace the stored table ``name`` in full and return it as read back.
 
-    The write goes through the session catalog, so later queries can read the
-    table by name.  Re-running with the same input gives the same table.
+    Each replacement is written to a new folder ``<path>/v-<id>`` and the
+    catalog entry (an external table) is pointed at it, so readers switch in
+    one step and no earlier files are deleted.  Re-running with the same input
+    gives the same table.
     """
-    df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
+    location = f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
+    df.write.mode("overwrite").format(fmt).option("path", location).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

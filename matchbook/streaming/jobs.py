@@ -95,7 +95,7 @@ def start_invoice_upsert(spark: SparkSession, source_path: str, raw_invoices: Da
     target_path = f"{base}/target"
     if read_versions(spark, target_path) is None:
         reports.dedupe_invoices(raw_invoices).select(*merge.INVOICE_COLUMNS) \
-            .write.mode("overwrite").parquet(target_path)
+            .write.mode("errorifexists").parquet(target_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = _apply_fetches(spark, batch, batch_id, base)

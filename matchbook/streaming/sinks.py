@@ -41,7 +41,12 @@ def stream_table(spark: SparkSession, path: str,
 
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as version ``batch_id`` of the table at ``path`` (replay-safe)."""
+    """Write ``df`` as version ``batch_id`` of the table at ``path`` (replay-safe).
+
+    Only the partition of this batch id is replaced: a micro-batch replayed
+    after a failure rewrites the output of its own earlier attempt and leaves
+    every other version in place.
+    """
     df.withColumn(VERSION, F.lit(batch_id).cast("long")).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(path)
 

@@ -36,11 +36,13 @@ def test_csv_keeps_awkward_text(spark, scratch_dir):
             ("c", " nbsp", "007", dt.datetime(2024, 1, 2))]
     df = spark.createDataFrame(rows, "k string, text string, code string, ts timestamp_ntz")
     write_csv(df, f"{scratch_dir}/t")
+    with pytest.raises(Exception):
+        write_csv(df, f"{scratch_dir}/t")
     back = read_csv(spark, f"{scratch_dir}/t",
                     [("k", "string"), ("text", "string"), ("code", "string"),
                      ("ts", "timestamp_ntz")])
     assert _multiset(back.collect()) == _multiset(rows)
-    write_csv(df, f"{scratch_dir}/t")
+    write_csv(df, f"{scratch_dir}/t", overwrite=True)
     assert read_csv(spark, f"{scratch_dir}/t").count() == 3
 
 

@@ -136,9 +136,10 @@ def test_ingest_and_keys(spark, data_root, dataset, scratch_dir):
                 want.append((ep, p, i, *vals))
                 for k in rec:
                     keys[k] = keys.get(k, 0) + 1
-    got = [tuple(r) for r in jobs.ingest_invoice_pages(spark, data_dir, scratch_dir).collect()]
+    out = f"{scratch_dir}/records"
+    got = [tuple(r) for r in jobs.ingest_invoice_pages(spark, data_dir, out).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
-    written = read_csv(spark, scratch_dir)
+    written = read_csv(spark, out)
     assert written.columns == sorted(keys, key=lambda k: k.encode("utf-8"))
     assert written.count() == len(want)
     ranked = sorted(keys, key=lambda k: k.encode("utf-8"))

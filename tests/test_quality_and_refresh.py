@@ -40,10 +40,9 @@ def test_refresh_builds_clean_marts_and_reruns_identically(spark, scratch_dir):
              for r in refresh.refresh_marts(spark, inv, mat, rat, scratch_dir, H.AS_OF).collect()}
     assert first == {m: ("built", 1 if m != "top_5_customer_reconciliation" else 2)
                      for m in refresh.MARTS}
-    stored = spark.read.parquet(f"{scratch_dir}/marts/monetary_amount_active_rejected_matches")
-    assert stored.first()[0] == 1120.00
-    assert spark.read.parquet(f"{scratch_dir}/models/calendar").count() == 47190
-    assert spark.read.parquet(f"{scratch_dir}/models/exchange_rates").count() == 3797
+    assert spark.table("monetary_amount_active_rejected_matches").first()[0] == 1120.00
+    assert spark.read.parquet(f"{scratch_dir}/run-*/models/calendar").count() == 47190
+    assert spark.read.parquet(f"{scratch_dir}/run-*/models/exchange_rates").count() == 3797
     again = {r.mart: (r.status, r.row_count)
              for r in refresh.refresh_marts(spark, inv, mat, rat, scratch_dir, H.AS_OF).collect()}
     assert again == first
@@ -60,8 +59,7 @@ def test_refresh_skips_only_marts_reading_a_failed_table(spark, scratch_dir):
     assert out == {"system_match_percentage": "built",
                    "monetary_amount_active_rejected_matches": "skipped",
                    "top_5_customer_reconciliation": "built"}
-    kept = spark.read.parquet(f"{scratch_dir}/marts/monetary_amount_active_rejected_matches")
-    assert kept.first()[0] == 1120.00
+    assert spark.table("monetary_amount_active_rejected_matches").first()[0] == 1120.00
 
 
 def _report(spark, invoices=None, matches=None):
