@@ -56,10 +56,10 @@ def _apply_fetches(spark: SparkSession, batch: DataFrame, batch_id: int, base: s
 def _current_records(spark: SparkSession, base: str) -> DataFrame | None:
     """Records of every endpoint's newest version (with the fetch time of their page)."""
     index = read_versions(spark, f"{base}/index")
-    if index is None:
+    records = read_versions(spark, f"{base}/records")
+    if index is None or records is None:
         return None
     newest = index.groupBy("endpoint").agg(F.max(VERSION).alias(VERSION))
-    records = spark.read.parquet(f"{base}/records")
     return records.join(newest, ["endpoint", VERSION], "left_semi").drop(VERSION)
 
 
@@ -101,11 +101,13 @@ def start_invoice_upsert(spark: SparkSession, source_path: str, raw_invoices: Da
         touched = _apply_fetches(spark, batch, batch_id, base)
         if not touched:
             return
+        all_records = read_versions(spark, f"{base}/records")
+        current = _current_records(spark, base)
+        if all_records is None or current is None:
+            return
         target = spark.read.parquet(target_path)
-        all_records = spark.read.parquet(f"{base}/records")
         changed = all_records.where(F.col("endpoint").isin(touched)) \
             .where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
-        current = _current_records(spark, base)
         source = merge.latest_typed_records(current.join(changed, "invoice_id", "left_semi"))
         merged = merge.merge_records(target.join(changed, "invoice_id", "left_semi"), source)
         rows = changed.join(merged, "invoice_id", "left") \

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,9 +53,15 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """All versions written at ``path``, or None while no version holds any rows."""
     if not _is_dir(spark, path):
         return None
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
 
 
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str],

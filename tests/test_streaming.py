@@ -80,3 +80,20 @@ def test_stream_invoice_upsert(spark, dataset_dir, scratch_dir):
     want = jobs.merge_fetched_invoices(spark, dataset_dir, f"{scratch_dir}/batch",
                                        name="stream_merge_check").collect()
     assert_same_rows(got, want)
+
+
+def test_stream_upsert_when_first_batch_has_no_records(spark, sf_small, scratch_dir):
+    pages = read_table(spark, sf_small, "invoice_api_pages")
+    src = f"{scratch_dir}/source"
+    pages.where("page >= 3").coalesce(1).write.parquet(src)
+    base = f"{scratch_dir}/job"
+    raw = read_table(spark, sf_small, "invoices")
+    S.start_invoice_upsert(spark, src, raw, base)
+    S.start_ingest_pages(spark, src, f"{scratch_dir}/ingest")
+    assert S.read_ingested_pages(spark, f"{scratch_dir}/ingest", src).count() == 0
+    pages.where("page < 3").coalesce(1).write.mode("append").parquet(src)
+    S.start_invoice_upsert(spark, src, raw, base)
+    got = S.read_invoice_upsert(spark, base, raw).collect()
+    want = jobs.merge_fetched_invoices(spark, sf_small, f"{scratch_dir}/batch",
+                                       name="stream_merge_late_start").collect()
+    assert_same_rows(got, want)
