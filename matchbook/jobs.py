@@ -468,7 +468,9 @@ def stream_latest_match_opinion(spark: SparkSession, data_dir: str,
     base = base or fresh_dir(spark, "stream-latest-opinion")
     streams.start_latest_match_opinion(spark, _source(data_dir, "invoice_transaction_matches"),
                                        base)
-    return streams.read_latest_match_opinion(spark, base)
+    current = streams.read_latest_match_opinion(spark, base)
+    return current if current is not None else marts.latest_match_opinion(
+        _matches(spark, data_dir).limit(0))
 
 
 def stream_daily_opinion_counts(spark: SparkSession, data_dir: str,
@@ -477,7 +479,9 @@ def stream_daily_opinion_counts(spark: SparkSession, data_dir: str,
     base = base or fresh_dir(spark, "stream-daily-counts")
     streams.start_daily_opinion_counts(spark, _source(data_dir, "invoice_transaction_matches"),
                                        base)
-    return streams.read_daily_opinion_counts(spark, base)
+    current = streams.read_daily_opinion_counts(spark, base)
+    return current if current is not None else reports.daily_match_activity(
+        _matches(spark, data_dir).limit(0))
 
 
 def stream_system_match_percentage(spark: SparkSession, data_dir: str,
