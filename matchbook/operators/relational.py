@@ -147,3 +147,20 @@ def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop rows where any of ``cols`` is NULL."""
     cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
     return df.where(cond)
+
+
+def membership_flags(key: str, sides: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per non-null ``key`` found in any side, with a boolean per side.
+
+    ``sides`` maps a flag name to a DataFrame holding ``key``.  Each side is
+    projected to (key, flags), the projections are unioned, and one grouped
+    OR combines them: a single shuffle on the key, pre-aggregated on the map
+    side, instead of a distinct per side followed by a join.
+    """
+    names = list(sides)
+    parts = []
+    for name, df in sides.items():
+        parts.append(df.where(F.col(key).isNotNull()).select(
+            key, *[F.lit(n == name).alias(n) for n in names]))
+    union = reduce(lambda a, b: a.unionByName(b), parts)
+    return union.groupBy(key).agg(*[F.bool_or(n).alias(n) for n in names])

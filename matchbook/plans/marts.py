@@ -21,9 +21,9 @@ from matchbook.functions.columns import exact_percent, rounded_percent
 from matchbook.operators.relational import (
     attach_columns,
     count_by_category,
-    flag_matching,
     keep_matching,
     latest_per_key,
+    membership_flags,
     money_total,
     top_k,
 )
@@ -59,9 +59,16 @@ def invoice_ids(invoices: DataFrame) -> DataFrame:
 
 
 def invoice_system_match_flags(invoices: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each distinct invoice id with ``has_system_match`` 1 or 0."""
-    system = filter_matches(matches, expert_type="system")
-    return flag_matching(invoice_ids(invoices), system, "invoice_id", "has_system_match")
+    """Each distinct invoice id with ``has_system_match`` 1 or 0.
+
+    Invoice ids and system-opinion ids meet in one grouped aggregation, so
+    the opinions are shuffled once and a hot invoice is one row per map task.
+    """
+    system = filter_matches(matches, expert_type="system").select("invoice_id")
+    flags = membership_flags("invoice_id", {"known": invoices.select("invoice_id"),
+                                            "system": system})
+    return flags.where("known").select(
+        "invoice_id", F.col("system").cast("int").alias("has_system_match"))
 
 
 def system_match_percentage(invoices: DataFrame, matches: DataFrame) -> DataFrame:
