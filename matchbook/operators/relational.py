@@ -23,8 +23,12 @@ OrderTerm = tuple[str, str, str]
 _DESC_NUMERIC = (T.NumericType, T.TimestampType, T.TimestampNTZType, T.DateType)
 
 
-def _order_parts(df: DataFrame, order: Sequence[OrderTerm]) -> list[Column]:
-    """Encode an ORDER BY list as struct fields whose ascending order is the wanted one."""
+def order_key(df: DataFrame, order: Sequence[OrderTerm]) -> list[Column]:
+    """Encode an ORDER BY list as struct fields whose ascending order is the wanted one.
+
+    The minimum of ``struct(*order_key(df, order), ...)`` over a group is the
+    group's first row under ``order``.
+    """
     parts: list[Column] = []
     fields = {f.name: f for f in df.schema.fields}
     for i, (name, direction, nulls) in enumerate(order):
@@ -65,7 +69,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm
     keys = list(keys)
     if payload is None:
         payload = [c for c in df.columns if c not in keys]
-    best = F.min(F.struct(F.struct(*_order_parts(df, order)).alias("o"),
+    best = F.min(F.struct(F.struct(*order_key(df, order)).alias("o"),
                           F.struct(*[F.col(c) for c in payload]).alias("p")))
     aggs = [best.alias("_best")] + [c.alias(n) for n, c in (extra or {}).items()]
     out = df.groupBy(*keys).agg(*aggs)

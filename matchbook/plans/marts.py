@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from matchbook.functions.columns import exact_percent, rounded_percent
 from matchbook.operators.relational import (
-    attach_columns,
     count_by_category,
     keep_matching,
     latest_per_key,
     membership_flags,
     money_total,
+    order_key,
     top_k,
 )
 from matchbook.plans.rates import amount_eur_decimal, with_daily_rate
@@ -142,23 +142,31 @@ def latest_approval_per_invoice(matches: DataFrame) -> DataFrame:
              "approvals")
 
 
-def invoice_names(invoices: DataFrame) -> DataFrame:
-    """One company name per invoice id: the name on its newest delivered row."""
-    return latest_per_key(
-        invoices.where(F.col("invoice_id").isNotNull()), ["invoice_id"], INVOICE_VERSION_ORDER,
-        payload=["company_name", "invoice_total_amount", "invoice_number", "created_at"],
-    ).select("invoice_id", "company_name")
-
-
-def company_reconciliation_summary(invoices: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per company name: reconciled invoices and the shares credited to system and users.
+def credited_approvals(invoices: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per known invoice with an approval: the newest approval's type and the company name.
 
     The newest approval per pair and then per invoice is the newest approval
-    per invoice under one ordering, so one aggregation by invoice suffices; it
-    runs before the join to the invoices, which keeps a hot invoice to one row.
+    per invoice under one ordering, so one aggregation by invoice suffices.
+    The invoice's name (from its newest delivered row) is also a per-invoice
+    minimum, so approvals and invoice rows are unioned and reduced in one
+    grouped aggregation: one shuffle, pre-aggregated on the map side, and no
+    join.
     """
-    latest = latest_approval_per_invoice(matches)
-    credited = attach_columns(latest, invoice_names(invoices), "invoice_id", ["company_name"])
+    approvals = filter_matches(matches, opinion="approved").where(F.col("invoice_id").isNotNull())
+    rows = invoices.where(F.col("invoice_id").isNotNull())
+    newest_approval = F.struct(*order_key(approvals, APPROVAL_ORDER), F.col("expert_type"))
+    newest_row = F.struct(*order_key(rows, INVOICE_VERSION_ORDER), F.col("company_name"))
+    union = approvals.select("invoice_id", newest_approval.alias("a")).unionByName(
+        rows.select("invoice_id", newest_row.alias("n")), allowMissingColumns=True)
+    best = union.groupBy("invoice_id").agg(F.min("a").alias("a"), F.min("n").alias("n"))
+    return best.where(F.col("a").isNotNull() & F.col("n").isNotNull()).select(
+        "invoice_id", F.col("a.expert_type").alias("expert_type"),
+        F.col("n.company_name").alias("company_name"))
+
+
+def company_reconciliation_summary(invoices: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per company name: reconciled invoices and the shares credited to system and users."""
+    credited = credited_approvals(invoices, matches)
     counts = count_by_category(
         credited, ["company_name"], "expert_type",
         {"system_count": "system", "user_count": "user"}, "invoice_id",

@@ -150,3 +150,12 @@ def test_unwrap_with_other_keys(spark):
     got = {r.fetch_id: (r.shape, r.records) for r in
            unwrap_page_bodies(df, list_keys=["rows"], id_keys=["ref"]).collect()}
     assert got == {1: ("envelope", 2), 2: ("single", 1), 3: ("other", 0)}
+
+
+def test_attach_columns_inner(spark):
+    from matchbook.operators.relational import attach_columns
+
+    facts = spark.createDataFrame([("a", 1), ("b", 2), ("z", 3)], "k string, v int")
+    dim = spark.createDataFrame([("a", "A", 0), ("b", "B", 0)], "k string, name string, x int")
+    got = sorted(tuple(r) for r in attach_columns(facts, dim, "k", ["name"]).collect())
+    assert got == [("a", 1, "A"), ("b", 2, "B")]
