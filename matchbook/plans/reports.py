@@ -191,22 +191,29 @@ def daily_count_columns() -> list:
 
 
 def invoice_reconciliation_status(invoices: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each invoice's status from the current opinion of each of its pairs."""
-    pairs = latest_match_opinion(matches).where(F.col("invoice_id").isNotNull()) \
-        .groupBy("invoice_id").agg(
-            F.count(F.lit(1)).alias("pairs"),
-            F.count_if(is_approved()).alias("approved_pairs"),
-            F.count_if(is_rejected()).alias("rejected_pairs"))
-    joined = invoice_ids(invoices).join(pairs, "invoice_id", "left").select(
-        "invoice_id",
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-          for c in ("pairs", "approved_pairs", "rejected_pairs")])
+    """Each invoice's status from the current opinion of each of its pairs.
+
+    The current opinion per pair comes from one aggregation by pair; its rows
+    and the invoice ids then meet in one aggregation by invoice (a union, no
+    join), so each input is shuffled once.
+    """
+    pairs = latest_match_opinion(matches).where(F.col("invoice_id").isNotNull()).select(
+        "invoice_id", F.lit(1).alias("pair"),
+        is_approved().cast("int").alias("approved"), is_rejected().cast("int").alias("rejected"))
+    known = invoices.where(F.col("invoice_id").isNotNull()).select(
+        "invoice_id", F.lit(True).alias("known"))
+    per_invoice = pairs.unionByName(known, allowMissingColumns=True).groupBy("invoice_id").agg(
+        F.bool_or("known").alias("known"),
+        F.coalesce(F.sum("pair"), F.lit(0)).cast("long").alias("pairs"),
+        F.coalesce(F.sum("approved"), F.lit(0)).cast("long").alias("approved_pairs"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).cast("long").alias("rejected_pairs"),
+    ).where(F.col("known"))
     status = (F.when(F.col("pairs") == 0, F.lit("unmatched"))
               .when(F.col("approved_pairs") > 0, F.lit("reconciled"))
               .when(F.col("rejected_pairs") == F.col("pairs"), F.lit("rejected"))
               .otherwise(F.lit("pending")))
-    return joined.select("invoice_id", status.alias("status"), "pairs", "approved_pairs",
-                         "rejected_pairs")
+    return per_invoice.select("invoice_id", status.alias("status"), "pairs", "approved_pairs",
+                              "rejected_pairs")
 
 
 def invoice_value_by_status_eur(invoices: DataFrame, matches: DataFrame, daily: DataFrame,
