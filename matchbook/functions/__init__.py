@@ -3,8 +3,10 @@
 from matchbook.functions.columns import (
     NULL_KEY_PART,
     convert_currency,
+    epoch_micros,
     exact_percent,
     money,
+    ntz_literal,
     rate_decimal,
     round_money,
     rounded_percent,
@@ -16,6 +18,7 @@ from matchbook.functions.dates import (
     date_parts,
     date_spine,
     iso_weekday,
+    ordinal_in_period,
     period_ends,
     period_starts,
     period_to_date_flags,
@@ -28,9 +31,12 @@ __all__ = [
     "date_names",
     "date_parts",
     "date_spine",
+    "epoch_micros",
     "exact_percent",
     "iso_weekday",
     "money",
+    "ntz_literal",
+    "ordinal_in_period",
     "period_ends",
     "period_starts",
     "period_to_date_flags",
