@@ -19,7 +19,12 @@ from pyspark.sql import types as T
 from matchbook.functions.columns import epoch_micros, year_quarter_label
 from matchbook.functions.dates import YEARS_BACK_SUFFIX, period_to_date_flags, shift_years_value
 from matchbook.operators.graph import bipartite_components, component_sizes
-from matchbook.operators.relational import drop_matching, keep_matching, latest_per_key
+from matchbook.operators.relational import (
+    drop_matching,
+    keep_matching,
+    latest_per_key,
+    order_key,
+)
 from matchbook.plans.marts import INVOICE_VERSION_ORDER, invoice_ids, latest_match_opinion
 from matchbook.plans.rates import BASE_CURRENCY, amount_eur_decimal, with_daily_rate
 from matchbook.plans.staging import INVOICE_COLUMNS
@@ -190,37 +195,58 @@ def daily_count_columns() -> list:
             ur.alias("user_rejected"), (total - sa - sr - ua - ur).alias("other")]
 
 
-def invoice_reconciliation_status(invoices: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each invoice's status from the current opinion of each of its pairs.
+def _status_column() -> F.Column:
+    return (F.when(F.col("pairs") == 0, F.lit("unmatched"))
+            .when(F.col("approved_pairs") > 0, F.lit("reconciled"))
+            .when(F.col("rejected_pairs") == F.col("pairs"), F.lit("rejected"))
+            .otherwise(F.lit("pending")))
+
+
+def _per_invoice_status(invoices: DataFrame, matches: DataFrame,
+                        newest_row: list[str] | None = None) -> DataFrame:
+    """Pair counts per known invoice, optionally with fields of its newest delivered row.
 
     The current opinion per pair comes from one aggregation by pair; its rows
-    and the invoice ids then meet in one aggregation by invoice (a union, no
+    and the invoice rows then meet in one aggregation by invoice (a union, no
     join), so each input is shuffled once.
     """
     pairs = latest_match_opinion(matches).where(F.col("invoice_id").isNotNull()).select(
         "invoice_id", F.lit(1).alias("pair"),
         is_approved().cast("int").alias("approved"), is_rejected().cast("int").alias("rejected"))
-    known = invoices.where(F.col("invoice_id").isNotNull()).select(
-        "invoice_id", F.lit(True).alias("known"))
-    per_invoice = pairs.unionByName(known, allowMissingColumns=True).groupBy("invoice_id").agg(
+    rows = invoices.where(F.col("invoice_id").isNotNull())
+    row_cols = [F.lit(True).alias("known")]
+    if newest_row:
+        row_cols.append(F.struct(*order_key(rows, INVOICE_VERSION_ORDER),
+                                 *[F.col(c) for c in newest_row]).alias("row"))
+    union = pairs.unionByName(rows.select("invoice_id", *row_cols), allowMissingColumns=True)
+    aggs = [
         F.bool_or("known").alias("known"),
         F.coalesce(F.sum("pair"), F.lit(0)).cast("long").alias("pairs"),
         F.coalesce(F.sum("approved"), F.lit(0)).cast("long").alias("approved_pairs"),
         F.coalesce(F.sum("rejected"), F.lit(0)).cast("long").alias("rejected_pairs"),
-    ).where(F.col("known"))
-    status = (F.when(F.col("pairs") == 0, F.lit("unmatched"))
-              .when(F.col("approved_pairs") > 0, F.lit("reconciled"))
-              .when(F.col("rejected_pairs") == F.col("pairs"), F.lit("rejected"))
-              .otherwise(F.lit("pending")))
-    return per_invoice.select("invoice_id", status.alias("status"), "pairs", "approved_pairs",
-                              "rejected_pairs")
+    ]
+    if newest_row:
+        aggs.append(F.min("row").alias("row"))
+    out = union.groupBy("invoice_id").agg(*aggs).where(F.col("known"))
+    extra = [F.col(f"row.{c}").alias(c) for c in newest_row or []]
+    return out.select("invoice_id", _status_column().alias("status"), "pairs", "approved_pairs",
+                      "rejected_pairs", *extra)
+
+
+def invoice_reconciliation_status(invoices: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each invoice's status from the current opinion of each of its pairs."""
+    return _per_invoice_status(invoices, matches)
 
 
 def invoice_value_by_status_eur(invoices: DataFrame, matches: DataFrame, daily: DataFrame,
                                 as_of: dt.date) -> DataFrame:
-    """EUR value of invoices per current reconciliation status."""
-    status = invoice_reconciliation_status(invoices, matches).select("invoice_id", "status")
-    current = current_invoices(invoices).join(status, "invoice_id", "inner")
+    """EUR value of invoices per current reconciliation status.
+
+    Status and the newest delivered row of each invoice come from the same
+    per-invoice aggregation; the daily rate is a bounded broadcast lookup.
+    """
+    current = _per_invoice_status(invoices, matches,
+                                  newest_row=["currency", "invoice_total_amount", "invoice_date"])
     valued = with_daily_rate(current, daily, as_of).withColumn("eur", amount_eur_decimal())
     no_rate = (F.col("currency").isNull() | (F.col("currency") != F.lit(BASE_CURRENCY))) \
         & F.col("exchange_rate").isNull()
