@@ -1,58 +1,78 @@
-"""Connected components of a bipartite graph with DataFrames.
+"""Connected components with DataFrames, by repeated contraction.
 
-Nodes on the left (for example invoices) and on the right (transactions) are
-linked by edges.  Every left node starts with its own id as label; each round
-moves the least label across the edges and back, then jumps each label to
-its own label's label, which roughly halves the remaining distance.  Rounds
-repeat until no label changes.  Each round is checkpointed to the shared
-checkpoint folder, so lineage stays short and a lost executor only repeats
-the current round.
+In each round every node points at the first of its neighbours in a hashed
+order, if that one comes before itself.  Links are then redrawn between the
+nodes pointed at, and equal or closed links vanish.  Because the order is
+hashed, a fixed share of the nodes disappears in each round whatever the shape
+of the graph, so the number of rounds grows with the logarithm of the graph's
+size, long chains included.  There is no limit on rounds.
 
-All steps are joins and grouped minimums, which Spark pre-aggregates before
-each shuffle; a node with a very large number of edges is split by adaptive
-skew handling rather than gathered in one task.
+Each round's tables are written to the shared checkpoint folder: lineage stays
+short, a lost executor repeats one step at most, and both sides of each join
+are plain scans, whose hot keys adaptive execution can split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchbook.session import work_dir
+from matchbook.session import stored
 
-MAX_ROUNDS = 200
 
+def _place(node: Column) -> Column:
+    """A node's place in the hashed order."""
+    return F.struct(F.xxhash64(node).alias("place"), node.alias("id"))
 
-def bipartite_components(edges: DataFrame, left: str, right: str,
-                         max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)``: each linked node with the least node it can reach.
+
+    ``left`` and ``right`` hold nodes of one type.  Links with a NULL end are
+    ignored; a node linked only to itself is its own component.
+    """
+    ends = links.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
+    links = stored(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                   .distinct(), "links")
+    labels = None
+    while not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = both.groupBy("a").agg(F.min(_place(F.col("b"))).alias("first"))
+        hooks = stored(first.select(
+            F.col("a").alias("node"),
+            F.least(F.col("first"), _place(F.col("a")))["id"].alias("to")), "hooks")
+        labels = stored(hooks if labels is None else labels.join(
+            hooks.select(F.col("node").alias("to"), F.col("to").alias("next")), "to", "left")
+            .select("node", F.coalesce("next", "to").alias("to")), "labels")
+        ahead = hooks.select(F.col("node").alias("to"), F.col("to").alias("next"))
+        chains = hooks.join(ahead, "to").select(F.col("to").alias("a"), F.col("next").alias("b"))
+        moved = links.join(hooks.select(F.col("node").alias("a"), F.col("to").alias("x")), "a") \
+            .join(hooks.select(F.col("node").alias("b"), F.col("to").alias("y")), "b") \
+            .select(F.col("x").alias("a"), F.col("y").alias("b"))
+        links = stored(moved.unionByName(chains).where("a != b")
+                       .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                       .distinct(), "links")
+    if labels is None:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    least = stored(labels.groupBy("to").agg(F.min("node").alias("component")), "components")
+    return labels.join(least, "to").select("node", "component")
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Label every node with the least left id of its component.
 
     Returns ``(left_labels, right_labels)`` with columns ``(left, "label")``
-    and ``(right, "label")``.  NULL ends of an edge are ignored.
+    and ``(right, "label")``.  NULL ends of an edge are ignored.  Each left node
+    is linked to the least left node that shares a right node with it, so the
+    links number no more than the edges.
     """
-    spark = edges.sparkSession
-    work_dir(spark)
-    e = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()) \
-        .select(left, right).distinct().checkpoint()
-    labels = e.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        pulled = e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("pulled"))
-        stepped = labels.join(pulled, left, "left").select(
-            left, F.col("label").alias("before"),
-            F.least("label", F.coalesce("pulled", "label")).alias("label"))
-        jumps = stepped.select(F.col(left).alias("label"), F.col("label").alias("jump"))
-        jumped = stepped.join(jumps, "label", "left").select(
-            left, "before", F.least("label", F.coalesce("jump", "label")).alias("label")) \
-            .checkpoint()
-        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
-        labels = jumped.drop("before")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-    return labels, right_labels
+    e = stored(edges.select(left, right).dropna().distinct(), "edges")
+    least = stored(e.groupBy(right).agg(F.min(left).alias("least")), "least")
+    components = stored(connected_components(e.join(least, right), left, "least"), "components")
+    left_labels = components.select(F.col("node").alias(left), F.col("component").alias("label"))
+    right_labels = least.join(components, least["least"] == components["node"]) \
+        .select(right, F.col("component").alias("label"))
+    return left_labels, right_labels
 
 
 def component_sizes(left_labels: DataFrame, right_labels: DataFrame, left: str,
@@ -60,6 +80,7 @@ def component_sizes(left_labels: DataFrame, right_labels: DataFrame, left: str,
     """Per left node: its component label and the component's left and right node counts."""
     n_left = left_labels.groupBy("label").agg(F.count(F.lit(1)).alias("left_nodes"))
     n_right = right_labels.groupBy("label").agg(F.count(F.lit(1)).alias("right_nodes"))
-    return left_labels.join(n_left, "label").join(n_right, "label", "left") \
+    sizes = stored(n_left.join(n_right, "label", "left"), "sizes")
+    return left_labels.join(sizes, "label") \
         .select(left, "label", "left_nodes",
                 F.coalesce("right_nodes", F.lit(0)).cast("long").alias("right_nodes"))

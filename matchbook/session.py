@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -23,12 +23,9 @@ def work_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-            )
-        # A single-machine session has no other executors to share with.
-        configured = tempfile.mkdtemp(prefix="matchbook-checkpoints-")
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+        )
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -38,9 +35,25 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder below :func:`work_dir` and return it as read back.
+
+    This cuts lineage: what follows reads files that every executor can reach,
+    and is planned from their real size.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_session(app_name: str = "matchbook", cores: int = 8, shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
-    """A single-machine session for development and the command line."""
+    """A single-machine session for development and the command line.
+
+    Without ``checkpoint_dir``, intermediate tables go to a new temporary folder
+    of this machine, which is where all of the session's tasks run.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -49,9 +62,9 @@ def local_session(app_name: str = "matchbook", cores: int = 8, shuffle_partition
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir",
+                checkpoint_dir or tempfile.mkdtemp(prefix="matchbook-checkpoints-"))
     )
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pandas as pd
 import pytest
 
 from matchbook import jobs
-from matchbook.operators.graph import bipartite_components, component_sizes
+from matchbook.operators import graph
+from matchbook.operators.graph import (
+    bipartite_components, component_sizes, connected_components)
+from matchbook.session import stored
 
 
 def union_find_groups(edges):
@@ -47,16 +51,31 @@ def test_groups_match_union_find(spark, data_root, dataset):
     assert got == want
 
 
-def test_long_chain_settles(spark):
-    # A made-up chain i0 - t0 - i1 - t1 - ... with ids in reverse order of position.
-    n = 40
-    edges = []
-    for k in range(n):
-        edges.append((f"i{n - k:03d}", f"t{k:03d}"))
-        edges.append((f"i{n - k - 1:03d}", f"t{k:03d}"))
-    edges.append((None, "t999"))
-    df = spark.createDataFrame(edges, "invoice_id string, transaction_id string")
+def chain(order):
+    """A made-up chain of invoices, each linked to the next by a transaction of its own."""
+    return [(f"i{a:04d}", f"t{k:04d}") for k, pair in enumerate(zip(order, order[1:]))
+            for a in pair]
+
+
+@pytest.mark.parametrize("order", [
+    list(range(300, 0, -1)),
+    random.Random(5).sample(range(1000), 1000),
+], ids=["least at the end", "random order"])
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch, order):
+    steps = []
+    monkeypatch.setattr(graph, "stored", lambda df, name: steps.append(name) or stored(df, name))
+    df = spark.createDataFrame(chain(order) + [(None, "t9999")],
+                               "invoice_id string, transaction_id string")
     inv, tx = bipartite_components(df, "invoice_id", "transaction_id")
     sizes = component_sizes(inv, tx, "invoice_id", "transaction_id").collect()
-    assert {r.label for r in sizes} == {"i000"}
-    assert {(r.left_nodes, r.right_nodes) for r in sizes} == {(n + 1, n)}
+    assert {r.label for r in sizes} == {f"i{min(order):04d}"}
+    assert {(r.left_nodes, r.right_nodes) for r in sizes} == {(len(order), len(order) - 1)}
+    assert steps.count("hooks") < 20
+
+
+def test_components_of_no_links(spark):
+    none = spark.createDataFrame([(None, 1), (2, None)], "a long, b long")
+    assert connected_components(none, "a", "b").collect() == []
+    alone = spark.createDataFrame([(4, 4), (7, 5)], "a long, b long")
+    assert sorted(map(tuple, connected_components(alone, "a", "b").collect())) == [
+        (4, 4), (5, 5), (7, 5)]
