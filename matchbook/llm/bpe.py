@@ -31,13 +31,14 @@ from matchbook.llm.lexicon import build_automaton, look_up
 
 END = "</w>"
 #: White space of the Unicode standard; Python's own also has four control characters.
-SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
+SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 CONTROL_SPACE = regex.compile(r"[\x1c-\x1f]")
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 #: Longer words are merged one by one with a queue.
-WIDTH = 40
+WIDTHS = (6, 10, 14, 20, 40)
+WIDTH = WIDTHS[-1]
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 SLICE_BYTES = 3 << 20
 NEVER = np.int32(2**31 - 1)
 
@@ -168,15 +169,20 @@ class Vocabulary:
         """The ids of all words in a row, and how many each word has."""
         sizes = np.array([len(w) for w in words], np.int64)
         counts = np.zeros(len(words), np.int64)
-        short = np.flatnonzero(sizes <= WIDTH)
-        wide, counts[short] = self.merge_many(*letter_rows([words[i] for i in short], sizes[short]))
+        merged = []
+        for low, high in zip((0, *WIDTHS), WIDTHS):  # rows of like width waste little
+            some = np.flatnonzero((sizes > low) & (sizes <= high))
+            if len(some):
+                wide, counts[some] = self.merge_many(
+                    *letter_rows([words[i] for i in some], sizes[some]))
+                merged.append((some, wide[wide >= 0]))
         rest = {int(i): self.merge_one(words[i]) for i in np.flatnonzero(sizes > WIDTH)}
         for i, ids in rest.items():
             counts[i] = len(ids)
         ids = np.empty(counts.sum(), np.int32)
         starts = np.cumsum(counts) - counts
-        from_short = np.repeat(sizes <= WIDTH, counts)
-        ids[from_short] = wide[wide >= 0]
+        for some, flat in merged:
+            ids[runs(starts[some], counts[some])] = flat
         for i, own in rest.items():
             ids[starts[i]:starts[i] + len(own)] = own
         return ids, counts
@@ -198,8 +204,12 @@ def letter_rows(words: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.n
 
 def gather(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The runs of ``pool`` that begin at ``starts``, one after the other."""
-    shift = starts - (np.cumsum(sizes) - sizes)
-    return pool[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+    return pool[runs(starts, sizes)]
+
+
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``starts[0], starts[0] + 1, ...`` for ``sizes[0]`` numbers, then the same for the next."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 class _Numbered(dict):
