@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchbook.llm import bpe, language, passages, personal, phrases, sharding, simhash
+from matchbook.llm import bpe, language, pages, passages, personal, phrases, sharding, simhash
 from matchbook.sources.tables import read_table
 
 
@@ -75,3 +75,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def _places(spans: Column) -> Column:
     return F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    found = pages.extract_main_text(read_table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
