@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchbook.llm import bpe, language, pages, passages, personal, phrases, sharding, simhash
+from matchbook.llm import (
+    bpe, language, neighbours, pages, passages, personal, phrases, secrets, sharding, simhash)
+from matchbook.session import stored
 from matchbook.sources.tables import read_table
 
 
@@ -81,3 +83,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page and its length."""
     found = pages.extract_main_text(read_table(spark, data_dir, "pages"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in the documents; the forest learns from findings of certain nature."""
+    docs = read_table(spark, data_dir, "documents")
+    findings = secrets.label_by_rule(stored(secrets.find_candidates(docs), "findings"))
+    return secrets.find_secrets(docs, secrets.train_forest(findings))
