@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchbook.session import stored
+from matchbook.session import Workspace, stored
 
 
 def _place(node: Column) -> Column:
@@ -31,31 +31,32 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     ``left`` and ``right`` hold nodes of one type.  Links with a NULL end are
     ignored; a node linked only to itself is its own component.
     """
-    ends = links.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
-    links = stored(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                   .distinct(), "links")
-    labels = None
-    while not links.isEmpty():
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        first = both.groupBy("a").agg(F.min(_place(F.col("b"))).alias("first"))
-        hooks = stored(first.select(
-            F.col("a").alias("node"),
-            F.least(F.col("first"), _place(F.col("a")))["id"].alias("to")), "hooks")
-        labels = stored(hooks if labels is None else labels.join(
-            hooks.select(F.col("node").alias("to"), F.col("to").alias("next")), "to", "left")
-            .select("node", F.coalesce("next", "to").alias("to")), "labels")
-        ahead = hooks.select(F.col("node").alias("to"), F.col("to").alias("next"))
-        chains = hooks.join(ahead, "to").select(F.col("to").alias("a"), F.col("next").alias("b"))
-        moved = links.join(hooks.select(F.col("node").alias("a"), F.col("to").alias("x")), "a") \
-            .join(hooks.select(F.col("node").alias("b"), F.col("to").alias("y")), "b") \
-            .select(F.col("x").alias("a"), F.col("y").alias("b"))
-        links = stored(moved.unionByName(chains).where("a != b")
-                       .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    with Workspace(links.sparkSession) as work:
+        ends = links.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
+        links = work.stored(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                        .distinct(), "links")
-    if labels is None:
-        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    least = stored(labels.groupBy("to").agg(F.min("node").alias("component")), "components")
-    return labels.join(least, "to").select("node", "component")
+        labels = None
+        while not links.isEmpty():
+            both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            first = both.groupBy("a").agg(F.min(_place(F.col("b"))).alias("first"))
+            hooks = work.stored(first.select(
+                F.col("a").alias("node"),
+                F.least(F.col("first"), _place(F.col("a")))["id"].alias("to")), "hooks")
+            labels = work.stored(hooks if labels is None else labels.join(
+                hooks.select(F.col("node").alias("to"), F.col("to").alias("next")), "to", "left")
+                .select("node", F.coalesce("next", "to").alias("to")), "labels")
+            ahead = hooks.select(F.col("node").alias("to"), F.col("to").alias("next"))
+            chains = hooks.join(ahead, "to").select(F.col("to").alias("a"), F.col("next").alias("b"))
+            moved = links.join(hooks.select(F.col("node").alias("a"), F.col("to").alias("x")), "a") \
+                .join(hooks.select(F.col("node").alias("b"), F.col("to").alias("y")), "b") \
+                .select(F.col("x").alias("a"), F.col("y").alias("b"))
+            links = work.stored(moved.unionByName(chains).where("a != b")
+                           .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                           .distinct(), "links")
+        if labels is None:
+            labels = links.select(F.col("a").alias("node"), F.col("b").alias("to"))
+        least = work.stored(labels.groupBy("to").agg(F.min("node").alias("component")), "components")
+        return stored(labels.join(least, "to").select("node", "component"), "components")
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +69,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     """
     e = stored(edges.select(left, right).dropna().distinct(), "edges")
     least = stored(e.groupBy(right).agg(F.min(left).alias("least")), "least")
-    components = stored(connected_components(e.join(least, right), left, "least"), "components")
+    components = connected_components(e.join(least, right), left, "least")
     left_labels = components.select(F.col("node").alias(left), F.col("component").alias("label"))
     right_labels = least.join(components, least["least"] == components["node"]) \
         .select(right, F.col("component").alias("label"))

@@ -47,6 +47,34 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Workspace:
+    """Stored tables that are needed until a job's result is stored, and deleted then.
+
+    Used as a context: ``with Workspace(spark) as work: part = work.stored(df, "part")``.
+    Whatever the block returns must not read the tables lazily.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def stored(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Like :func:`stored`, for the time of the context."""
+        path = fresh_dir(self.spark, purpose)
+        self.paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        jvm = self.spark.sparkContext._jvm
+        for path in map(jvm.org.apache.hadoop.fs.Path, self.paths):
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self.paths.clear()
+
+
 def local_session(app_name: str = "matchbook", cores: int = 8, shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
     """A single-machine session for development and the command line.

@@ -9,10 +9,9 @@ import pandas as pd
 import pytest
 
 from matchbook import jobs
-from matchbook.operators import graph
 from matchbook.operators.graph import (
     bipartite_components, component_sizes, connected_components)
-from matchbook.session import stored
+from matchbook.session import Workspace
 
 
 def union_find_groups(edges):
@@ -63,7 +62,9 @@ def chain(order):
 ], ids=["least at the end", "random order"])
 def test_long_chain_settles_in_few_rounds(spark, monkeypatch, order):
     steps = []
-    monkeypatch.setattr(graph, "stored", lambda df, name: steps.append(name) or stored(df, name))
+    store = Workspace.stored
+    monkeypatch.setattr(Workspace, "stored",
+                        lambda self, df, name: steps.append(name) or store(self, df, name))
     df = spark.createDataFrame(chain(order) + [(None, "t9999")],
                                "invoice_id string, transaction_id string")
     inv, tx = bipartite_components(df, "invoice_id", "transaction_id")
