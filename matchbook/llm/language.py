@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ DIMENSIONS = 1024
 #: Trigram vectors a task remembers before it starts afresh.
 REMEMBERED = 40_000
 LETTER_BITS = 21
+#: Everything between words of letters.
+OTHERS = regex.compile(r"\P{L}+")
 
 
 class Profiles:
@@ -62,11 +65,7 @@ class Profiles:
 
     def text(self, text: str) -> np.ndarray | None:
         """The text's vector of length one, or None if it has no letter."""
-        lower = text.lower()
-        if not lower.isalpha():
-            lower = "".join([c if c.isalpha() else " " for c in lower]) \
-                if not lower.isascii() else lower.translate(_ASCII)
-        words = " " + " ".join(lower.split()) + " "
+        words = " " + OTHERS.sub(" ", text.lower()).strip() + " "
         if len(words) < 3:
             return None
         code = np.frombuffer(words.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
@@ -84,9 +83,6 @@ class Profiles:
         return bundle / max(np.linalg.norm(bundle), 1e-9)
 
 
-_ASCII = {c: " " for c in range(128) if not chr(c).isalpha()}
-
-
 def learn_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                      texts_per_language: int = 4000) -> dict[str, np.ndarray]:
     """Each language's prototype, from about ``texts_per_language`` of its texts at most.

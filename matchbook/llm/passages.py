@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchbook.llm.batches import slices, texts
-from matchbook.session import stored
+from matchbook.llm.lists import split_by_list
+from matchbook.session import Workspace, stored
 
 
 def line_windows(hashes: np.ndarray, words: np.ndarray, more_than: int) -> list[tuple[int, int]]:
@@ -96,33 +97,6 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, more_than: int) -
                  pa.array(windows, pa.list_(pa.struct([("window", pa.int64()), ("at", pa.int32())])))],
                 ["id", "mark", "lines", "windows"])
 
-    read_docs = stored(keys.mapInArrow(
-        read, f"id {kind}, mark long, lines array<long>, windows array<struct<window: long, at: int>>"),
-        "lines")
-    prints = read_docs.select("id", "mark", F.inline("windows"))
-    place = F.struct("id", "mark", "at")
-    first = stored(prints.groupBy("window").agg(
-        F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-        .select("window", "first"), "first")
-    later = prints.join(first, "window").where(place != F.col("first")).select(
-        "id", "mark", F.col("first.id").alias("from_id"), F.col("first.mark").alias("from_mark"),
-        F.struct("at", F.col("first.at").alias("source")).alias("anchor"))
-    # One row for each document and source; their anchors number no more than the document's lines.
-    matches = stored(later.groupBy("id", "mark", "from_id", "from_mark")
-                     .agg(F.collect_set("anchor").alias("anchors")), "matches")
-    lines = stored(read_docs.select("id", "mark", "lines").dropDuplicates(["id", "mark"]), "texts")
-    own = lines.select(F.col("id").alias("own_id"), F.col("mark").alias("own_mark"),
-                       F.col("lines").alias("own"))
-    other = lines.select(F.col("id").alias("other_id"), F.col("mark").alias("other_mark"),
-                         F.col("lines").alias("other"))
-    both = matches \
-        .join(own, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("mark") == F.col("own_mark"))) \
-        .join(other, F.col("from_id").eqNullSafe(F.col("other_id"))
-              & (F.col("from_mark") == F.col("other_mark"))) \
-        .select("id", "mark", "own", "other", "anchors",
-                (F.col("id").eqNullSafe(F.col("from_id")) & (F.col("mark") == F.col("from_mark")))
-                .alias("same"))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -137,10 +111,38 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, more_than: int) -
                     found, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                 ["id", "mark", "runs"])
 
-    return stored(both.mapInArrow(
-        run, f"id {kind}, mark long, runs array<struct<start: int, end: int>>")
-        .groupBy("id", "mark").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
-        .where(F.size("runs") > 0), "runs")
+    with Workspace(docs.sparkSession) as work:
+        read_docs = work.stored(keys.mapInArrow(
+            read, f"id {kind}, mark long, lines array<long>, windows array<struct<window: long, at: int>>"),
+            "lines")
+        prints = read_docs.select("id", "mark", F.inline("windows"))
+        place = F.struct("id", "mark", "at")
+        first = work.stored(prints.groupBy("window").agg(
+            F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+            .select("window", "first"), "first")
+        later = prints.join(first, "window").where(place != F.col("first")).select(
+            "id", "mark", F.col("first.id").alias("from_id"), F.col("first.mark").alias("from_mark"),
+            F.struct("at", F.col("first.at").alias("source")).alias("anchor"))
+        # One row for each document and source; their anchors number no more than the document's lines.
+        matches = work.stored(later.groupBy("id", "mark", "from_id", "from_mark")
+                         .agg(F.collect_set("anchor").alias("anchors")), "matches")
+        lines = work.stored(read_docs.select("id", "mark", "lines").dropDuplicates(["id", "mark"]), "texts")
+        own = lines.select(F.col("id").alias("own_id"), F.col("mark").alias("own_mark"),
+                           F.col("lines").alias("own"))
+        other = lines.select(F.col("id").alias("other_id"), F.col("mark").alias("other_mark"),
+                             F.col("lines").alias("other"))
+        both = matches \
+            .join(own, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("mark") == F.col("own_mark"))) \
+            .join(other, F.col("from_id").eqNullSafe(F.col("other_id"))
+                  & (F.col("from_mark") == F.col("other_mark"))) \
+            .select("id", "mark", "own", "other", "anchors",
+                    (F.col("id").eqNullSafe(F.col("from_id")) & (F.col("mark") == F.col("from_mark")))
+                    .alias("same"))
+
+        return stored(both.mapInArrow(
+            run, f"id {kind}, mark long, runs array<struct<start: int, end: int>>")
+            .groupBy("id", "mark").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
+            .where(F.size("runs") > 0), "runs")
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -154,12 +156,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     runs = repeated_runs(docs, id_col, text_col, more_than).select(
         F.col("id").alias("_run_id"), F.col("mark").alias("_run_mark"), F.col("runs").alias("_runs"))
-    joined = docs.join(runs, docs[id_col].eqNullSafe(F.col("_run_id"))
-                       & (F.xxhash64(docs[text_col]) == F.col("_run_mark")), "left")
-    lines = F.split(docs[text_col], "\n")
+    maybe, others = split_by_list(docs, id_col, runs.select("_run_id"))
+    joined = maybe.join(runs, maybe[id_col].eqNullSafe(F.col("_run_id"))
+                        & (F.xxhash64(maybe[text_col]) == F.col("_run_mark")), "left")
+    lines = F.split(maybe[text_col], "\n")
     left = F.filter(lines, lambda _, at: ~F.exists(
         "_runs", lambda r: (at >= r["start"]) & (at < r["end"])))
-    text = F.when(F.col("_runs").isNull(), docs[text_col]).otherwise(F.array_join(left, "\n"))
+    text = F.when(F.col("_runs").isNull(), maybe[text_col]).otherwise(F.array_join(left, "\n"))
     removed = F.when(F.col("_runs").isNull(), 0).otherwise(F.size(lines) - F.size(left))
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
-                         removed.cast("long").alias(removed_col))
+    cut = joined.select(*[text.alias(c) if c == text_col else maybe[c] for c in docs.columns],
+                        removed.cast("long").alias(removed_col))
+    return cut.unionByName(others.withColumn(removed_col, F.lit(0).cast("long")))

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchbook.llm.batches import flat_text, slices
-from matchbook.session import stored
+from matchbook.llm.lists import drop_listed
+from matchbook.session import Workspace, stored
 
 #: Text of the test items that is searched for at once; what tasks hold of the items is of this order.
 BLOCK_BYTES = 8 << 20
@@ -60,7 +61,7 @@ def terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def build_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The stored index of ``docs``, one row per segment.
+    """The index of ``docs``, one row per segment; store it before searching.
 
     ``ids`` and ``sizes`` list the documents and their numbers of words; ``terms``,
     ``counts`` and ``positions`` hold the sorted terms, how often each occurs and where.
@@ -82,9 +83,9 @@ def build_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 ["segment", "ids", "sizes", "terms", "counts", "positions"])
 
     kind = keys.schema["id"].dataType.simpleString()
-    return stored(keys.mapInArrow(
+    return keys.mapInArrow(
         run, f"segment string, ids array<{kind}>, sizes array<long>, terms binary, counts binary, "
-             "positions binary"), "index")
+             "positions binary")
 
 
 class Windows:
@@ -235,8 +236,9 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     window of an item.  Null texts have no words; items without an id or words have no
     windows.  Other columns are ignored.
     """
-    found = find_items(build_index(docs, id_col, text_col), items, item_col, item_text_col,
-                       window_words)
+    with Workspace(docs.sparkSession) as work:
+        index = work.stored(build_index(docs, id_col, text_col), "index")
+        found = stored(find_items(index, items, item_col, item_text_col, window_words), "matches")
     n_hit = F.size("hits").cast("long")
     return found.select(
         F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "items", "near_items",
@@ -246,6 +248,5 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``docs`` without the contaminated ones; rows without an id stay."""
-    bad = stored(contamination(docs, items, id_col, text_col).where("contaminated")
-                 .select(F.col(id_col).alias("_contaminated_id")).dropna().distinct(), "contaminated")
-    return docs.join(bad, docs[id_col] == bad["_contaminated_id"], "left_anti")
+    bad = contamination(docs, items, id_col, text_col).where("contaminated").select(id_col)
+    return drop_listed(docs, id_col, bad)

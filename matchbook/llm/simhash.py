@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.llm.batches import slices, texts
+from matchbook.llm.lists import drop_listed, split_by_list
 from matchbook.operators.graph import connected_components
-from matchbook.session import stored
+from matchbook.session import Workspace, stored
 
 HASH_SEED = 42
 SEGMENT_BITS = 32
@@ -97,10 +98,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fps = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     near = connected_components(near_links(fps), "a", "b")
     first = fps.groupBy("fp").agg(F.min("id").alias("first"))
-    grouped = stored(first.join(near, first["fp"] == near["node"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("root")), "groups")
-    least = stored(grouped.groupBy("root").agg(F.min("first").alias("component_id")), "least")
-    named = stored(grouped.join(least, "root").select("fp", "component_id"), "named")
+    with Workspace(docs.sparkSession) as work:
+        grouped = work.stored(first.join(near, first["fp"] == near["node"], "left").select(
+            "fp", "first", F.coalesce("component", "fp").alias("root")), "groups")
+        least = work.stored(grouped.groupBy("root").agg(F.min("first").alias("component_id")), "least")
+        named = stored(grouped.join(least, "root").select("fp", "component_id"), "named")
     return fps.join(named, "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id")
@@ -113,10 +115,14 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Of several rows with that id one stays.  Rows without an id are kept, as
     nothing tells them apart.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words)
-    keep = stored(groups.where(F.col(id_col) == F.col("component_id"))
-                  .select(F.col("component_id").alias("_kept_id")).distinct(), "kept")
-    known = docs.join(keep, docs[id_col] == keep["_kept_id"], "left_semi")
+    groups = stored(near_duplicates(docs, id_col, text_col, shingle_words)
+                    .groupBy(id_col).agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+                    .where(F.col(id_col).isNotNull()), "groups")
+    kept = drop_listed(docs, id_col, groups.where(F.col(id_col) != F.col("first")).select(id_col))
+    repeated = groups.where((F.col(id_col) == F.col("first")) & (F.col("n") > 1)).select(id_col)
+    if repeated.isEmpty():
+        return kept
+    maybe, others = split_by_list(kept, id_col, repeated)
     copy = F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col)))
-    one = known.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
-    return one.unionByName(docs.where(F.col(id_col).isNull()))
+    copies = maybe.withColumn("_copy", copy).where((F.col("_copy") == 1) | F.col(id_col).isNull())
+    return others.unionByName(copies.drop("_copy"))
