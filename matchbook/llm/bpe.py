@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from matchbook.llm.batches import slices, texts
 from matchbook.llm.lexicon import build_automaton, look_up
+from matchbook.session import Workspace
 
 END = "</w>"
 #: White space of the Unicode standard; Python's own also has four control characters.
@@ -38,8 +39,10 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 WIDTHS = (6, 10, 14, 20, 40)
 WIDTH = WIDTHS[-1]
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 SLICE_BYTES = 3 << 20
+#: Levels of frequency for each doubling.
+LEVELS = 32
 NEVER = np.int32(2**31 - 1)
 
 
@@ -292,7 +295,7 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
-    """The ``size`` pieces that occur most often in all texts, ties in order of the piece."""
+    """The pieces that occur most often in all texts: ``size`` or somewhat fewer."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -314,10 +317,21 @@ def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
                 seen.clear()
         yield rows()
 
-    counts = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")) \
-        .where(F.octet_length("word") <= WIDTH).orderBy(F.desc("n"), "word").limit(size)
-    return [r.word for r in top.collect()]
+    found = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "word string, n long")
+    with Workspace(docs.sparkSession) as work:
+        counts = work.stored(found.groupBy("word").agg(F.sum("n").alias("n"))
+                             .where(F.octet_length("word") <= WIDTH)
+                             .withColumn("level", F.floor(F.log2("n") * LEVELS)), "words")
+        # The number of words at each level of frequency tells where to stop, so no more
+        # than ``size`` words leave the executors.
+        total, least = 0, None
+        for r in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
+            total += r["count"]
+            if total > size:
+                break
+            least = r.level
+        return [r.word for r in counts.where(F.col("level") >= least).collect()] \
+            if least is not None else []
 
 
 def compile_lexicon(docs: DataFrame, text_col: str, vocabulary: Vocabulary, size: int) -> dict:
