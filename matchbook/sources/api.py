@@ -3,9 +3,9 @@
 The first page is fetched once to learn the page total.  The remaining pages
 are spread over tasks with ``spark.range(...).mapInPandas``, so executors
 fetch them concurrently; when the API states no total, pages are fetched in
-growing windows until a window holds an empty page.  Failed fetches are kept
-as rows with their HTTP status instead of stopping the job, and the listing
-rules of :mod:`matchbook.sources.pages` decide where each listing ends.
+growing windows until a window holds an empty page.  A failed page is fetched
+again after a growing pause.  If it keeps failing, the listing is incomplete, and
+the reader says so instead of ending there.
 
 The fetched bodies are written to a folder and read back, so later actions
 never fetch again.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import sys
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -24,6 +25,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchbook.sources.pages import body_shape
 
@@ -64,8 +66,24 @@ def _stated_total(body: str | None, total_key: str) -> int | None:
     return total if isinstance(total, int) and not isinstance(total, bool) else None
 
 
+class IncompleteListing(RuntimeError):
+    """Some pages of a listing could not be fetched."""
+
+
+def _retried(fetch: Fetch, url: str, page_param: str, page: int, attempts: int,
+             pause: float) -> tuple[int, str | None]:
+    """Fetch a page up to ``attempts`` times; each pause is twice the one before."""
+    status, body = fetch(url, page_param, page)
+    for again in range(1, attempts):
+        if status == 200:
+            break
+        time.sleep(pause * 2 ** (again - 1))
+        status, body = fetch(url, page_param, page)
+    return status, body
+
+
 def _fetch_pages(spark: SparkSession, url: str, page_param: str, first: int, last: int,
-                 fetch: Fetch, pages_per_task: int) -> DataFrame:
+                 fetch: Fetch, pages_per_task: int, attempts: int, pause: float) -> DataFrame:
     """Fetch pages ``first..last`` (inclusive) on executors."""
     n = last - first + 1
     slices = max(1, min(n, -(-n // pages_per_task)))
@@ -74,7 +92,7 @@ def _fetch_pages(spark: SparkSession, url: str, page_param: str, first: int, las
         for batch in batches:
             rows = []
             for page in batch["id"].tolist():
-                status, body = fetch(url, page_param, int(page))
+                status, body = _retried(fetch, url, page_param, int(page), attempts, pause)
                 rows.append((url, int(page), _now_utc(), int(status), body))
             yield pd.DataFrame(rows, columns=["endpoint", "page", "fetched_at", "http_status",
                                               "body"])
@@ -86,35 +104,41 @@ def _fetch_pages(spark: SparkSession, url: str, page_param: str, first: int, las
 def read_paged_api(spark: SparkSession, base_url: str, path: str, out_dir: str,
                    page_param: str = "page", start_page: int = 1,
                    total_path: str = "total_pages", fetch: Fetch | None = None,
-                   window: int = 64, pages_per_task: int = 4) -> DataFrame:
+                   window: int = 64, pages_per_task: int = 4, attempts: int = 5,
+                   pause: float = 0.5, keep_incomplete: bool = False) -> DataFrame:
     """Fetch every page of ``base_url + path`` into the new folder ``out_dir``.
 
     Returns the fetch rows read back from ``out_dir``.
     Rows: (endpoint, page, fetched_at, http_status, body).  ``fetch`` must be
     picklable, since executors call it; it defaults to a plain HTTP GET.
+
+    A listing ends at its stated total or at its first empty page.  If a page before
+    the end fails ``attempts`` times, :class:`IncompleteListing` is raised; with
+    ``keep_incomplete`` the rows are returned, the failed ones with their HTTP status.
     """
     fetch = fetch or http_fetch
     url = base_url.rstrip("/") + "/" + path.lstrip("/")
-    status, body = fetch(url, page_param, start_page)
+    status, body = _retried(fetch, url, page_param, start_page, attempts, pause)
     first = spark.createDataFrame(
         [(url, start_page, _now_utc(), status, body)], PAGE_SCHEMA)
     first.write.mode("errorifexists").parquet(out_dir)
     total = _stated_total(body, total_path) if status == 200 else None
-    if total is not None:
-        if total > start_page:
-            _fetch_pages(spark, url, page_param, start_page + 1, total, fetch,
-                         pages_per_task).write.mode("append").parquet(out_dir)
-    elif status == 200:
-        lo = start_page + 1
-        while True:
-            hi = lo + window - 1
-            part = _fetch_pages(spark, url, page_param, lo, hi, fetch, pages_per_task)
-            part.write.mode("append").parquet(out_dir)
-            shape = body_shape("body")
-            fetched = spark.read.parquet(out_dir)
-            ended = fetched.where((fetched.page >= lo) & (fetched.page <= hi)).where(
-                (fetched.http_status != 200) | (shape["n_records"] == 0)).limit(1).count()
-            if ended:
-                break
-            lo, window = hi + 1, window * 2
-    return spark.read.parquet(out_dir)
+    fetched = lambda: spark.read.schema(PAGE_SCHEMA).parquet(out_dir)
+    empty = (F.col("http_status") == 200) & (body_shape("body")["n_records"] == 0)
+    lo, end = start_page + 1, total
+    while total is None or lo <= total:
+        hi = lo + window - 1 if total is None else total
+        _fetch_pages(spark, url, page_param, lo, hi, fetch, pages_per_task, attempts, pause) \
+            .write.mode("append").parquet(out_dir)
+        if total is not None:
+            break
+        end = fetched().where(empty).agg(F.min("page")).first()[0]
+        answered = fetched().where((F.col("page") >= lo) & (F.col("http_status") == 200))
+        if end is not None or answered.isEmpty():
+            break
+        lo, window = hi + 1, window * 2
+    failed = fetched().where(F.col("http_status") != 200)
+    failed = failed if end is None else failed.where(F.col("page") <= end)
+    if not keep_incomplete and (missing := failed.orderBy("page").limit(10).collect()):
+        raise IncompleteListing(f"{url}: no answer for pages {[r.page for r in missing]}")
+    return fetched()

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import os
 
-from matchbook.sources.api import read_paged_api
+import pytest
+
+from matchbook.sources.api import IncompleteListing, read_paged_api
 from matchbook.sources.pages import ingest_invoice_pages
 
 
@@ -58,10 +60,34 @@ def test_reads_until_first_empty_page_without_total(spark, scratch_dir):
     assert max(r.page for r in fetched.collect()) >= 100
 
 
-def test_failed_page_stops_the_listing(spark, scratch_dir):
-    _write_pages(f"{scratch_dir}/api", {p: {"total_pages": 6, "data": _invoices(p, 1)}
-                                       for p in range(1, 7)})
-    fetched = read_paged_api(spark, "https://api.example.test", "/invoices",
-                             f"{scratch_dir}/out", fetch=FileApi(f"{scratch_dir}/api", fail=(4,)))
+class FlakyApi(FileApi):
+    """Fails the first time a page is asked for; a marker file remembers that."""
+
+    def __call__(self, url: str, page_param: str, page: int):
+        marker = os.path.join(self.folder, f"asked-{page}")
+        if not os.path.exists(marker):
+            open(marker, "w").close()
+            return 503, "upstream timeout"
+        return super().__call__(url, page_param, page)
+
+
+def test_pages_that_fail_once_are_fetched_again(spark, scratch_dir):
+    _write_pages(f"{scratch_dir}/api", {p: _invoices(p, 1) for p in range(1, 41)})
+    fetched = read_paged_api(spark, "https://api.example.test", "/invoices", f"{scratch_dir}/out",
+                             fetch=FlakyApi(f"{scratch_dir}/api"), window=8, pause=0)
+    assert {r.page for r in fetched.where("body != '[]'").collect()} == set(range(1, 41))
+    assert fetched.where("http_status != 200").isEmpty()
+
+
+@pytest.mark.parametrize("total", [{"total_pages": 6}, {}])
+def test_a_page_that_keeps_failing_is_reported(spark, scratch_dir, total):
+    _write_pages(f"{scratch_dir}/api", {p: total | {"data": _invoices(p, 1)} for p in range(1, 7)})
+    read = lambda out, **more: read_paged_api(
+        spark, "https://api.example.test", "/invoices", f"{scratch_dir}/{out}",
+        fetch=FileApi(f"{scratch_dir}/api", fail=(4,)), attempts=2, pause=0, window=3, **more)
+    with pytest.raises(IncompleteListing, match="4"):
+        read("out")
+    fetched = read("kept", keep_incomplete=True)
+    assert [r.page for r in fetched.where("http_status = 503").collect()] == [4]
     pages = fetched.withColumn("fetch_id", fetched.page).withColumn("run_id", fetched.page * 0)
     assert sorted(r.page for r in ingest_invoice_pages(pages).collect()) == [1, 2, 3]
