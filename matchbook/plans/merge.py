@@ -21,7 +21,7 @@ INVOICE_COLUMNS = ["invoice_id", "company_id", "company_name", "counter_party",
                    "invoice_number", "totalAmount", "created_at", "invoice_date",
                    "invoice_due_date"]
 
-ZONE_SUFFIX = r"(Z|z|[+-][0-9]{2}:?[0-9]{2})$"
+ZONE_SUFFIX = r"(Z|z|[+-][0-9]{2}(?::?[0-9]{2})?)$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -50,7 +50,7 @@ def text_to_utc_timestamp(text: str | Column) -> Column:
     digits = F.regexp_replace(zone, ":", "")
     sign = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hours = F.substring(digits, 2, 2).try_cast("int")
-    minutes = F.substring(digits, 4, 2).try_cast("int")
+    minutes = F.coalesce(F.substring(digits, 4, 2).try_cast("int"), F.lit(0))
     offset = F.make_dt_interval(F.lit(0), sign * hours, sign * minutes, F.lit(0))
     return F.when(zone.isin("", "Z", "z"), local).otherwise(local - offset)
 

@@ -47,9 +47,33 @@ def _as_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
+# A run of JSON text without numbers (strings are skipped as a whole), then a number.
+_NUMBER = (r'\G([^"0-9\-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9\-]*+)*+)'
+           r'(-?[0-9][0-9.eE+\-]*+)')
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with each number as a string that starts with U+0001.
+
+    The JSON reader then leaves its digits alone; :func:`as_written` undoes the mark.
+    """
+    return F.regexp_replace(text, _NUMBER, r'$1"\\u0001$2"')
+
+
+def as_written(value: Column) -> Column:
+    """A text taken from marked JSON, with its numbers as they were written."""
+    nested = F.regexp_replace(value, r'"\\u0001([^"]*)"', "$1")
+    return F.regexp_replace(nested, "^\u0001", "")
+
+
+def record_members(marked: Column) -> Column:
+    """A marked record's top-level members as texts; NULL if it is not an object."""
+    return F.transform_values(F.from_json(marked, "map<string,string>"), lambda _, v: as_written(v))
+
+
 def body_shape(body: str | Column, list_keys: Sequence[str] = ENVELOPE_KEYS,
                id_keys: Sequence[str] = RECORD_ID_KEYS) -> dict[str, Column]:
-    """Parse a body and describe it: shape, envelope key, records array and page total.
+    """Parse a body and describe it: shape, envelope key, marked records and page total.
 
     ``list_keys`` are the envelope keys tried in order; ``id_keys`` make an
     object without an envelope count as one record.
@@ -78,9 +102,9 @@ def body_shape(body: str | Column, list_keys: Sequence[str] = ENVELOPE_KEYS,
         .when(shape == "single", F.lit(1))
         .otherwise(F.lit(0))
     )
-    # Record texts come from the JSON reader, which keeps numbers as written
-    # (7077.0 stays 7077.0); the variant above only decides the shape.
-    text = F.col(body) if isinstance(body, str) else body
+    # Records come from the JSON reader, with marked numbers; the variant above only
+    # decides the shape.
+    text = quote_numbers(F.col(body) if isinstance(body, str) else body)
     members = F.from_json(text, "map<string,string>")
     records = (
         F.when(shape == "list", F.from_json(text, "array<string>"))
@@ -130,8 +154,8 @@ def used_fetches(pages: DataFrame) -> DataFrame:
 def listing_bounds(used: DataFrame) -> DataFrame:
     """Per endpoint: ``last_page`` of the listing and the facts used to decide it.
 
-    ``mex`` is the lowest page with no records; ``stated_total`` the least
-    ``total_pages`` a used body states.
+    ``mex`` is the lowest page with no records; ``stated_total`` the least and
+    ``stated_totals`` all values of ``total_pages`` that used bodies state.
     """
     stats = used.select("endpoint", "page", "n", "total_pages")
     good = stats.where(F.col("n") > 0).select("endpoint", "page")
@@ -139,11 +163,13 @@ def listing_bounds(used: DataFrame) -> DataFrame:
         stats.select("endpoint").distinct().withColumn("page", F.lit(1).cast("long")))
     gaps = candidates.join(good, ["endpoint", "page"], "left_anti")
     mex = gaps.groupBy("endpoint").agg(F.min("page").alias("mex"))
-    totals = stats.groupBy("endpoint").agg(F.min("total_pages").alias("stated_total"))
+    totals = stats.groupBy("endpoint").agg(
+        F.min("total_pages").alias("stated_total"),
+        F.collect_set("total_pages").alias("stated_totals"))
     bounds = mex.join(totals, "endpoint", "full_outer")
     last = F.least(F.col("mex") - 1, F.coalesce(F.col("stated_total"), F.col("mex") - 1))
     return bounds.select("endpoint", F.greatest(last, F.lit(0)).cast("long").alias("last_page"),
-                         "mex", "stated_total")
+                         "mex", "stated_total", "stated_totals")
 
 
 def kept_records(pages: DataFrame) -> DataFrame:
@@ -157,9 +183,10 @@ def kept_records(pages: DataFrame) -> DataFrame:
     bounds = listing_bounds(used).select("endpoint", "last_page")
     inside = used.join(bounds, "endpoint", "inner").where(F.col("page") <= F.col("last_page"))
     return inside.select("endpoint", "page", "fetched_at",
-                         F.posexplode("records").alias("item_no", "record")) \
-        .withColumn("item_no", F.col("item_no").cast("int")) \
-        .withColumn("members", F.from_json("record", "map<string,string>"))
+                         F.posexplode("records").alias("item_no", "marked")) \
+        .select("endpoint", "page", "fetched_at", F.col("item_no").cast("int").alias("item_no"),
+                as_written(F.col("marked")).alias("record"),
+                record_members(F.col("marked")).alias("members"))
 
 
 def record_keys(members: Column) -> Column:
@@ -189,7 +216,11 @@ def ingest_invoice_pages(pages: DataFrame) -> DataFrame:
 
 
 def resume_points(pages: DataFrame) -> DataFrame:
-    """Per endpoint: last page safely ingested, where a restart begins, and whether it is done."""
+    """Per endpoint: last page safely ingested, where a restart begins, and whether it is done.
+
+    The last page is the highest before the first one without records, also where a body
+    states a smaller total: listings grow while they are read.
+    """
     used = used_fetches(pages)
     bounds = listing_bounds(used)
     empty_pages = used.where(F.col("n") == 0).select(
@@ -197,11 +228,11 @@ def resume_points(pages: DataFrame) -> DataFrame:
     failed = pages.groupBy("endpoint").agg(
         F.count_if(F.col("http_status") != 200).alias("failed_fetches"))
     out = failed.join(bounds, "endpoint", "left") \
-        .withColumn("last_page", F.coalesce(F.col("last_page"), F.lit(0).cast("long"))) \
+        .withColumn("last_page", F.coalesce(F.col("mex") - 1, F.lit(0).cast("long"))) \
         .withColumn("next_page", F.col("last_page") + 1) \
         .join(empty_pages, ["endpoint", "next_page"], "left")
     finished = F.coalesce(F.col("empty_next"), F.lit(False)) | F.coalesce(
-        F.col("stated_total") == F.col("last_page"), F.lit(False))
+        F.array_contains("stated_totals", F.col("last_page")), F.lit(False))
     return out.select("endpoint", "last_page", "next_page", finished.alias("finished"),
                       "failed_fetches")
 

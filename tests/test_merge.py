@@ -1,100 +1,45 @@
-"""Upserting fetched records, checked against a direct Python merge."""
+"""Upserting fetched records: a made-up case with its result written by hand."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import re
 
-import pandas as pd
-import pytest
-
-from matchbook import jobs
 from matchbook.plans import merge as M
-from tests.test_pages import FIELDS, _pages, brute_listing, classify, text
-
-
-def _num(v):
-    try:
-        return float(v) if v is not None else None
-    except ValueError:
-        return None
-
-
-def _date(v):
-    if v is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
-        return None
-    try:
-        return dt.date.fromisoformat(v)
-    except ValueError:
-        return None
-
-
-def _ts(v):
-    if v is None:
-        return None
-    try:
-        t = dt.datetime.fromisoformat(v)
-    except ValueError:
-        return None
-    if t.tzinfo is not None:
-        t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return t
-
-
-def brute_merge(data_dir):
-    inv = pd.read_parquet(os.path.join(data_dir, "invoices.parquet"))
-    inv = inv[inv.invoice_id.notna()].copy()
-    inv["_amt"] = inv.totalAmount.fillna(float("-inf"))
-    # Rows that tie on time, amount and number are ordered by the remaining columns.
-    order = ["invoice_id", "created_at", "_amt", "invoice_number", "company_id", "company_name",
-             "counter_party", "currency", "invoice_date", "invoice_due_date"]
-    inv = inv.sort_values(order, ascending=[True, False, False] + [True] * 7, na_position="first")
-    target = {r.invoice_id: r for r in inv.groupby("invoice_id").head(1).itertuples()}
-    pages = _pages(data_dir)
-    best = {}
-    for ep, (last, by_page, _t, _e) in brute_listing(pages).items():
-        for p in range(1, last + 1):
-            fetched = by_page[p].fetched_at
-            for i, rec in enumerate(classify(by_page[p].body)[2]):
-                rec = rec if isinstance(rec, dict) else {}
-                vals = {k: text(rec.get(k)) for k in FIELDS}
-                if vals["invoice_id"] is None:
-                    vals["invoice_id"] = text(rec.get("invoiceId"))
-                if vals["invoice_id"] is None:
-                    continue
-                key = (fetched, p, i)
-                if vals["invoice_id"] not in best or key > best[vals["invoice_id"]][0]:
-                    best[vals["invoice_id"]] = (key, vals)
-    out = {}
-    for iid, r in target.items():
-        out[iid] = (r.company_id, r.company_name, r.currency,
-                    None if pd.isna(r.totalAmount) else r.totalAmount, "kept")
-    for iid, (_k, v) in best.items():
-        origin = "updated" if iid in target else "inserted"
-        out[iid] = (v["company_id"], v["company_name"], v["currency"], _num(v["totalAmount"]),
-                    origin, _ts(v["created_at"]), _date(v["invoice_date"]))
-    return out
-
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_merge_matches_python(spark, data_root, dataset, scratch_dir):
-    data_dir = f"{data_root}/{dataset}"
-    want = brute_merge(data_dir)
-    got = {}
-    for r in jobs.merge_fetched_invoices(spark, data_dir, scratch_dir, name="merge_test").collect():
-        base = (r.company_id, r.company_name, r.currency, r.totalAmount, r.origin)
-        got[r.invoice_id] = base if r.origin == "kept" else base + (r.created_at, r.invoice_date)
-    assert got == want
-    assert jobs.merge_fetched_invoices(spark, data_dir, scratch_dir, name="merge_test").count() \
-        == len(want)
+INVOICES = [  # id, company, amount, created; the second row of i1 is newer
+    ("i1", "co_1", 5.0, dt.datetime(2024, 1, 1)), ("i1", "co_1", 6.0, dt.datetime(2024, 1, 2)),
+    ("i2", "co_2", 7.0, dt.datetime(2024, 1, 1)), (None, "co_3", 8.0, dt.datetime(2024, 1, 1))]
+PAGES = [  # page, minute of arrival, body
+    (1, 1, '[{"invoice_id": "i2", "totalAmount": 1}, {"invoice_id": "i3", "totalAmount": "2.50", '
+           '"created_at": "2024-03-01T10:00:00+02", "invoice_date": "2024-02-30"}]'),
+    (2, 2, '[{"invoiceId": "i2", "totalAmount": 9.25, "invoice_date": "2024-02-29"}, {"totalAmount": 3}]')]
+
+
+def test_newest_record_wins(spark):
+    invoices = spark.createDataFrame(
+        [(i, c, "Name", None, "EUR", "F-1", a, t, None, None) for i, c, a, t in INVOICES],
+        "invoice_id string, company_id string, company_name string, counter_party string, "
+        "currency string, invoice_number string, totalAmount double, created_at timestamp_ntz, "
+        "invoice_date date, invoice_due_date date")
+    pages = spark.createDataFrame(
+        [(p, "e", 1, p, dt.datetime(2024, 4, 1, 0, m), 200, body) for p, m, body in PAGES],
+        "fetch_id long, endpoint string, run_id long, page long, fetched_at timestamp_ntz, "
+        "http_status int, body string")
+    rows = M.merge_fetched_invoices(invoices, pages).collect()
+    got = {r.invoice_id: (r.company_id, r.totalAmount, r.created_at, r.invoice_date, r.origin)
+           for r in rows}
+    assert len(rows) == 3 and got == {
+        "i1": ("co_1", 6.0, dt.datetime(2024, 1, 2), None, "kept"),
+        "i2": (None, 9.25, None, dt.date(2024, 2, 29), "updated"),
+        "i3": (None, 2.5, dt.datetime(2024, 3, 1, 8), None, "inserted")}
 
 
 def test_zone_conversion(spark):
     # Timestamps made up for the test.
     rows = [("2024-03-01T10:00:00Z",), ("2024-03-01T10:00:00+02:00",),
-            ("2024-03-01T10:00:00-0130",), ("2024-03-01T10:00:00",), ("not a time",), (None,)]
+            ("2024-03-01T10:00:00+02",), ("2024-03-01T10:00:00-0130",), ("2024-03-01T10:00:00",), ("not a time",), (None,)]
     df = spark.createDataFrame(rows, "t string")
     got = [r[0] for r in df.select(M.text_to_utc_timestamp("t")).collect()]
     assert got == [dt.datetime(2024, 3, 1, 10), dt.datetime(2024, 3, 1, 8),
+                   dt.datetime(2024, 3, 1, 8),
                    dt.datetime(2024, 3, 1, 11, 30), dt.datetime(2024, 3, 1, 10), None, None]

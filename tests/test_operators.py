@@ -113,7 +113,7 @@ def test_intervals_and_expansion_edges(spark):
 
 def test_small_helpers(spark):
     from matchbook.operators.relational import distinct_keys, drop_missing
-    from matchbook.sources.pages import records_to_table
+    from matchbook.sources.pages import quote_numbers, record_members, records_to_table
     from matchbook.sources.tables import publish_view
 
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "k string, v int")
@@ -123,11 +123,11 @@ def test_small_helpers(spark):
     assert spark.table("stg_helpers").count() == 3
     # Records made up for the test.
     recs = spark.createDataFrame([('{"b": 1.50, "a": "x"}',), ('{"c": null}',), ("[1]",)],
-                                 "r string").select(F.from_json("r", "map<string,string>").alias("m"))
+                                 "r string").select(
+                                     record_members(quote_numbers(F.col("r"))).alias("m"))
     table = records_to_table(recs, "m", ["c", "b", "a"])
     assert table.columns == ["a", "b", "c"]
-    # Numbers come back as the JSON reader prints them (1.50 -> 1.5).
-    assert [tuple(r) for r in table.collect()] == [("x", "1.5", None), (None, None, None),
+    assert [tuple(r) for r in table.collect()] == [("x", "1.50", None), (None, None, None),
                                                    (None, None, None)]
 
 

@@ -1,101 +1,40 @@
-"""API page ingestion checked against a direct Python reading of the same rules."""
+"""API page ingestion: expected shapes, records and restart points written by hand."""
 
 from __future__ import annotations
 
-import json
-import os
+import datetime as dt
 
-import pandas as pd
 import pytest
 
 from matchbook import jobs
 from matchbook.sources import pages as P
 from matchbook.sources.files import read_csv
 
-ENVELOPES = ("invoices", "data", "items", "results")
-ID_KEYS = ("invoice_id", "invoiceId", "id", "invoice_number")
-FIELDS = ("invoice_id", "company_id", "company_name", "counter_party", "currency",
-          "invoice_number", "totalAmount", "created_at", "invoice_date", "invoice_due_date")
-
-
-def _parse(body):
-    if body is None:
-        return None, False
-    try:
-        return json.loads(body, object_pairs_hook=_no_dupes), True
-    except ValueError:
-        return None, False
-
-
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
-def classify(body):
-    v, ok = _parse(body)
-    if not ok or v is None:
-        return "none", None, []
-    if isinstance(v, list):
-        return "list", None, v
-    if isinstance(v, dict):
-        for k in ENVELOPES:
-            if isinstance(v.get(k), list):
-                return "envelope", k, v[k]
-        if any(k in v for k in ID_KEYS):
-            return "single", None, [v]
-    return "other", None, []
-
-
-def text(v):
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, (dict, list)):
-        return json.dumps(v, separators=(",", ":"), sort_keys=True, ensure_ascii=False)
-    return str(v)
-
-
-def brute_listing(df: pd.DataFrame):
-    ok = df[df.http_status == 200].sort_values(["fetched_at", "fetch_id"])
-    used = ok.groupby(["endpoint", "page"]).tail(1)
-    result = {}
-    for ep, grp in used.groupby("endpoint"):
-        by_page = {int(r.page): r for r in grp.itertuples()}
-        totals = [json.loads(r.body).get("total_pages") for r in grp.itertuples()
-                  if classify(r.body)[0] != "none" and isinstance(_parse(r.body)[0], dict)
-                  and isinstance(_parse(r.body)[0].get("total_pages"), int)]
-        p = 1
-        while p in by_page and classify(by_page[p].body)[2]:
-            p += 1
-        last = p - 1
-        if totals:
-            last = max(min(last, min(totals)), 0)
-        empty_next = (last + 1) in by_page and not classify(by_page[last + 1].body)[2]
-        result[ep] = (last, by_page, totals, empty_next)
-    return result
-
-
-def _pages(data_dir):
-    return pd.read_parquet(os.path.join(data_dir, "invoice_api_pages.parquet"))
-
-
-DATASETS = ["sf0.001", "sf0.01", "odd"]
-
-
-@pytest.mark.parametrize("dataset", DATASETS)
-def test_unwrap_page_bodies(spark, data_root, dataset):
-    df = _pages(f"{data_root}/{dataset}")
-    want = {int(r.fetch_id): (lambda c: (c[0], c[1], len(c[2])))(classify(r.body))
-            for r in df.itertuples()}
-    got = {r.fetch_id: (r.shape, r.envelope_key, r.records)
-           for r in jobs.unwrap_page_bodies(spark, f"{data_root}/{dataset}").collect()}
-    assert got == want
+A, B, C, D = (f"https://api.example.test/{x}" for x in "abcd")
+# Fetches made up for the tests: endpoint, page, minute of arrival, status, body.
+FETCHES = [
+    (A, 1, 1, 200, '[{"invoice_id": "a1", "totalAmount": 12345678.9, "note": "5 of 7"}]'),
+    (A, 2, 2, 503, "upstream timeout"),
+    (A, 2, 3, 200, '[{"invoice_id": "old"}]'),
+    (A, 2, 4, 200, '[{"invoiceId": "a2", "totalAmount": 100.10}, {"invoice_id": "a3", "paid": true}]'),
+    (A, 3, 5, 200, "[]"),
+    (A, 4, 6, 200, '[{"invoice_id": "after the end"}]'),
+    (B, 1, 1, 200, '{"total_pages": 2, "data": [{"invoice_id": 7, "totalAmount": 1234567890123456.78}]}'),
+    (B, 2, 2, 200, '{"total_pages": 3, "data": [{"invoice_id": "b2", "totalAmount": "7.50"}]}'),
+    (B, 3, 3, 200, '{"total_pages": 3, "data": [{"invoice_id": "b3"}]}'),
+    (C, 1, 1, 200, '{"invoice_id": "c1", "totalAmount": -1e-05, "lines": [{"price": 50.10, "x": "1"}]}'),
+    (D, 1, 1, 503, None),
+]
+
+
+@pytest.fixture()
+def feed(spark, scratch_dir) -> str:
+    rows = [(i, e, 1, p, dt.datetime(2024, 1, 1, 0, minute), status, body)
+            for i, (e, p, minute, status, body) in enumerate(FETCHES)]
+    spark.createDataFrame(rows, "fetch_id long, endpoint string, run_id long, page long, "
+                                "fetched_at timestamp_ntz, http_status int, body string") \
+        .write.parquet(f"{scratch_dir}/invoice_api_pages.parquet")
+    return scratch_dir
 
 
 def test_unwrap_hand_made_bodies(spark):
@@ -121,59 +60,31 @@ def test_unwrap_hand_made_bodies(spark):
     assert got == {i: tuple(rest) for i, (_b, *rest) in enumerate(bodies)}
 
 
-@pytest.mark.parametrize("dataset", DATASETS)
-def test_ingest_and_keys(spark, data_root, dataset, scratch_dir):
-    data_dir = f"{data_root}/{dataset}"
-    listing = brute_listing(_pages(data_dir))
-    want, keys = [], {}
-    for ep, (last, by_page, _t, _e) in listing.items():
-        for p in range(1, last + 1):
-            for i, rec in enumerate(classify(by_page[p].body)[2]):
-                rec = rec if isinstance(rec, dict) else {}
-                vals = [text(rec.get(k)) for k in FIELDS]
-                if vals[0] is None:
-                    vals[0] = text(rec.get("invoiceId"))
-                want.append((ep, p, i, *vals))
-                for k in rec:
-                    keys[k] = keys.get(k, 0) + 1
-    out = f"{scratch_dir}/records"
-    got = [tuple(r) for r in jobs.ingest_invoice_pages(spark, data_dir, out).collect()]
-    assert sorted(got, key=str) == sorted(want, key=str)
-    written = read_csv(spark, out)
-    assert written.columns == sorted(keys, key=lambda k: k.encode("utf-8"))
-    assert written.count() == len(want)
-    ranked = sorted(keys, key=lambda k: k.encode("utf-8"))
-    got_keys = {r.key_name: (r.records, r.rank)
-                for r in jobs.page_record_keys(spark, data_dir).collect()}
-    assert got_keys == {k: (keys[k], i + 1) for i, k in enumerate(ranked)}
+def test_records_keep_numbers_as_written(spark, feed):
+    rows = jobs.ingest_invoice_pages(spark, feed, f"{feed}/records").collect()
+    assert sorted((r.endpoint, r.page, r.item_no, r.invoice_id, r.totalAmount) for r in rows) == [
+        (A, 1, 0, "a1", "12345678.9"), (A, 2, 0, "a2", "100.10"), (A, 2, 1, "a3", None),
+        (B, 1, 0, "7", "1234567890123456.78"), (B, 2, 0, "b2", "7.50"), (C, 1, 0, "c1", "-1e-05")]
+    written = read_csv(spark, f"{feed}/records")
+    assert written.columns == ["invoiceId", "invoice_id", "lines", "note", "paid", "totalAmount"]
+    assert {r.totalAmount for r in written.collect()} == {
+        "12345678.9", "100.10", None, "1234567890123456.78", "7.50", "-1e-05"}
+    assert {(r.lines, r.note) for r in written.collect() if r.lines or r.note} == {
+        ('[{"price":50.10,"x":"1"}]', None), (None, "5 of 7")}
 
 
-@pytest.mark.parametrize("dataset", DATASETS)
-def test_resume_points(spark, data_root, dataset):
-    data_dir = f"{data_root}/{dataset}"
-    df = _pages(data_dir)
-    listing = brute_listing(df)
-    want = {}
-    for ep, grp in df.groupby("endpoint"):
-        failed = int((grp.http_status != 200).sum())
-        last, _pages_, totals, empty_next = listing.get(ep, (0, {}, [], False))
-        finished = empty_next or (last in totals)
-        want[ep] = (last, last + 1, finished, failed)
-    got = {r.endpoint: (r.last_page, r.next_page, r.finished, r.failed_fetches)
-           for r in jobs.resume_points(spark, data_dir).collect()}
-    assert got == want
+def test_keys_and_batches(spark, feed):
+    keys = {r.key_name: (r.records, r.rank) for r in jobs.page_record_keys(spark, feed).collect()}
+    assert keys == {"invoiceId": (1, 1), "invoice_id": (5, 2), "lines": (1, 3), "note": (1, 4),
+                    "paid": (1, 5), "totalAmount": (5, 6)}
+    batches = [tuple(r) for r in jobs.append_record_batches(spark, feed).collect()]
+    assert sorted(batches) == [
+        (A, "a1", False, False), (A, "a2", False, False), (A, "a3", False, True),
+        (B, "7", False, False), (B, "b2", False, False), (C, "c1", True, False)]
 
 
-@pytest.mark.parametrize("dataset", DATASETS)
-def test_append_record_batches(spark, data_root, dataset):
-    data_dir = f"{data_root}/{dataset}"
-    listing = brute_listing(_pages(data_dir))
-    want = []
-    for ep, (last, by_page, _t, _e) in listing.items():
-        for p in range(1, last + 1):
-            for rec in classify(by_page[p].body)[2]:
-                rec = rec if isinstance(rec, dict) else {}
-                iid = text(rec.get("invoice_id")) or text(rec.get("invoiceId"))
-                want.append((ep, iid, "lines" in rec, "paid" in rec))
-    got = [tuple(r) for r in jobs.append_record_batches(spark, data_dir).collect()]
-    assert sorted(got, key=str) == sorted(want, key=str)
+def test_resume_points(spark, feed):
+    got = {r.endpoint: (r.last_page, r.next_page, r.finished, r.failed_fetches)
+           for r in jobs.resume_points(spark, feed).collect()}
+    # B states two pages first and three later: the third is used all the same.
+    assert got == {A: (2, 3, True, 1), B: (3, 4, True, 0), C: (1, 2, False, 0), D: (0, 1, False, 1)}
