@@ -38,14 +38,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def replace_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the stored table ``name`` in full and return it as read back.
 
-    Each replacement is written to a new folder ``<path>/v-<id>`` and the
-    catalog entry (an external table) is pointed at it, so readers switch in
-    one step and no earlier files are deleted.  Re-running with the same input
-    gives the same table.
+    Each replacement is written in full to a new folder ``<path>/v-<id>``; only then is
+    the catalog entry (an external table) pointed at it.  A write that fails leaves the
+    old table as it was, and no earlier files are deleted.  Re-running with the same
+    input gives the same table.
     """
+    spark = df.sparkSession
     location = f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").format(fmt).option("path", location).saveAsTable(name)
-    return df.sparkSession.table(name)
+    df.write.format(fmt).save(location)
+    kinds = lambda frame: [(f.name, f.dataType) for f in frame.schema]
+    if spark.catalog.tableExists(name) and kinds(spark.table(name)) == kinds(df):
+        place = location.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+    else:  # new, or with other columns: the entry is made anew, over files that are complete
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=location, source=fmt)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -6,6 +6,9 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from matchbook.sources.tables import replace_table
 from matchbook import jobs
 from matchbook.sources.files import read_csv, write_csv
 from matchbook.sources.tables import read_table
@@ -54,3 +57,15 @@ def test_load_rate_seed_replaces_table(spark, data_root, scratch_dir):
     again = jobs.load_rate_seed(spark, data_dir, f"{scratch_dir}/seed", name="seed_test")
     assert again.count() == original.count()
     assert spark.table("seed_test").count() == original.count()
+
+
+def test_a_failed_replacement_keeps_the_old_table(spark, scratch_dir):
+    name, path = "kept_after_failure", f"{scratch_dir}/table"
+    replace_table(spark.createDataFrame([(1,)], "a int"), name, path)
+    broken = spark.range(3).select(F.raise_error(F.lit("made-up failure")).cast("int").alias("a"))
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_table(broken, name, path)
+    assert [r.a for r in spark.table(name).collect()] == [1]
+    assert [r.a for r in replace_table(spark.createDataFrame([(2,)], "a int"), name, path).collect()] == [2]
+    wider = replace_table(spark.createDataFrame([(3, "x")], "a int, b string"), name, path)
+    assert [tuple(r) for r in wider.collect()] == [(3, "x")]
