@@ -40,9 +40,21 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFram
         .groupBy(col).agg(F.count(F.lit(1)).alias("n"))
 
 
+def count_unrelated(child: DataFrame, col: str, parent: DataFrame, field_name: str) -> DataFrame:
+    """One row with the number of rows that :func:`check_relationship` lists.
+
+    Rows are counted per value before the join, so a value that very many rows have
+    crosses the shuffle as one row of each task.
+    """
+    counts = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    keys = parent.select(F.col(field_name).alias(col))
+    return counts.join(keys, col, "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
+
+
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field_name: str) -> DataFrame:
     """Child rows whose non-null ``col`` matches no ``field_name`` of ``parent``."""
-    keys = parent.select(F.col(field_name).alias(col)).where(F.col(col).isNotNull()).distinct()
+    keys = parent.select(F.col(field_name).alias(col)).where(F.col(col).isNotNull())
     return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
 
 
@@ -116,7 +128,7 @@ def _failures(check: Check, df: DataFrame, tables: dict[str, DataFrame]) -> Data
     if check.kind == "unique":
         bad = check_unique(df, check.column)
     elif check.kind == "relationships":
-        bad = check_relationship(df, check.column, tables[check.parent], check.parent_field)
+        return count_unrelated(df, check.column, tables[check.parent], check.parent_field)
     elif check.kind == "unique_combination":
         bad = check_unique_combination(df, check.columns)
     else:

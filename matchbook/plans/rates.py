@@ -164,13 +164,15 @@ def exchange_rate_gaps(staged_rates: DataFrame, as_of: dt.date) -> DataFrame:
 
     Between two consecutive kept quotes of a pair, every weekday strictly
     between their dates is a day on a carried rate.  One row per gap with at
-    least one such weekday: the pair, the first and last missing weekday, and
+    least one such weekday, cut at the run date: the pair, the first and last missing weekday, and
     how many there are.  Quote tables are small and bounded, so the days of
     each gap are generated and counted directly.
     """
-    intervals = rate_validity_intervals(staged_rates, as_of).where(
-        F.col("valid_from").isNotNull() & (F.col("valid_to") <= F.lit(as_of))
-        & (F.datediff("valid_to", "valid_from") > 1))
+    ends = F.least("valid_to", F.date_add(F.lit(as_of), 1))
+    intervals = rate_validity_intervals(staged_rates, as_of) \
+        .where(F.col("valid_to") < F.lit(shift_years_value(as_of, OPEN_INTERVAL_YEARS))) \
+        .withColumn("valid_to", ends) \
+        .where(F.col("valid_from").isNotNull() & (F.datediff("valid_to", "valid_from") > 1))
     days = intervals.select(
         "to_currency", "from_currency", "valid_from", "valid_to",
         F.explode(F.sequence(F.date_add("valid_from", 1), F.date_sub("valid_to", 1))).alias("d"))

@@ -386,7 +386,8 @@ def unexpected_category_values(tables: dict[str, DataFrame]) -> DataFrame:
 def orphan_matches(invoices: DataFrame, matches: DataFrame) -> DataFrame:
     """Opinion rows whose invoice id is in no invoice row (NULL ids are not orphans)."""
     rows = matches.where(F.col("invoice_id").isNotNull())
-    return drop_matching(rows, invoice_ids(invoices), "invoice_id")
+    # Without a distinct, both sides are plain and an invoice with very many opinions is split.
+    return drop_matching(rows, invoices.select("invoice_id"), "invoice_id")
 
 
 def nonpositive_amounts(raw_invoices: DataFrame) -> DataFrame:
