@@ -17,6 +17,14 @@ from matchbook.session import stored
 BUCKETS = 1 << 20
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``table`` has it."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def split_by_list(table: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(maybe, others)``: rows whose id may be in the only column of ``ids``, and the rest."""
     bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(BUCKETS))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchbook.llm.batches import slices, texts
-from matchbook.llm.lists import split_by_list
+from matchbook.llm.lists import free_name, split_by_list
 from matchbook.session import Workspace, stored
 
 
@@ -154,16 +154,16 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     and other columns stay.  Rows that agree in id and text are one document and keep the
     same lines.
     """
-    runs = repeated_runs(docs, id_col, text_col, more_than).select(
-        F.col("id").alias("_run_id"), F.col("mark").alias("_run_mark"), F.col("runs").alias("_runs"))
-    maybe, others = split_by_list(docs, id_col, runs.select("_run_id"))
-    joined = maybe.join(runs, maybe[id_col].eqNullSafe(F.col("_run_id"))
-                        & (F.xxhash64(maybe[text_col]) == F.col("_run_mark")), "left")
+    run_id, run_mark, own_runs = (free_name(docs, n) for n in ("_run_id", "_run_mark", "_runs"))
+    runs = repeated_runs(docs, id_col, text_col, more_than).toDF(run_id, run_mark, own_runs)
+    maybe, others = split_by_list(docs, id_col, runs.select(run_id))
+    joined = maybe.join(runs, maybe[id_col].eqNullSafe(F.col(run_id))
+                        & (F.xxhash64(maybe[text_col]) == F.col(run_mark)), "left")
     lines = F.split(maybe[text_col], "\n")
     left = F.filter(lines, lambda _, at: ~F.exists(
-        "_runs", lambda r: (at >= r["start"]) & (at < r["end"])))
-    text = F.when(F.col("_runs").isNull(), maybe[text_col]).otherwise(F.array_join(left, "\n"))
-    removed = F.when(F.col("_runs").isNull(), 0).otherwise(F.size(lines) - F.size(left))
+        own_runs, lambda r: (at >= r["start"]) & (at < r["end"])))
+    text = F.when(F.col(own_runs).isNull(), maybe[text_col]).otherwise(F.array_join(left, "\n"))
+    removed = F.when(F.col(own_runs).isNull(), 0).otherwise(F.size(lines) - F.size(left))
     cut = joined.select(*[text.alias(c) if c == text_col else maybe[c] for c in docs.columns],
                         removed.cast("long").alias(removed_col))
     return cut.unionByName(others.withColumn(removed_col, F.lit(0).cast("long")))

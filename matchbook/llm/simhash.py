@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.llm.batches import slices, texts
-from matchbook.llm.lists import drop_listed, split_by_list
+from matchbook.llm.lists import drop_listed, free_name, split_by_list
 from matchbook.operators.graph import connected_components
 from matchbook.session import Workspace, stored
 
@@ -123,6 +123,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if repeated.isEmpty():
         return kept
     maybe, others = split_by_list(kept, id_col, repeated)
-    copy = F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col)))
-    copies = maybe.withColumn("_copy", copy).where((F.col("_copy") == 1) | F.col(id_col).isNull())
-    return others.unionByName(copies.drop("_copy"))
+    copy = free_name(docs, "_copy")
+    place = F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col)))
+    copies = maybe.withColumn(copy, place).where((F.col(copy) == 1) | F.col(id_col).isNull())
+    return others.unionByName(copies.drop(copy))

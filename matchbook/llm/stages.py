@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchbook.llm import bpe, language, passages, phrases, simhash
+from matchbook.llm.lists import free_name
 from matchbook.llm.queries import vocabulary_path
 from matchbook.sources.tables import read_table
 
@@ -22,8 +23,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of over 50 words that an earlier document has; drop documents left empty."""
-    cut = passages.drop_repeated_passages(docs, removed_col="_removed_lines")
-    kept = cut.where((F.col("_removed_lines") == 0) | (F.trim("text") != "")).drop("_removed_lines")
+    removed = free_name(docs, "_removed_lines")
+    cut = passages.drop_repeated_passages(docs, removed_col=removed)
+    kept = cut.where((F.col(removed) == 0) | (F.trim("text") != "")).drop(removed)
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else kept
 
