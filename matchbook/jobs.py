@@ -258,6 +258,11 @@ def time_to_first_approval(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.time_to_first_approval(_invoices(spark, data_dir), _matches(spark, data_dir))
 
 
+def match_latency_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median hours to the first system and user opinion, per company and month."""
+    return reports.match_latency_by_company(_invoices(spark, data_dir), _matches(spark, data_dir))
+
+
 def user_rejected_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices a user ever rejected, with counts and times."""
     return reports.user_rejected_invoices(_invoices(spark, data_dir), _matches(spark, data_dir))

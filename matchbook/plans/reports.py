@@ -318,6 +318,26 @@ def time_to_first_approval(invoices: DataFrame, matches: DataFrame) -> DataFrame
                          hours.alias("hours"), F.col("expert_type").alias("approved_by"))
 
 
+def match_latency_by_company(invoices: DataFrame, matches: DataFrame) -> DataFrame:
+    """Median hours from an invoice's creation to its first system and first user opinion.
+
+    One row per company and month of creation.  Each invoice counts once, by its earliest
+    row; opinions count whatever their verdict.  A median is NULL where no invoice has one.
+    """
+    created = invoices.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(
+        F.min(F.struct("created_at", "company_id")).alias("first"))
+    firsts = matches.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(*[
+        F.min(F.when(F.col("expert_type") == kind, F.col("created_at"))).alias(kind)
+        for kind in ("system", "user")])
+    hours = lambda kind: (epoch_micros(kind) - epoch_micros("created_at")) / 3.6e9
+    each = created.select("invoice_id", "first.*").join(firsts, "invoice_id", "left")
+    return each.groupBy("company_id", F.trunc("created_at", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count("system").alias("system_invoices"), F.count("user").alias("user_invoices"),
+        F.median(hours("system")).alias("median_hours_to_system"),
+        F.median(hours("user")).alias("median_hours_to_user"))
+
+
 def user_rejected_invoices(invoices: DataFrame, matches: DataFrame) -> DataFrame:
     """Invoices a user ever rejected a match for: how often, first and last time."""
     per_id = matches.where(is_user() & is_rejected() & F.col("invoice_id").isNotNull()) \
