@@ -1,14 +1,16 @@
 """Command line: run one report over a folder of source tables.
 
-    python -m matchbook REPORT DATA_DIR [--out PATH] [--master local[8]] [--show N]
+    python -m matchbook REPORT DATA_DIR [--as-of DATE] [--out PATH] [--cores N] [--show N]
 
 Without ``--out`` the first rows are printed; with it the result is written as
-Parquet to that new folder.  ``python -m matchbook --list`` names the reports.
+Parquet to that new folder.  Reports that depend on the run date use today,
+or the date that ``--as-of`` gives.  ``python -m matchbook --list`` names the reports.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from matchbook import jobs
@@ -20,10 +22,19 @@ def reports() -> dict:
             if fn.__module__ == jobs.__name__ and not name.startswith("_")}
 
 
+def run_date_options(report, as_of: dt.date | None) -> dict:
+    """The run date under the name by which the report takes it, if it does."""
+    known = inspect.signature(report).parameters
+    options = {"as_of": as_of or dt.date.today(),
+               "now": dt.datetime.combine(as_of, dt.time()) if as_of else dt.datetime.now()}
+    return {name: value for name, value in options.items() if name in known}
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m matchbook")
     parser.add_argument("report", nargs="?")
     parser.add_argument("data_dir", nargs="?")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat)
     parser.add_argument("--out")
     parser.add_argument("--cores", type=int, default=8)
     parser.add_argument("--checkpoint-dir")
@@ -36,7 +47,8 @@ def main() -> None:
         return
     spark = local_session(cores=args.cores, shuffle_partitions=args.cores * 2,
                           checkpoint_dir=args.checkpoint_dir)
-    df = available[args.report](spark, args.data_dir)
+    report = available[args.report]
+    df = report(spark, args.data_dir, **run_date_options(report, args.as_of))
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
