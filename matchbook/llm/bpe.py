@@ -4,7 +4,7 @@ The vocabulary is a tokenizer file of BPE merges over byte symbols in which the
 last symbol of a word carries an end mark.  Frequent words of the corpus are
 compiled with their token ids into a minimal acyclic transducer, which tasks
 memory-map; all other words are merged exactly, many at a time.  Ids and decoded
-text equal those of the reference tokenizer for the same file.
+text equal those of the tokenizers library for the same file.
 """
 
 from __future__ import annotations

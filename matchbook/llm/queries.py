@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchbook.llm import (
     bpe, language, neighbours, pages, passages, personal, phrases, secrets, sharding, simhash)
-from matchbook.session import stored
+from matchbook.session import Workspace
 from matchbook.sources.tables import read_table
 
 
@@ -94,5 +94,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of secrets in the documents; the forest learns from findings of certain nature."""
     docs = read_table(spark, data_dir, "documents")
-    findings = secrets.label_by_rule(stored(secrets.find_candidates(docs), "findings"))
-    return secrets.find_secrets(docs, secrets.train_forest(findings))
+    with Workspace(spark) as work:  # the candidates don't outlive the training
+        findings = work.stored(secrets.find_candidates(docs), "findings")
+        forest = secrets.train_forest(secrets.label_by_rule(findings))
+    return secrets.find_secrets(docs, forest)
