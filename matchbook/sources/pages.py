@@ -179,11 +179,19 @@ def kept_records(pages: DataFrame) -> DataFrame:
     of the page's used fetch, ``record`` (the record's JSON text) and ``members``
     (its top-level members as a map of texts; NULL when it is not an object).
     """
-    used = used_fetches(pages)
+    return page_records(inside_listing(used_fetches(pages)))
+
+
+def inside_listing(used: DataFrame) -> DataFrame:
+    """The pages of each endpoint up to the end of its listing."""
     bounds = listing_bounds(used).select("endpoint", "last_page")
-    inside = used.join(bounds, "endpoint", "inner").where(F.col("page") <= F.col("last_page"))
-    return inside.select("endpoint", "page", "fetched_at",
-                         F.posexplode("records").alias("item_no", "marked")) \
+    return used.join(bounds, "endpoint", "inner").where(F.col("page") <= F.col("last_page"))
+
+
+def page_records(used: DataFrame) -> DataFrame:
+    """Every record of the given pages, one row each; columns as in :func:`kept_records`."""
+    return used.select("endpoint", "page", "fetched_at",
+                       F.posexplode("records").alias("item_no", "marked")) \
         .select("endpoint", "page", "fetched_at", F.col("item_no").cast("int").alias("item_no"),
                 as_written(F.col("marked")).alias("record"),
                 record_members(F.col("marked")).alias("members"))
@@ -209,10 +217,14 @@ def invoice_fields(members: Column) -> list[Column]:
     return cols
 
 
+def invoice_rows(recs: DataFrame) -> DataFrame:
+    """One row per record of :func:`kept_records`, its invoice fields as text."""
+    return recs.select("endpoint", "page", "item_no", *invoice_fields(F.col("members")))
+
+
 def ingest_invoice_pages(pages: DataFrame) -> DataFrame:
     """One row per invoice record of each endpoint's listing, fields as text."""
-    recs = kept_records(pages)
-    return recs.select("endpoint", "page", "item_no", *invoice_fields(F.col("members")))
+    return invoice_rows(kept_records(pages))
 
 
 def resume_points(pages: DataFrame) -> DataFrame:
@@ -283,15 +295,14 @@ def record_batches(pages: DataFrame) -> list[DataFrame]:
             for ep, ks in sorted(keys.items())]
 
 
-def write_records_csv(pages: DataFrame, path: str) -> list[str]:
-    """Write every kept record as one CSV row into the new folder ``path``.
+def write_records_csv(recs: DataFrame, path: str) -> list[str]:
+    """Write every record of :func:`kept_records` as one CSV row into the new folder ``path``.
 
     One column per key seen in any record.
     Columns are sorted by name; a key a record lacks is an empty field, nested
     values are JSON text.  Only the key names are gathered on the driver.
     Returns the column names.
     """
-    recs = kept_records(pages)
     keys = distinct_record_keys(recs)
     if keys:
         write_csv(records_to_table(recs, "members", keys), path)

@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchbook.operators.relational import flag_matching, flag_percentage
+from matchbook.operators.relational import (
+    flag_matching,
+    flag_percentage,
+    keep_matching,
+    latest_per_key,
+)
 from matchbook.plans import marts, merge, reports, staging
+from matchbook.session import Workspace
 from matchbook.sources import pages
 from matchbook.streaming.sinks import (
     VERSION,
@@ -22,45 +28,44 @@ from matchbook.streaming.sinks import (
     write_version,
 )
 
-LOG_COLUMNS = ["endpoint", "page", "fetch_id", "fetched_at", "run_id", "http_status", "body"]
 PAIR_COLUMNS = ["invoice_id", "transaction_id", "expert_email", "expert_opinion", "expert_type",
                 "created_at", "opinions"]
 
 
 # --- page ingestion ------------------------------------------------------------
+#
+# Each micro-batch writes the records of its own pages and one index row per page,
+# as a version of its own.  Which pages belong to a listing is decided when the
+# table is read, from the index, which holds no record texts.
 
-def _apply_fetches(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> list[str]:
-    """Log a batch of fetches and rebuild the records of the endpoints it touched.
+PAGE_KEY = ["endpoint", "page", VERSION]
 
-    The log keeps successful fetches only, one partition per micro-batch.  The
-    records of a touched endpoint are recomputed from all of its logged
-    fetches with the batch listing rules, and written as a new version of that
-    endpoint together with an index row, so an endpoint whose listing shrank
-    to nothing is replaced as well.
-    """
-    ok = batch.where(F.col("http_status") == 200).select(*LOG_COLUMNS)
-    write_version(ok, f"{base}/log", batch_id)
-    touched = [r.endpoint for r in ok.select("endpoint").distinct().collect()]
-    if not touched:
-        return []
-    log = spark.read.parquet(f"{base}/log").where(F.col("endpoint").isin(touched))
-    recs = pages.kept_records(log.drop(VERSION))
-    records = recs.select("endpoint", "page", "item_no", "fetched_at",
-                          *pages.invoice_fields(F.col("members")))
-    write_version(records, f"{base}/records", batch_id)
-    index = spark.createDataFrame([(e,) for e in touched], "endpoint string")
-    write_version(index, f"{base}/index", batch_id)
-    return touched
+
+def _apply_fetches(batch: DataFrame, batch_id: int, base: str) -> None:
+    """Store the records of the pages fetched in a batch, and index these pages."""
+    used = pages.used_fetches(batch)
+    write_version(used.select("endpoint", "page", "fetched_at", "fetch_id", "n", "total_pages"),
+                  f"{base}/index", batch_id)
+    write_version(pages.page_records(used).select(
+        "endpoint", "page", "item_no", "fetched_at", *pages.invoice_fields(F.col("members"))),
+        f"{base}/records", batch_id)
+
+
+def _listed_pages(index: DataFrame) -> DataFrame:
+    """The page versions that make up the listings: of each page, its newest fetch."""
+    newest = latest_per_key(index, ["endpoint", "page"],
+                            [("fetched_at", "desc", "last"), ("fetch_id", "desc", "last"),
+                             (VERSION, "desc", "last")], payload=["n", "total_pages", VERSION])
+    return pages.inside_listing(newest).select(*PAGE_KEY)
 
 
 def _current_records(spark: SparkSession, base: str) -> DataFrame | None:
-    """Records of every endpoint's newest version (with the fetch time of their page)."""
+    """Records of all listed pages (with the fetch time of their page)."""
     index = read_versions(spark, f"{base}/index")
     records = read_versions(spark, f"{base}/records")
     if index is None or records is None:
         return None
-    newest = index.groupBy("endpoint").agg(F.max(VERSION).alias(VERSION))
-    return records.join(newest, ["endpoint", VERSION], "left_semi").drop(VERSION)
+    return keep_matching(records, _listed_pages(index), PAGE_KEY).drop(VERSION)
 
 
 def start_ingest_pages(spark: SparkSession, source_path: str, base: str,
@@ -68,11 +73,11 @@ def start_ingest_pages(spark: SparkSession, source_path: str, base: str,
     """Ingest page fetches as they arrive into the versioned records table under ``base``."""
     stream = stream_table(spark, source_path, max_files_per_trigger)
     run_until_caught_up(stream, f"{base}/checkpoint", "append",
-                        process=lambda df, bid: _apply_fetches(spark, df, bid, base))
+                        process=lambda df, bid: _apply_fetches(df, bid, base))
 
 
 def read_ingested_pages(spark: SparkSession, base: str, source_path: str) -> DataFrame:
-    """The current records: per endpoint, the rows of its newest version."""
+    """The current records: those of the newest fetch of every listed page."""
     current = _current_records(spark, base)
     if current is None:
         return pages.ingest_invoice_pages(spark.read.parquet(source_path).limit(0))
@@ -81,13 +86,27 @@ def read_ingested_pages(spark: SparkSession, base: str, source_path: str) -> Dat
 
 # --- invoice upsert ------------------------------------------------------------
 
+def _changed_ids(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
+    """Invoice ids on page versions that a batch brought into a listing or took out of one."""
+    index = read_versions(spark, f"{base}/index")
+    records = read_versions(spark, f"{base}/records")
+    if index is None or records is None:
+        return None
+    after = _listed_pages(index.where(F.col(VERSION) <= batch_id))
+    before = _listed_pages(index.where(F.col(VERSION) < batch_id))
+    moved = after.unionByName(before).groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("times")) \
+        .where(F.col("times") == 1)
+    return keep_matching(records.where(F.col("invoice_id").isNotNull()), moved, PAGE_KEY) \
+        .select("invoice_id").distinct()
+
+
 def start_invoice_upsert(spark: SparkSession, source_path: str, raw_invoices: DataFrame,
                          base: str, max_files_per_trigger: int | None = None) -> None:
     """Apply fetched records to the stored invoice table as fetches arrive.
 
     The stored table is a base snapshot (the deduplicated invoices, written on
     the first run) plus one version per micro-batch holding only the invoice
-    ids that batch touched: their merged row, or a tombstone when an id no
+    ids that batch changed: their merged row, or a tombstone when an id no
     longer has a record and was not in the base.  The record chosen per id
     is the one from the latest fetch, so an older fetch arriving late never
     overwrites a newer record.
@@ -98,21 +117,18 @@ def start_invoice_upsert(spark: SparkSession, source_path: str, raw_invoices: Da
             .write.mode("errorifexists").parquet(target_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = _apply_fetches(spark, batch, batch_id, base)
-        if not touched:
-            return
-        all_records = read_versions(spark, f"{base}/records")
-        current = _current_records(spark, base)
-        if all_records is None or current is None:
+        _apply_fetches(batch, batch_id, base)
+        changed = _changed_ids(spark, base, batch_id)
+        if changed is None:
             return
-        target = spark.read.parquet(target_path)
-        changed = all_records.where(F.col("endpoint").isin(touched)) \
-            .where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
-        source = merge.latest_typed_records(current.join(changed, "invoice_id", "left_semi"))
-        merged = merge.merge_records(target.join(changed, "invoice_id", "left_semi"), source)
-        rows = changed.join(merged, "invoice_id", "left") \
-            .withColumn("_deleted", F.col("origin").isNull())
-        write_version(rows, f"{base}/merged", batch_id)
+        with Workspace(spark) as work:
+            changed = work.stored(changed, "changed-invoices")
+            current = keep_matching(_current_records(spark, base), changed, "invoice_id")
+            target = keep_matching(spark.read.parquet(target_path), changed, "invoice_id")
+            merged = merge.merge_records(target, merge.latest_typed_records(current))
+            rows = changed.join(merged, "invoice_id", "left") \
+                .withColumn("_deleted", F.col("origin").isNull())
+            write_version(rows, f"{base}/merged", batch_id)
 
     stream = stream_table(spark, source_path, max_files_per_trigger)
     run_until_caught_up(stream, f"{base}/checkpoint", "append", process=process)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from matchbook import jobs
 from matchbook.streaming import jobs as S
-from matchbook.sources.tables import read_table
+from matchbook.sources.tables import SOURCE_SCHEMAS, read_table
 from tests.support import assert_same_rows
 
 
@@ -97,3 +99,25 @@ def test_stream_upsert_when_first_batch_has_no_records(spark, sf_small, scratch_
     want = jobs.merge_fetched_invoices(spark, sf_small, f"{scratch_dir}/batch",
                                        name="stream_merge_late_start").collect()
     assert_same_rows(got, want)
+
+
+def test_a_batch_writes_only_its_own_pages(spark, scratch_dir):
+    def fetch(fetch_id, page, ids):
+        body = "[" + ",".join(f'{{"invoice_id": "{i}"}}' for i in ids) + "]"
+        return (fetch_id, "e", 1, page, dt.datetime(2024, 1, fetch_id), 200, body)
+
+    schema = SOURCE_SCHEMAS["invoice_api_pages"]
+    src, base = f"{scratch_dir}/source", f"{scratch_dir}/job"
+    raw = spark.createDataFrame([], SOURCE_SCHEMAS["invoices"])
+    for rows in ([fetch(1, 1, ["a", "b"]), fetch(2, 3, ["c"])], [fetch(3, 1, ["b", "d"])],
+                 [fetch(4, 2, ["e"])]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        S.start_invoice_upsert(spark, src, raw, base)
+    written = spark.read.parquet(f"{base}/records").groupBy("_version").agg(F.collect_set("page"))
+    assert {v: set(p) for v, p in written.collect()} == {0: {1, 3}, 1: {1}, 2: {2}}
+    merged = spark.read.parquet(f"{base}/merged").groupBy("_version").agg(F.collect_set("invoice_id"))
+    # Page 3 joins the listing once page 2 closes the gap before it.
+    assert {v: set(i) for v, i in merged.collect()} == {
+        0: {"a", "b"}, 1: {"a", "b", "d"}, 2: {"c", "e"}}
+    now = {r.invoice_id for r in S.read_invoice_upsert(spark, base, raw).collect()}
+    assert now == {"b", "c", "d", "e"}
