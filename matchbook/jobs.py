@@ -17,7 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchbook.operators.relational import append_batches
-from matchbook.plans import calendar, checks, marts, merge, rates, refresh, reports, staging
+from matchbook.plans import (
+    backlog,
+    calendar,
+    checks,
+    marts,
+    merge,
+    quarantine,
+    rates,
+    refresh,
+    reports,
+    staging,
+    versions,
+)
 from matchbook.session import fresh_dir, work_dir
 from matchbook.sources import files, pages
 from matchbook.sources.tables import read_table, replace_table
@@ -209,6 +221,23 @@ def reconciliation_backlog_age(spark: SparkSession, data_dir: str,
                                               _matches(spark, data_dir), as_of)
 
 
+def month_end_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices by status as they stood at the end of each month."""
+    return backlog.month_end_backlog(_invoices(spark, data_dir), _matches(spark, data_dir))
+
+
+def open_invoice_revaluation(spark: SparkSession, data_dir: str,
+                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open foreign-currency invoices at the run date's rate, with the change in value."""
+    return backlog.open_invoice_revaluation(_invoices(spark, data_dir), _matches(spark, data_dir),
+                                            _daily(spark, data_dir, as_of), as_of)
+
+
+def invoice_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each invoice and the period it was valid in."""
+    return versions.invoice_version_history(_raw_invoices(spark, data_dir), _pages(spark, data_dir))
+
+
 def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per expert, agreement with the system's earlier verdict."""
     return reports.reviewer_agreement(_matches(spark, data_dir))
@@ -349,9 +378,9 @@ def unwrap_page_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_invoice_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Invoice records of every endpoint's listing; all their keys are also written as CSV."""
-    raw = _pages(spark, data_dir)
-    pages.write_records_csv(raw, out_dir or fresh_dir(spark, "ingested-invoices"))
-    return pages.ingest_invoice_pages(raw)
+    records = pages.kept_records(_pages(spark, data_dir))
+    pages.write_records_csv(records, out_dir or fresh_dir(spark, "ingested-invoices"))
+    return pages.invoice_rows(records)
 
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,6 +428,24 @@ def load_rate_seed(spark: SparkSession, data_dir: str, work: str | None = None,
     return files.load_seed(spark, seed, name, f"{base}/table", staging.RAW_RATE_TYPES)
 
 
+def load_csv_sources(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Load invoices and opinions from CSV files without declared types into stored tables.
+
+    The files are first written from the source tables.  The tables ``invoices_from_csv``
+    and ``invoice_transaction_matches_from_csv`` are replaced.  Returns the type found for
+    each column and how many of its values are filled.
+    """
+    base = (work or fresh_dir(spark, "csv-sources")).rstrip("/")
+    found = []
+    for name in ("invoices", "invoice_transaction_matches"):
+        folder = f"{base}/csv-{uuid.uuid4().hex}"
+        files.write_csv(read_table(spark, data_dir, name), folder)
+        loaded = replace_table(files.read_csv(spark, folder, infer_types=True),
+                               f"{name}_from_csv", f"{base}/{name}")
+        found.append(files.column_report(loaded, name))
+    return append_batches(*found)
+
+
 # --- checks and the refresh job ---------------------------------------------------
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,13 +474,33 @@ def source_freshness(spark: SparkSession, data_dir: str,
                                    now)
 
 
+def _sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Raw invoices, match opinions and exchange rates."""
+    return [read_table(spark, data_dir, name)
+            for name in ("invoices", "invoice_transaction_matches", "ecb_exchange_rates")]
+
+
 def refresh_marts(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                   out_dir: str | None = None) -> DataFrame:
     """Stage, check and build the three stored marts; report the status of each."""
     target = out_dir or f"{work_dir(spark).rstrip('/')}/refresh"
-    return refresh.refresh_marts(spark, _raw_invoices(spark, data_dir),
-                                 read_table(spark, data_dir, "invoice_transaction_matches"),
-                                 read_table(spark, data_dir, "ecb_exchange_rates"), target, as_of)
+    return refresh.refresh_marts(
+        spark, *_sources(spark, data_dir), target, as_of).select("mart", "status", "row_count")
+
+
+def refresh_from_api(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                     out_dir: str | None = None) -> DataFrame:
+    """Merge fetched invoice pages into the invoices, check all sources, build the marts."""
+    target = out_dir or f"{work_dir(spark).rstrip('/')}/refresh-from-api"
+    return refresh.refresh_from_pages(spark, _pages(spark, data_dir), *_sources(spark, data_dir),
+                                      target, as_of)
+
+
+def quarantine_failed_rows(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Store the source rows that pass every check apart from those that fail; list the latter."""
+    return quarantine.quarantine_failed_rows(*_sources(spark, data_dir),
+                                             out_dir or fresh_dir(spark, "quarantine"))
 
 
 def merge_fetched_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None,

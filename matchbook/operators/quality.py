@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from matchbook.functions.columns import epoch_micros, ntz_literal
 
 ROW_KINDS = ("not_null", "accepted_range", "expression_is_true")
+# Checks that a single row can fail.
+SINGLE_ROW_KINDS = (*ROW_KINDS, "accepted_values")
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -121,9 +123,18 @@ def _row_condition(check: Check) -> Column:
         return ~range_predicate(check.column, check.min_value, check.inclusive)
     if check.kind == "expression_is_true":
         return ~check.predicate()
+    if check.kind == "accepted_values":
+        return ~F.col(check.column).isin(*check.values)
     raise ValueError(check.kind)
 
 
+def failed_row_checks(checks: Sequence[Check]) -> Column:
+    """``column:check`` of each check that a row fails on its own; other kinds are left out."""
+    return F.array_compact(F.array(*[
+        F.when(_row_condition(c), F.lit(f"{c.column}:{c.kind}"))
+        for c in checks if c.kind in SINGLE_ROW_KINDS]))
+
+
 def _failures(check: Check, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     if check.kind == "unique":
         bad = check_unique(df, check.column)

@@ -30,11 +30,10 @@ from matchbook.operators.relational import (
 from matchbook.plans.rates import amount_eur_decimal, with_daily_rate
 from matchbook.plans.staging import filter_matches
 
-# Newest opinion first; ties by transaction and key so the choice is stable.
+# Newest opinion first; ties by transaction and expert so the choice is stable.
 APPROVAL_ORDER = [
     ("created_at", "desc", "last"),
     ("transaction_id", "asc", "last"),
-    ("pk", "asc", "last"),
     ("expert_type", "asc", "last"),
     ("expert_email", "asc", "last"),
 ]
@@ -136,7 +135,7 @@ def latest_approval_per_invoice(matches: DataFrame) -> DataFrame:
     approvals = filter_matches(matches, opinion="approved").where(F.col("invoice_id").isNotNull())
     return latest_per_key(
         approvals, ["invoice_id"], APPROVAL_ORDER,
-        payload=["transaction_id", "expert_type", "expert_email", "created_at", "pk"],
+        payload=["transaction_id", "expert_type", "expert_email", "created_at"],
         extra={"approvals": F.count(F.lit(1))},
     ).select("invoice_id", "transaction_id", "expert_type", "expert_email", "created_at",
              "approvals")

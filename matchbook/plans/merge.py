@@ -55,6 +55,13 @@ def text_to_utc_timestamp(text: str | Column) -> Column:
     return F.when(zone.isin("", "Z", "z"), local).otherwise(local - offset)
 
 
+def typed_invoice_fields() -> list[Column]:
+    """The ten invoice fields of a fetched record, converted from text to the invoice types."""
+    typed = {"totalAmount": text_to_double, "created_at": text_to_utc_timestamp,
+             "invoice_date": text_to_date, "invoice_due_date": text_to_date}
+    return [typed[c](c).alias(c) if c in typed else F.col(c) for c in INVOICE_COLUMNS]
+
+
 def fetched_invoice_records(pages: DataFrame) -> DataFrame:
     """Per invoice id, its newest fetched record, converted to the invoice types."""
     recs = kept_records(pages).select("fetched_at", "page", "item_no",
@@ -72,13 +79,7 @@ def latest_typed_records(recs: DataFrame) -> DataFrame:
         [("fetched_at", "desc", "last"), ("page", "desc", "last"), ("item_no", "desc", "last")],
         payload=INVOICE_COLUMNS[1:],
     )
-    return latest.select(
-        "invoice_id", "company_id", "company_name", "counter_party", "currency", "invoice_number",
-        text_to_double("totalAmount").alias("totalAmount"),
-        text_to_utc_timestamp("created_at").alias("created_at"),
-        text_to_date("invoice_date").alias("invoice_date"),
-        text_to_date("invoice_due_date").alias("invoice_due_date"),
-    )
+    return latest.select(*typed_invoice_fields())
 
 
 def merge_records(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchbook.plans import marts, rates, staging
 from matchbook.plans.calendar import calendar_dimension
 from matchbook.plans.checks import source_quality_report
+from matchbook.plans.merge import INVOICE_COLUMNS, merge_fetched_invoices
 from matchbook.sources.tables import replace_table
 
 # Stored name of each mart, the source tables it reads, and the checked
@@ -47,7 +48,11 @@ def materialise(df: DataFrame, path: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, raw_invoices: DataFrame, raw_matches: DataFrame,
                   raw_rates: DataFrame, out_dir: str, as_of: dt.date) -> DataFrame:
-    """Run the refresh and return one row per mart: (mart, status, row_count)."""
+    """Run the refresh and return one row per mart.
+
+    Columns: mart, status (built or skipped), row_count of a built mart, failed_checks
+    (checks that fail on the tables it reads) and the sum of their failures.
+    """
     base = out_dir.rstrip("/")
     run = f"{base}/run-{uuid.uuid4().hex}"
     stg_invoices = materialise(staging.stage_invoices(raw_invoices), f"{run}/staging/invoices")
@@ -56,8 +61,10 @@ def refresh_marts(spark: SparkSession, raw_invoices: DataFrame, raw_matches: Dat
     report = source_quality_report(raw_invoices, raw_matches, {
         "stage_invoices": stg_invoices, "stage_matches": stg_matches, "stage_rates": stg_rates,
     })
-    failed = {CHECKED_TABLES[r.table_name] for r in report.where("status = 'fail'")
-              .select("table_name").distinct().collect()}
+    failed = {table: (0, 0) for table in CHECKED_TABLES.values()}
+    for r in report.where("status = 'fail'").collect():  # one row for each declared check
+        checks, failures = failed[CHECKED_TABLES[r.table_name]]
+        failed[CHECKED_TABLES[r.table_name]] = (checks + 1, failures + r.failures)
     materialise(calendar_dimension(spark, as_of), f"{run}/models/calendar")
     daily = materialise(rates.daily_exchange_rates(stg_rates, as_of),
                         f"{run}/models/exchange_rates")
@@ -71,9 +78,23 @@ def refresh_marts(spark: SparkSession, raw_invoices: DataFrame, raw_matches: Dat
     }
     results = []
     for mart in MARTS:
-        if failed.intersection(MART_READS[mart]):
-            results.append((mart, "skipped", None))
+        checks, failures = (sum(counts) for counts in zip(*[failed[t] for t in MART_READS[mart]]))
+        if checks:
+            results.append((mart, "skipped", None, checks, failures))
             continue
         stored = replace_table(builders[mart](), mart, f"{base}/marts/{mart}")
-        results.append((mart, "built", stored.count()))
-    return spark.createDataFrame(results, "mart string, status string, row_count bigint")
+        results.append((mart, "built", stored.count(), checks, failures))
+    return spark.createDataFrame(results, "mart string, status string, row_count bigint, "
+                                          "failed_checks bigint, failures bigint")
+
+
+def refresh_from_pages(spark: SparkSession, pages: DataFrame, raw_invoices: DataFrame,
+                       raw_matches: DataFrame, raw_rates: DataFrame, out_dir: str,
+                       as_of: dt.date, name: str = "invoices_refreshed") -> DataFrame:
+    """Apply fetched API pages to the invoices, store them as table ``name``, then refresh.
+
+    The result is that of :func:`refresh_marts` on the merged invoices.
+    """
+    merged = merge_fetched_invoices(raw_invoices, pages).select(*INVOICE_COLUMNS)
+    invoices = replace_table(merged, name, f"{out_dir.rstrip('/')}/{name}")
+    return refresh_marts(spark, invoices, raw_matches, raw_rates, out_dir, as_of)

@@ -195,15 +195,21 @@ def daily_count_columns() -> list:
             ur.alias("user_rejected"), (total - sa - sr - ua - ur).alias("other")]
 
 
-def _status_column() -> F.Column:
+# All fields of an invoice's newest delivered row, in the order that settles its last ties.
+CURRENT_ROW = ["company_id", "company_name", "counter_party", "currency", "invoice_date",
+               "invoice_due_date", "invoice_total_amount"]
+
+
+def reconciliation_status() -> F.Column:
+    """Status of an invoice from its number of pairs and of approved and rejected ones."""
     return (F.when(F.col("pairs") == 0, F.lit("unmatched"))
             .when(F.col("approved_pairs") > 0, F.lit("reconciled"))
             .when(F.col("rejected_pairs") == F.col("pairs"), F.lit("rejected"))
             .otherwise(F.lit("pending")))
 
 
-def _per_invoice_status(invoices: DataFrame, matches: DataFrame,
-                        newest_row: list[str] | None = None) -> DataFrame:
+def invoice_status(invoices: DataFrame, matches: DataFrame,
+                   newest_row: list[str] | None = None) -> DataFrame:
     """Pair counts per known invoice, optionally with fields of its newest delivered row.
 
     The current opinion per pair comes from one aggregation by pair; its rows
@@ -229,13 +235,13 @@ def _per_invoice_status(invoices: DataFrame, matches: DataFrame,
         aggs.append(F.min("row").alias("row"))
     out = union.groupBy("invoice_id").agg(*aggs).where(F.col("known"))
     extra = [F.col(f"row.{c}").alias(c) for c in newest_row or []]
-    return out.select("invoice_id", _status_column().alias("status"), "pairs", "approved_pairs",
+    return out.select("invoice_id", reconciliation_status().alias("status"), "pairs", "approved_pairs",
                       "rejected_pairs", *extra)
 
 
 def invoice_reconciliation_status(invoices: DataFrame, matches: DataFrame) -> DataFrame:
     """Each invoice's status from the current opinion of each of its pairs."""
-    return _per_invoice_status(invoices, matches)
+    return invoice_status(invoices, matches)
 
 
 def invoice_value_by_status_eur(invoices: DataFrame, matches: DataFrame, daily: DataFrame,
@@ -245,8 +251,7 @@ def invoice_value_by_status_eur(invoices: DataFrame, matches: DataFrame, daily:
     Status and the newest delivered row of each invoice come from the same
     per-invoice aggregation; the daily rate is a bounded broadcast lookup.
     """
-    current = _per_invoice_status(invoices, matches,
-                                  newest_row=["currency", "invoice_total_amount", "invoice_date"])
+    current = invoice_status(invoices, matches, newest_row=CURRENT_ROW)
     valued = with_daily_rate(current, daily, as_of).withColumn("eur", amount_eur_decimal())
     no_rate = (F.col("currency").isNull() | (F.col("currency") != F.lit(BASE_CURRENCY))) \
         & F.col("exchange_rate").isNull()
@@ -473,17 +478,20 @@ def shared_company_names(raw_invoices: DataFrame) -> DataFrame:
 
 # --- sketches ----------------------------------------------------------------
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2^14 buckets give a standard error of 0.8 %.
+DISTINCT_LOG_BUCKETS = 14
 # Accuracy of the quantile sketch: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_invoices_per_company(raw_invoices: DataFrame) -> DataFrame:
-    """Per company: exact rows and a HyperLogLog++ estimate of distinct invoice ids."""
+    """Per company: exact rows and a HyperLogLog estimate of distinct invoice ids.
+
+    The sketch of a small company stays small: it only holds buckets that are filled.
+    """
     grouped = raw_invoices.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("invoice_id", rsd=DISTINCT_RSD).alias("est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("invoice_id", DISTINCT_LOG_BUCKETS)).alias("est"))
     return grouped.select("company_id", "rows",
                           F.least(F.col("est"), F.col("rows")).cast("long").alias("invoices_estimate"))
 
@@ -529,9 +537,8 @@ def reconciliation_backlog_age(invoices: DataFrame, matches: DataFrame,
     Invoices without a date fall in ``no_date``, invoices dated after the run
     date in ``future``.
     """
-    status = invoice_reconciliation_status(invoices, matches) \
-        .where(F.col("status") != "reconciled").select("invoice_id", "status")
-    open_rows = current_invoices(invoices).join(status, "invoice_id", "inner")
+    open_rows = invoice_status(invoices, matches, newest_row=CURRENT_ROW) \
+        .where(F.col("status") != "reconciled")
     age = F.datediff(F.lit(as_of), F.col("invoice_date"))
     bucket = F.when(F.col("invoice_date").isNull(), F.lit("no_date")).when(age < 0, F.lit("future"))
     for label, lo, hi in AGE_BUCKETS:
