@@ -31,7 +31,7 @@ from matchbook.plans import (
     versions,
 )
 from matchbook.session import fresh_dir, work_dir
-from matchbook.sources import files, pages
+from matchbook.sources import api, files, pages
 from matchbook.sources.tables import read_table, replace_table
 from matchbook.streaming import jobs as streams
 
@@ -489,11 +489,21 @@ def refresh_marts(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
 
 
 def refresh_from_api(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
-                     out_dir: str | None = None) -> DataFrame:
-    """Merge fetched invoice pages into the invoices, check all sources, build the marts."""
+                     out_dir: str | None = None, api_url: str | None = None,
+                     fetch: api.Fetch | None = None) -> DataFrame:
+    """Merge fetched invoice pages into the invoices, check all sources, build the marts.
+
+    With ``api_url`` all pages of that listing are fetched first (by ``fetch``, a plain
+    HTTP GET by default); otherwise the stored ``invoice_api_pages`` are used.
+    """
     target = out_dir or f"{work_dir(spark).rstrip('/')}/refresh-from-api"
-    return refresh.refresh_from_pages(spark, _pages(spark, data_dir), *_sources(spark, data_dir),
-                                      target, as_of)
+    if api_url:
+        base, _, path = api_url.rpartition("/")
+        found = api.read_paged_api(spark, base, path, fresh_dir(spark, "fetched-pages"), fetch=fetch)
+        fetched = found.select("*", F.col("page").alias("fetch_id"), F.lit(1).alias("run_id"))
+    else:
+        fetched = _pages(spark, data_dir)
+    return refresh.refresh_from_pages(spark, fetched, *_sources(spark, data_dir), target, as_of)
 
 
 def quarantine_failed_rows(spark: SparkSession, data_dir: str,

@@ -6,12 +6,11 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
+from matchbook import jobs
 from matchbook.plans import checks, quarantine, refresh, staging, versions
 from matchbook.sources import files
-from matchbook.sources.api import read_paged_api
-from matchbook.sources.tables import read_table
+from matchbook.sources.tables import SOURCE_TABLES, read_table
 from tests import hand_case as H
 
 PAGE_SCHEMA = ("fetch_id bigint, endpoint string, run_id bigint, page bigint, "
@@ -39,11 +38,11 @@ def test_a_fetched_invoice_changes_a_mart(spark, scratch_dir):
               "invoice_date": "2024-01-08", "invoice_due_date": "2024-02-08"}
     with open(f"{scratch_dir}/1.json", "w", encoding="utf-8") as body:
         json.dump([record], body)
-    pages = read_paged_api(spark, "http://files.invalid", "/invoices", f"{scratch_dir}/fetched",
-                           fetch=_from_folder(scratch_dir), window=2) \
-        .withColumn("fetch_id", F.col("page")).withColumn("run_id", F.lit(1))
-    report = refresh.refresh_from_pages(spark, pages, *H.frames(spark), f"{scratch_dir}/out",
-                                        H.AS_OF, name="invoices_hand_case").collect()
+    for name, table in zip(SOURCE_TABLES, H.frames(spark)):
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    report = jobs.refresh_from_api(
+        spark, scratch_dir, as_of=H.AS_OF, out_dir=f"{scratch_dir}/out",
+        api_url="http://files.invalid/invoices", fetch=_from_folder(scratch_dir)).collect()
     assert {r.status for r in report} == {"built"} and {r.failures for r in report} == {0}
     assert spark.table("system_match_percentage").first()[0] == pytest.approx(400 / 8)
 
