@@ -92,18 +92,37 @@ def label_by_rule(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("label", F.when(harmless, 0.0).when(secret, 1.0))
 
 
+def _drawn(rows: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` weighted rows that stand for all of them.
+
+    A row's rank is its weight over a random number from its hash.  Those of the highest rank
+    are kept and weigh at least as much as the first rank left out, so heavy rows always stay
+    and the expected total weight is that of all rows.
+    """
+    chance = (F.pmod(F.xxhash64(*FEATURES), F.lit(1 << 40)) + 1) / (1 << 40)
+    ranked = rows.withColumn("rank", F.col("weight") / chance).orderBy(F.desc("rank")).limit(most + 1)
+    count, least = ranked.agg(F.count("*"), F.min("rank")).first()
+    if count > most:
+        ranked = ranked.where(F.col("rank") > least).withColumn("weight", F.greatest("weight", F.lit(least)))
+    return ranked.drop("rank")
+
+
 def train_forest(findings: DataFrame, most: int = 20_000, trees: int = 20, depth: int = 6,
                  seed: int = 1) -> PipelineModel | None:
-    """A forest from labelled findings (``label`` 0 or 1), at most ``most`` of them.
+    """A forest from labelled findings (``label`` 0 or 1), at most ``most`` different ones.
 
-    The findings are chosen by hash.  Returns None unless both labels occur.
+    Equal findings count as one with their number as its weight.  Each label gets up to half
+    of ``most``, so neither can crowd out the other.  Returns None unless both labels occur.
     """
-    labelled = findings.where("label is not null").select("label", *FEATURES) \
-        .orderBy(F.xxhash64(*FEATURES)).limit(most)
+    different = findings.where("label is not null").groupBy("label", *FEATURES) \
+        .agg(F.count("*").cast("double").alias("weight"))
+    labelled = _drawn(different.where("label = 0"), most // 2) \
+        .unionByName(_drawn(different.where("label = 1"), most // 2))
     if labelled.select("label").distinct().count() < 2:
         return None
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, seed=seed)
+    forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=trees, maxDepth=depth,
+                                    seed=seed)
     return PipelineModel([assembler, forest.fit(assembler.transform(labelled))])
 
 
