@@ -92,9 +92,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places of secrets in the documents; the forest learns from findings of certain nature."""
+    """Places of secrets in the documents; the forest learns from findings of certain nature and examples."""
     docs = read_table(spark, data_dir, "documents")
     with Workspace(spark) as work:  # the candidates don't outlive the training
         findings = work.stored(secrets.find_candidates(docs), "findings")
-        forest = secrets.train_forest(secrets.label_by_rule(findings))
+        forest = secrets.train_forest(secrets.label_by_rule(findings), examples=secrets.example_findings(spark))
     return secrets.find_secrets(docs, forest)
