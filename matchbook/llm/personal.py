@@ -97,6 +97,13 @@ KINDS = {
     "social": Kind(re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), _valid_social, 0.4,
                    _near("ssn|social|security"), 0.5),
 }
+#: Characters of an international account number by country.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}.items() for country in countries.split()}
 BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 40
 #: Words that mark numbers as examples or identifiers of things.
@@ -118,11 +125,28 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(end, at + 1))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Valid account numbers, without words in capitals that follow them."""
+    pattern, at = KINDS["iban"].pattern, 0
+    while found := pattern.search(text, at):
+        start, end = found.span()
+        places = [i for i in range(start, end) if text[i] != " "]
+        length = ACCOUNT_LENGTHS.get(text[start:start + 2], len(places))
+        if length < len(places) and text[cut := places[length - 1] + 1] == " " and _valid_account(text[start:cut]):
+            end = cut
+        if _valid_account(text[start:end]):
+            yield start, end
+            at = end
+        else:
+            at = start + 1
+
+
 def find_spans(text: str) -> list[Span]:
     """All spans of a text by start, then in the order of ``KINDS``."""
     found = []
     for order, (name, kind) in enumerate(KINDS.items()):
-        places = _emails(text) if name == "email" else (m.span() for m in kind.pattern.finditer(text))
+        places = _emails(text) if name == "email" else _accounts(text) if name == "iban" \
+            else (m.span() for m in kind.pattern.finditer(text))
         for start, end in places:
             if not kind.valid(text[start:end]):
                 continue

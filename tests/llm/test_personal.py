@@ -53,6 +53,16 @@ def test_checksums_and_context():
     assert kinds("part 219-09-9999") == []
 
 
+def test_account_numbers_before_words_in_capitals():
+    # Account numbers in the published example formats.
+    belgian, spanish = "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"
+    found = lambda t: [t[s.start:s.end] for s in find_spans(t) if s.kind == "iban"]
+    for after in ("", ".", " EUR", " BIC", " CALL NOW", " Euro"):
+        assert found(belgian + after) == [belgian] and found(spanish + after) == [spanish]
+    assert found(f"{belgian} {spanish} EUR") == [belgian, spanish]
+    assert found("BE69 5390 0754 7034 EUR") == []
+
+
 def test_odd_rows(spark):
     rows = [(1, "é👍 a@b.c", 0), (2, None, 0), (3, "", 0), (3, "", 0), (None, "a@b.c", 0),
             (4, "1" * 300000 + " a" * 100000 + "@", 0)]
