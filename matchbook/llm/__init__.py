@@ -3,6 +3,7 @@
 Each module holds one operator over DataFrames: near-duplicate detection,
 tokenisation, main-text extraction, nearest-neighbour search, repeated-passage
 removal, benchmark decontamination, sharding, language identification, secret
-scanning and personal-data detection.  ``queries`` applies each of them to the
+scanning, personal-data detection, spelling variants, Merkle manifests and document
+fingerprints.  ``queries`` applies each of them to the
 tables of a data folder.
 """

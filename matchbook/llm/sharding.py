@@ -26,7 +26,7 @@ SAMPLES_PER_RANGE = 100
 STEPS = 1 << 20
 
 
-def _range_of(key: Column, splitters: list[int]) -> Column:
+def range_of(key: Column, splitters: list[int]) -> Column:
     """The number of splitters at or below the key, by binary search."""
     if not splitters:
         return F.lit(0)
@@ -60,7 +60,7 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id",
     sample = rows.where(chance < F.col("size") * (ranges * SAMPLES_PER_RANGE / total))
     quantiles = sample.agg(F.percentile_approx(
         "key", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0]
-    ranged = rows.withColumn("range", _range_of(F.col("key"), sorted(set(quantiles or []))))
+    ranged = rows.withColumn("range", range_of(F.col("key"), sorted(set(quantiles or []))))
 
     # From here on, tables with a row for each range have a bounded size and may be broadcast.
     fill = ranged.groupBy("range").agg(F.sum("size").alias("filled"))
