@@ -21,13 +21,17 @@ from matchbook.plans import (
     backlog,
     calendar,
     checks,
+    duplicates,
     marts,
     merge,
+    period_counts,
     quarantine,
     rates,
     refresh,
     reports,
+    reviews,
     staging,
+    value_cube,
     versions,
 )
 from matchbook.session import fresh_dir, work_dir
@@ -292,6 +296,31 @@ def match_latency_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.match_latency_by_company(_invoices(spark, data_dir), _matches(spark, data_dir))
 
 
+def reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work sessions of each human expert."""
+    return reviews.reviewer_sessions(_matches(spark, data_dir))
+
+
+def contested_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose verdict flipped at least twice."""
+    return reviews.contested_matches(_matches(spark, data_dir))
+
+
+def invoice_value_cube(spark: SparkSession, data_dir: str,
+                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """EUR value by company, currency, status and month, with all subtotals."""
+    return value_cube.invoice_value_cube(_invoices(spark, data_dir), _matches(spark, data_dir),
+                                         _daily(spark, data_dir, as_of), as_of)
+
+
+def distinct_invoices_by_period(spark: SparkSession, data_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Store a summary of each day's reviewed invoices; estimate months, quarters and years from them."""
+    target = out_dir or fresh_dir(spark, "daily-summaries")
+    period_counts.store_daily_summaries(read_table(spark, data_dir, "invoice_transaction_matches"), target)
+    return period_counts.distinct_invoices_by_period(period_counts.read_daily_summaries(spark, target))
+
+
 def user_rejected_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices a user ever rejected, with counts and times."""
     return reports.user_rejected_invoices(_invoices(spark, data_dir), _matches(spark, data_dir))
@@ -345,6 +374,16 @@ def shared_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shared_company_names(_raw_invoices(spark, data_dir))
 
 
+def probable_same_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies under different ids that are probably one."""
+    return duplicates.probable_same_companies(_raw_invoices(spark, data_dir))
+
+
+def probable_duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that were probably delivered twice under different ids."""
+    return duplicates.probable_duplicate_invoices(_raw_invoices(spark, data_dir))
+
+
 def dedupe_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest delivered version of every invoice."""
     return reports.dedupe_invoices(_raw_invoices(spark, data_dir))

@@ -47,6 +47,11 @@ def is_rejected() -> F.Column:
     return F.col("expert_opinion") == F.lit("rejected")
 
 
+def expert_name() -> F.Column:
+    """A reviewer's e-mail, trimmed and in lower case."""
+    return F.lower(F.regexp_replace("expert_email", r"(?U)^\s+|\s+$", ""))
+
+
 def invoice_match_facts(matches: DataFrame) -> DataFrame:
     """Per invoice id: has_system, has_approved and has_user_rejected booleans."""
     return matches.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(
@@ -295,8 +300,7 @@ def system_override_rate(matches: DataFrame) -> DataFrame:
 
 def expert_workload(matches: DataFrame) -> DataFrame:
     """Per human expert (e-mail trimmed and lower-cased): opinions, verdicts, invoices, period."""
-    expert = F.lower(F.regexp_replace("expert_email", r"(?U)^\s+|\s+$", ""))
-    return matches.where(F.col("expert_email").isNotNull()).withColumn("expert", expert) \
+    return matches.where(F.col("expert_email").isNotNull()).withColumn("expert", expert_name()) \
         .groupBy("expert").agg(
             F.count(F.lit(1)).alias("opinions"),
             F.count_if(is_approved()).alias("approvals"),
@@ -574,9 +578,8 @@ def reviewer_agreement(matches: DataFrame) -> DataFrame:
                    F.when(latest["k"] == 1, F.lit("approved")).otherwise(F.lit("rejected")))
     judged = rows.withColumn("system_verdict", prior).where(
         is_user() & F.col("expert_email").isNotNull() & F.col("system_verdict").isNotNull())
-    expert = F.lower(F.regexp_replace("expert_email", r"(?U)^\s+|\s+$", ""))
     agree = F.col("expert_opinion") == F.col("system_verdict")
-    return judged.groupBy(expert.alias("expert")).agg(
+    return judged.groupBy(expert_name().alias("expert")).agg(
         F.count(F.lit(1)).alias("reviewed_after_system"),
         F.count_if(agree).alias("agreed"),
         F.count_if(~agree).alias("overturned"),
