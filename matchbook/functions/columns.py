@@ -107,6 +107,12 @@ def epoch_micros(ts: str | Column) -> Column:
     return day_us + clock_us + sec_us
 
 
+def from_epoch_micros(micros: str | Column) -> Column:
+    """The zoneless timestamp whose :func:`epoch_micros` is ``micros``."""
+    seconds = _col(micros).cast("decimal(24,6)") / F.lit(1_000_000)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
 def ntz_literal(value) -> Column:
     """A zoneless timestamp literal from a Python datetime, independent of time zones."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -37,6 +37,7 @@ from matchbook.plans import (
 from matchbook.session import fresh_dir, work_dir
 from matchbook.sources import api, files, pages
 from matchbook.sources.tables import read_table, replace_table
+from matchbook.streaming import followups
 from matchbook.streaming import jobs as streams
 
 # Run date used when none is given: the day after the newest data in the feed.
@@ -612,3 +613,20 @@ def stream_system_match_percentage(spark: SparkSession, data_dir: str,
     streams.start_system_match_percentage(
         spark, _source(data_dir, "invoice_transaction_matches"), invoices, base)
     return streams.read_system_match_percentage(spark, base, invoices)
+
+
+def stream_user_answers(spark: SparkSession, data_dir: str, base: str | None = None,
+                        as_of: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """System opinions with the user opinion that answers each within seven days."""
+    base = base or fresh_dir(spark, "stream-user-answers")
+    followups.start_user_answers(spark, _source(data_dir, "invoice_transaction_matches"), base)
+    return followups.read_user_answers(spark, base, as_of)
+
+
+def stream_missing_opinion_alerts(spark: SparkSession, data_dir: str, base: str | None = None,
+                                  as_of: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Alerts for invoices without any opinion 15 days after their creation."""
+    base = base or fresh_dir(spark, "stream-missing-opinions")
+    followups.start_missing_opinion_alerts(
+        spark, _source(data_dir, "invoices"), _source(data_dir, "invoice_transaction_matches"), base)
+    return followups.read_missing_opinion_alerts(spark, base, as_of)
