@@ -21,7 +21,9 @@ from matchbook.plans import (
     backlog,
     calendar,
     checks,
+    daily_update,
     duplicates,
+    late_invoices,
     marts,
     merge,
     period_counts,
@@ -34,7 +36,7 @@ from matchbook.plans import (
     value_cube,
     versions,
 )
-from matchbook.session import fresh_dir, work_dir
+from matchbook.session import fresh_dir, stored, work_dir
 from matchbook.sources import api, files, pages
 from matchbook.sources.tables import read_table, replace_table
 from matchbook.streaming import followups
@@ -561,6 +563,35 @@ def merge_fetched_invoices(spark: SparkSession, data_dir: str, out_dir: str | No
     return replace_table(merged, name, target)
 
 
+def apply_late_invoices(spark: SparkSession, data_dir: str, from_day: dt.date = dt.date(2026, 9, 1),
+                        base: str | None = None) -> DataFrame:
+    """Store the invoices delivered before ``from_day`` by month, then apply all later ones."""
+    base = base or fresh_dir(spark, "invoices-by-month")
+    raw = _raw_invoices(spark, data_dir)
+    late = F.col("created_at") >= F.lit(from_day)
+    late_invoices.apply_invoices(raw.where(~late), base)
+    return late_invoices.apply_invoices(raw.where(late), base)
+
+
+def update_marts_daily(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2026, 9, 1),
+                       last_day: dt.date = dt.date(2026, 9, 30), as_of: dt.date = DEFAULT_AS_OF,
+                       base: str | None = None) -> DataFrame:
+    """Build the marts from the rows before ``first_day``, then apply each day; the marts at each day's end."""
+    base = base or fresh_dir(spark, "daily-marts")
+    daily = stored(_daily(spark, data_dir, as_of), "daily-rates")
+    at, days = F.col("created_at"), (last_day - first_day).days + 1
+    day = lambda n: F.lit(first_day + dt.timedelta(n)).cast("timestamp_ntz")
+    sources = _invoices(spark, data_dir), _matches(spark, data_dir)
+    daily_update.apply_day(*[df.where(at.isNull() | (at < day(0))) for df in sources], daily, as_of, base, 0)
+    recent = [stored(df.where((at >= day(0)) & (at < day(days))), "recent") for df in sources]
+    for n in range(days):
+        today = [df.where((at >= day(n)) & (at < day(n + 1))) for df in recent]
+        daily_update.apply_day(*today, daily, as_of, base, n + 1)
+    found = daily_update.read_marts(spark, base, 1, days)
+    return found.select(F.date_add(F.lit(first_day), F.col("version").cast("int") - 1).alias("day"),
+                        "mart", "position", "company_name", "value")
+
+
 # --- streaming jobs (run until caught up, then return the output table) ----------------
 
 def _source(data_dir: str, name: str) -> str:
