@@ -39,8 +39,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 WIDTHS = (6, 10, 14, 20, 40)
 WIDTH = WIDTHS[-1]
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
-SLICE_BYTES = 3 << 20
+REMEMBERED = 150_000
+SLICE_BYTES = 1 << 20
 #: Levels of frequency for each doubling.
 LEVELS = 32
 NEVER = np.int32(2**31 - 1)

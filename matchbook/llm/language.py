@@ -9,10 +9,11 @@ largest cosine with its own vector.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ REMEMBERED = 40_000
 LETTER_BITS = 21
 #: Everything between words of letters.
 OTHERS = regex.compile(r"\P{L}+")
+LETTER = regex.compile(r"\p{L}")
 
 
 class Profiles:
@@ -150,17 +152,34 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "
         .withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray],
-                    text_col: str = "text", least_score: float = 0.0) -> DataFrame:
-    """``docs`` without the rows whose language can't be told or scores below ``least_score``."""
+def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text",
+                    lang_col: str = "lang", languages: Collection[str] | None = None,
+                    least_score: float = 0.0) -> DataFrame:
+    """``docs`` without texts of other than the wanted ``languages`` (by default any).
+
+    A text's language is the predicted one, with at least ``least_score``; it fills a null in
+    the column ``lang_col``, if there is one.  Texts without a letter have no language and go.
+    Without prototypes nothing can be told about the others, so all of them stay.
+    """
     names, matrix = _matrix(prototypes)
+    place = docs.columns.index(lang_col) if lang_col in docs.columns else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiles = Profiles()
         for batch in slices(batches, text_col):
-            found = [_judge(profiles, names, matrix, t) for t in texts(batch.column(text_col))]
+            own = texts(batch.column(text_col))
+            if not names:
+                yield batch.filter(pa.array([bool(LETTER.search(t)) for t in own], pa.bool_()))
+                continue
+            found = [_judge(profiles, names, matrix, t) for t in own]
+            if place is not None:
+                told = pa.array([None if lang == UNDETERMINED else lang for lang, _ in found], pa.string())
+                columns = batch.columns
+                columns[place] = pc.coalesce(columns[place], told.cast(columns[place].type))
+                batch = pa.RecordBatch.from_arrays(columns, schema=batch.schema)
             yield batch.filter(pa.array(
-                [lang != UNDETERMINED and score >= least_score for lang, score in found], pa.bool_()))
+                [lang != UNDETERMINED and score >= least_score and (languages is None or lang in languages)
+                 for lang, score in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

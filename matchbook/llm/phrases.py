@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from matchbook.session import Workspace, stored
 #: Text of the test items that is searched for at once; what tasks hold of the items is of this order.
 BLOCK_BYTES = 8 << 20
 SEGMENT_BYTES = 4 << 20
+#: Windows, and places where a window may be, that are looked at together.
+WINDOWS, PLACES = 1 << 15, 1 << 18
 #: Letters and digits in lower case and all bytes of other characters; zero separates words.
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127
                     else 0 for b in range(256)], np.uint8)
@@ -89,18 +92,26 @@ def build_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 class Windows:
-    """All windows of some test items: runs of ``size`` words, or a shorter item as a whole."""
+    """The different windows of some test items: runs of ``size`` words, or a shorter item as a whole.
+
+    Window ``i`` is in the items ``owners[owned[i]:owned[i + 1]]``.
+    """
 
     def __init__(self, items: list[str], item_texts: list[str | None], size: int):
         self.words, counts = terms(pa.array(item_texts, pa.string()))
         firsts = np.cumsum(counts) - counts
         per_item = np.where(counts > 0, np.maximum(1, counts - size + 1), 0)
-        self.items = items
-        self.item = np.repeat(np.arange(len(items)), per_item)
-        self.start = np.repeat(firsts - (np.cumsum(per_item) - per_item), per_item) \
-            + np.arange(per_item.sum())
-        self.size = np.minimum(counts, size)[self.item]
-        self.width = size
+        item = np.repeat(np.arange(len(items)), per_item)
+        start = np.repeat(firsts - (np.cumsum(per_item) - per_item), per_item) + np.arange(per_item.sum())
+        sizes = np.minimum(counts, size)[item]
+        content = sizes.astype(np.uint64)
+        for i in range(size):
+            word = self.words[np.minimum(start + i, len(self.words) - 1)] if len(start) else content
+            content = np.where(i < sizes, (content ^ word) * _FACTOR, content)
+        _, first, which = np.unique(content, return_index=True, return_inverse=True)
+        self.start, self.size, self.width = start[first], sizes[first], size
+        self.items, self.owners = items, item[np.argsort(which, kind="stable")]
+        self.owned = np.concatenate(([0], np.cumsum(np.bincount(which, minlength=len(first)))))
 
 
 class Segment:
@@ -113,42 +124,47 @@ class Segment:
         self.positions = np.frombuffer(positions, "<u4")
         self.ends = np.cumsum(sizes)
 
-    def search(self, windows: Windows, slack: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """``(window, position)`` of each match.
+    def search(self, windows: Windows, slack: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Arrays of ``window`` and ``position`` of the matches, in parts of bounded size.
 
         Without ``slack`` the words stand exactly in the window's order and the position is
         that of its first word.  With it, every word occurs at most ``slack`` words from the
         rarest one, whose position is given.
         """
-        nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
         if not len(self.terms) or not len(windows.start):
-            return nothing
+            return
         at = np.minimum(np.searchsorted(self.terms, windows.words), len(self.terms) - 1)
         missing = np.concatenate(([0], np.cumsum(self.terms[at] != windows.words)))
-        window = np.flatnonzero(
-            missing[windows.start + windows.size] == missing[windows.start])
-        if not len(window):
-            return nothing
-        column = np.arange(windows.width)
-        inside = column < windows.size[window][:, None]
-        term = at[np.minimum(windows.start[window][:, None] + column, len(at) - 1)]
-        rarity = np.argsort(np.where(inside, self.counts[term], np.iinfo(np.int64).max), axis=1,
-                            kind="stable")
+        present = np.flatnonzero(missing[windows.start + windows.size] == missing[windows.start])
         key = (np.repeat(np.arange(len(self.terms)), self.counts) << 32) | self.positions
-        rarest = np.take_along_axis(term, rarity[:, :1], axis=1)[:, 0]
-        repeat = self.counts[rarest]
-        row = np.repeat(np.arange(len(window)), repeat)
-        place = self.positions[np.repeat(self.starts[rarest] - (np.cumsum(repeat) - repeat), repeat)
-                               + np.arange(repeat.sum())].astype(np.int64)
+        column = np.arange(windows.width)
+        for some in range(0, len(present), WINDOWS):
+            window = present[some:some + WINDOWS]
+            inside = column < windows.size[window][:, None]
+            term = at[np.minimum(windows.start[window][:, None] + column, len(at) - 1)]
+            rarity = np.argsort(np.where(inside, self.counts[term], np.iinfo(np.int64).max), axis=1,
+                                kind="stable")
+            rarest = np.take_along_axis(term, rarity[:, :1], axis=1)[:, 0]
+            ends = np.cumsum(self.counts[rarest])
+            shift = self.starts[rarest] - (ends - self.counts[rarest])
+            for low in range(0, int(ends[-1]), PLACES):
+                entry = np.arange(low, min(low + PLACES, int(ends[-1])))
+                row = np.searchsorted(ends, entry, "right")
+                place = self.positions[shift[row] + entry].astype(np.int64)
+                row, place = self._agree(key, term, inside, rarity, row, place, slack)
+                yield window[row], place
+
+    def _agree(self, key: np.ndarray, term: np.ndarray, inside: np.ndarray, rarity: np.ndarray,
+               row: np.ndarray, place: np.ndarray, slack: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Keep the places of each row's rarest term at which all its other terms agree."""
         if slack is None:
-            place -= rarity[row, 0]
+            place = place - rarity[row, 0]
         doc = np.searchsorted(self.ends, np.maximum(place, 0), "right")
-        low_end, high_end = (np.concatenate(([0], self.ends[:-1]))[doc], self.ends[doc]) \
-            if len(doc) else (place, place)
+        low_end, high_end = np.concatenate(([0], self.ends[:-1]))[doc], self.ends[doc]
         fits = place >= low_end
         if slack is None:
-            fits &= place + windows.size[window[row]] <= high_end
-        for step in range(1, windows.width):
+            fits &= place + inside.sum(axis=1)[row] <= high_end
+        for step in range(1, inside.shape[1]):
             keep = np.flatnonzero(fits)
             row, place, low_end, high_end = row[keep], place[keep], low_end[keep], high_end[keep]
             offset = rarity[row, step]
@@ -157,18 +173,19 @@ class Segment:
             wanted = term[row, offset] << 32
             near = np.minimum(np.searchsorted(key, wanted | low), len(key) - 1)
             fits = ~inside[row, offset] | ((key[near] >= (wanted | low)) & (key[near] <= (wanted | high)))
-        return window[row[fits]], place[fits]
+        return row[fits], place[fits]
 
 
 def find_items(index: DataFrame, items: DataFrame, item_col: str = "item_id",
                text_col: str = "text", window_words: int = 13,
-               near_words: int = 26) -> DataFrame:
+               near_words: int | None = 26) -> DataFrame:
     """Search the index for all windows of all items; one row per indexed document.
 
     Returns ``id``, ``n_words``, ``hits`` (places of the words inside any match), ``items``
     (ids, as strings, of items with an exact match) and ``near_items`` (of items with a
-    window whose words all lie within ``near_words`` of its rarest word).  The items are
-    taken in blocks of bounded size, so their number is not limited.
+    window whose words all lie within ``near_words`` of its rarest word; none without it).
+    The items are taken in blocks of bounded size, one after the other, so their number is
+    not limited.
     """
     spark = index.sparkSession
     items = items.select(F.col(item_col).cast("string").alias("item"),
@@ -176,46 +193,57 @@ def find_items(index: DataFrame, items: DataFrame, item_col: str = "item_id",
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
     kind = index.schema["ids"].dataType.elementType.simpleString()
-    found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(
-            Windows([r.item for r in rows], [r.text for r in rows], window_words))
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    yield _matches(row, shared.value, near_words, batch.schema.field("ids"))
-
-        part = index.mapInArrow(
-            run, f"segment string, place int, id {kind}, n_words long, hits array<int>, "
-                 "items array<string>, near_items array<string>")
-        found = part if found is None else found.unionByName(part)
+    schema = f"segment string, place int, id {kind}, n_words long, hits array<int>, " \
+             "items array<string>, near_items array<string>"
     merge = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return found.groupBy("segment", "place").agg(
-        F.first("id").alias("id"), F.first("n_words").alias("n_words"),
-        merge("hits"), merge("items"), merge("near_items")).drop("segment", "place")
-
-
-def _matches(row: dict, windows: Windows, near_words: int, ids: pa.Field) -> pa.RecordBatch:
+    with Workspace(spark) as work:
+        found = []
+        for block in range(blocks):
+            rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
+            shared = spark.sparkContext.broadcast(
+                Windows([r.item for r in rows], [r.text for r in rows], window_words))
+
+            def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    for row in batch.to_pylist():
+                        yield _matches(row, shared.value, near_words, batch.schema.field("ids"))
+
+            found.append(work.stored(index.mapInArrow(run, schema), "block"))
+            shared.destroy()
+        return stored(reduce(DataFrame.unionByName, found).groupBy("segment", "place").agg(
+            F.first("id").alias("id"), F.first("n_words").alias("n_words"),
+            merge("hits"), merge("items"), merge("near_items")).drop("segment", "place"), "matches")
+
+
+def _matches(row: dict, windows: Windows, near_words: int | None, ids: pa.Field) -> pa.RecordBatch:
     """The documents of one segment with what was found in each."""
     sizes = np.array(row["sizes"], np.int64)
     segment = Segment(row["terms"], row["counts"], row["positions"], sizes)
-    docs = len(sizes)
-    total = int(sizes.sum())
+    docs, total, many = len(sizes), int(sizes.sum()), len(windows.start)
+    change = np.zeros(total + 1, np.int64)
 
-    def names(window: np.ndarray, place: np.ndarray) -> pa.Array:
-        doc = np.searchsorted(segment.ends, place, "right")
-        pairs = np.unique(doc * max(1, len(windows.items)) + windows.item[window])
+    def in_docs(window: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The different pairs of document and window, as one number each."""
+        return np.unique(np.searchsorted(segment.ends, place, "right") * many + window)
+
+    def names(found: list[np.ndarray]) -> pa.Array:
+        """The items of each document's windows."""
+        doc, window = np.divmod(np.unique(np.concatenate([np.zeros(0, np.int64), *found])), max(1, many))
+        owned = windows.owned[window + 1] - windows.owned[window]
+        entry = np.repeat(windows.owned[window] - (np.cumsum(owned) - owned), owned) + np.arange(owned.sum())
+        pairs = np.unique(np.repeat(doc, owned) * max(1, len(windows.items)) + windows.owners[entry])
         doc, item = np.divmod(pairs, max(1, len(windows.items)))
         edges = np.searchsorted(doc, np.arange(docs + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(
             pa.array(edges), pa.array([windows.items[i] for i in item], pa.string()))
 
-    window, place = segment.search(windows)
-    change = np.zeros(total + 1, np.int64)
-    np.add.at(change, place, 1)
-    np.add.at(change, place + windows.size[window], -1)
+    exact, near = [], []
+    for window, place in segment.search(windows):
+        np.add.at(change, place, 1)
+        np.add.at(change, place + windows.size[window], -1)
+        exact.append(in_docs(window, place))
+    if near_words is not None:
+        near = [in_docs(*part) for part in segment.search(windows, near_words)]
     hit = np.flatnonzero(np.cumsum(change[:-1]) > 0)
     edges = np.searchsorted(hit, np.concatenate(([0], segment.ends))).astype(np.int32)
     inside = hit - np.repeat(segment.ends - sizes, np.diff(edges))
@@ -223,22 +251,24 @@ def _matches(row: dict, windows: Windows, near_words: int, ids: pa.Field) -> pa.
         [pa.array([row["segment"]] * docs, pa.string()), pa.array(np.arange(docs, dtype=np.int32)),
          pa.array(row["ids"], ids.type.value_type), pa.array(sizes),
          pa.ListArray.from_arrays(pa.array(edges), pa.array(inside.astype(np.int32))),
-         names(window, place), names(*segment.search(windows, near_words))],
+         names(exact), names(near)],
         ["segment", "place", "id", "n_words", "hits", "items", "near_items"])
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-                  window_words: int = 13, least_percent: int = 5) -> DataFrame:
+                  window_words: int = 13, least_percent: int = 5,
+                  near_words: int | None = 26) -> DataFrame:
     """What each document shares with the test items, one row per row of ``docs``.
 
     A document is ``contaminated`` if at least ``least_percent`` of its words lie in a
     window of an item.  Null texts have no words; items without an id or words have no
-    windows.  Other columns are ignored.
+    windows.  Without ``near_words``, only exact matches are searched for.  Other columns
+    are ignored.
     """
     with Workspace(docs.sparkSession) as work:
         index = work.stored(build_index(docs, id_col, text_col), "index")
-        found = stored(find_items(index, items, item_col, item_text_col, window_words), "matches")
+        found = find_items(index, items, item_col, item_text_col, window_words, near_words)
     n_hit = F.size("hits").cast("long")
     return found.select(
         F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "items", "near_items",
@@ -248,5 +278,5 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``docs`` without the contaminated ones; rows without an id stay."""
-    bad = contamination(docs, items, id_col, text_col).where("contaminated").select(id_col)
+    bad = contamination(docs, items, id_col, text_col, near_words=None).where("contaminated").select(id_col)
     return drop_listed(docs, id_col, bad)

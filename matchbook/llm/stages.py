@@ -16,7 +16,7 @@ from matchbook.sources.tables import read_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a text or without a letter."""
+    """Drop documents without a language, and fill in the language of those that lack its name."""
     prototypes = language.learn_prototypes(docs.where(~language.is_held_out(F.col("doc_id"))))
     return language.keep_identified(docs, prototypes)
 

@@ -32,6 +32,11 @@ def test_odd_texts(spark):
     kept = keep_identified(df, prototypes)
     assert kept.columns == df.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 6, 6]
+    assert {r.lang for r in kept.where("doc_id = 6").collect()} == {"en"}  # was null
+    german = keep_identified(df, prototypes, languages=["de"]).collect()
+    assert sorted(r.doc_id or 0 for r in german) == [0, 2]
     assert learn_prototypes(df.limit(0)) == {}
+    unlabelled = keep_identified(df, {}).collect()
+    assert sorted(r.doc_id or 0 for r in unlabelled) == [0, 1, 2, 6, 6]
     assert {r.lang_pred for r in identify(df, {}).collect()} == {"und"}
     assert identify(df.limit(0), prototypes).collect() == []

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from matchbook.llm import phrases
 
@@ -79,3 +83,18 @@ def test_no_rows(spark):
     tests = spark.createDataFrame([("i", "a b")], "item_id string, text string")
     assert phrases.contamination(df.limit(0), tests).collect() == []
     assert [r.n_hit for r in phrases.contamination(df, tests.limit(0)).collect()] == [0]
+
+
+def test_repeated_words_take_bounded_memory():
+    """Two million equal words, against an item of a hundred of them."""
+    text, many = "lamp " * 2_000_000, 2_000_000
+    word, _ = phrases.terms(pa.array([text]))
+    row = {"segment": "s", "ids": [1], "sizes": [many], "terms": word[:1].tobytes(),
+           "counts": np.array([many], "<u4").tobytes(), "positions": np.arange(many, dtype="<u4").tobytes()}
+    windows = phrases.Windows(["a", "b"], ["lamp " * 100, "lamp " * 13], 13)
+    assert len(windows.start) == 1
+    tracemalloc.start()
+    got = phrases._matches(row, windows, None, pa.field("ids", pa.list_(pa.int64()))).to_pylist()[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got["items"] == ["a", "b"] and len(got["hits"]) == many and peak < 500e6

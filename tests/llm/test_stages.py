@@ -47,6 +47,12 @@ def test_stages_keep_clean_documents(spark, folder):
         kept["benchmark decontamination"]
 
 
+def test_documents_without_languages_stay(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.STAGES[0][1](spark, docs, folder)
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 6, 10, 10, 12]
+
+
 def test_no_documents(spark, folder):
     none = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 0")
     for _, stage in corpus_pipeline.STAGES:
