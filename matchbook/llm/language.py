@@ -40,18 +40,18 @@ class Profiles:
     def forget(self) -> None:
         self.codes = np.zeros(0, np.int64)
         self.rows = np.zeros(0, np.int64)
-        self.vectors = np.zeros((0, DIMENSIONS), np.float32)
+        self.vectors = np.zeros((0, DIMENSIONS), np.int8)
         self.used = 0
 
     def letter(self, code: int) -> np.ndarray:
         if code not in self.letters:
             self.letters[code] = np.random.Generator(np.random.PCG64(code)).integers(
-                0, 2, DIMENSIONS).astype(np.float32) * 2 - 1
+                0, 2, DIMENSIONS).astype(np.int8) * 2 - 1
         return self.letters[code]
 
     def _learn(self, codes: np.ndarray) -> None:
         if self.used + len(codes) > len(self.vectors):
-            grown = np.zeros((2 * (self.used + len(codes)), DIMENSIONS), np.float32)
+            grown = np.zeros((2 * (self.used + len(codes)), DIMENSIONS), np.int8)
             grown[:self.used] = self.vectors[:self.used]
             self.vectors = grown
         rows = np.arange(self.used, self.used + len(codes))
@@ -81,7 +81,7 @@ class Profiles:
         if new.any():
             self._learn(grams[new])
             at = np.searchsorted(self.codes, grams)
-        bundle = counts.astype(np.float32) @ self.vectors[self.rows[at]]
+        bundle = counts.astype(np.float32) @ self.vectors[self.rows[at]].astype(np.float32)
         return bundle / max(np.linalg.norm(bundle), 1e-9)
 
 

@@ -28,7 +28,7 @@ from matchbook.session import Workspace, stored
 
 #: Text of the test items that is searched for at once; what tasks hold of the items is of this order.
 BLOCK_BYTES = 8 << 20
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
 #: Windows, and places where a window may be, that are looked at together.
 WINDOWS, PLACES = 1 << 15, 1 << 18
 #: Letters and digits in lower case and all bytes of other characters; zero separates words.
@@ -205,7 +205,8 @@ def find_items(index: DataFrame, items: DataFrame, item_col: str = "item_id",
 
             def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
-                    for row in batch.to_pylist():
+                    for i in range(batch.num_rows):
+                        row = batch.slice(i, 1).to_pylist()[0]
                         yield _matches(row, shared.value, near_words, batch.schema.field("ids"))
 
             found.append(work.stored(index.mapInArrow(run, schema), "block"))

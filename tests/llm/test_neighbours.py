@@ -50,3 +50,30 @@ def test_copies_ties_and_odd_vectors(spark):
     few = df.where(F.col("vec_id").isin(1, 2, 40))
     assert [r.vec_id for r in nearest(few.where("vec_id = 1"), few).orderBy("rank").collect()] == [40, 2]
     assert nearest(df.limit(0), df.limit(0)).collect() == []
+
+
+def test_equal_scores_of_different_vectors(spark):
+    """A hundred vectors that differ where the query is zero: the least ids come first."""
+    df = spark.createDataFrame([(0, [1.0, 0.0])] + [(i, [1.0, i / 7]) for i in range(1, 101)],
+                               "vec_id long, embedding array<double>")
+    got = nearest(df.where("vec_id = 0"), df).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(1, 21))
+
+
+def test_rows_of_one_id_are_all_found(spark):
+    df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (2, [5.0, 0.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0])],
+                               "vec_id long, embedding array<double>")
+    got = nearest(df.where("vec_id = 1"), df).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(2, 5.0), (3, 2.0), (3, 2.0), (2, 1.0)]
+
+
+def test_one_very_long_vector(spark):
+    rng = np.random.Generator(np.random.PCG64(6))
+    vectors = rng.normal(size=(3000, 16))
+    vectors[7] *= 10_000
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = brute_force(rows, range(0, 3000, 100), 20)
+    got = nearest(df.where("vec_id % 100 = 0"), df).collect()
+    hits = sum(r.vec_id in {i for i, _ in want[r.query_id]} for r in got)
+    assert hits / (20 * len(want)) > 0.95
