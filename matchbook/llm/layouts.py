@@ -15,7 +15,8 @@ FRAME, MAIN, REST = "frame", "main", "rest"
 #: Elements, with class or id names, that hold the article; the usual ones come several times.
 MAIN_PARTS = """article; article; article; article; article; article; main; main; main; section article; div content; div post content; div entry content;
 article post; div article body; div story body; div main content; div text; div post body;
-main content; div article; td content; section content; div entry; div story; div page content"""
+main content; div article; td content; section content; div entry; div story; div page content;
+div; div; div; div; section"""
 #: Elements that hold menus, notices, adverts, forms, comments and the like.
 REST_PARTS = """nav; header; footer; aside; form; nav menu; ul menu; div nav; div navbar; div navigation;
 div breadcrumb; div breadcrumbs; div header; div banner; div masthead; div topbar; div footer;
@@ -52,8 +53,11 @@ def _main(rng: random.Random) -> str:
     blocks = [f"<h1>{_words(rng, 2, 12)}</h1>"] * (rng.random() < 0.8)
     for _ in range(rng.randrange(1, 9)):
         kind = rng.random()
-        if kind < 0.55:
+        if kind < 0.5:
             blocks.append(f"<p>{_prose(rng)}</p>")
+        elif kind < 0.55:  # further reading is part of an article
+            blocks.append("<ul>" + "".join(f"<li><a href='#'>{_words(rng, 1, 9)}</a></li>"
+                                           for _ in range(rng.randrange(2, 6))) + "</ul>")
         elif kind < 0.92:
             outer, inner = rng.choice([
                 ("ul", "li"), ("ul", "li"), ("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("figure", "figcaption"), ("div", "p"),
@@ -80,6 +84,11 @@ def _rest(rng: random.Random) -> str:
     return f'<{tag}{attributes} data-part="{REST}">{own}</{tag}>'
 
 
+def _whole(rng: random.Random, body: str) -> str:
+    """The page of a body; the outermost element may be missing."""
+    return f'<html data-part="{FRAME}">{body}</html>' if rng.random() < 0.8 else body
+
+
 def labelled_page(rng: random.Random) -> str:
     """One page; some have no element around the article."""
     tag, attributes = _choose(rng, MAIN_PARTS)
@@ -87,12 +96,14 @@ def labelled_page(rng: random.Random) -> str:
     if rng.random() < 0.2:
         main = "".join(f'<{t} data-part="{MAIN}">{_prose(rng)}</{t}>'
                        for t in ["h1", *"p" * rng.randrange(1, 9)])
+    elif rng.random() < 0.2:  # or a page that is little more than text
+        return _whole(rng, f'<body data-part="{MAIN}">{_prose(rng)}{_main(rng) * rng.randrange(2)}</body>')
     page = "".join([*(_rest(rng) for _ in range(rng.randrange(4))), main,
                     *(_rest(rng) for _ in range(rng.randrange(4)))])
     for _ in range(rng.randrange(3)):
         tag, attributes = _choose(rng, FRAME_PARTS)
         page = f'<{tag}{attributes} data-part="{FRAME}">{page}</{tag}>'
-    return f'<html data-part="{FRAME}"><body>{page}</body></html>'
+    return _whole(rng, f'<body data-part="{FRAME}">{page}</body>')
 
 
 def labelled_pages(count: int = 1500, seed: int = 1) -> list[str]:

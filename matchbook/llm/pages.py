@@ -24,9 +24,14 @@ from matchbook.llm.batches import slices, texts
 from matchbook.llm.layouts import FRAME, MAIN, REST, labelled_pages
 
 PARTS = (FRAME, MAIN, REST)
+#: A node's state is its part, with a state of its own for the element that starts the part:
+#: that one has a telling name more often than those inside.
+STATES = 2 * len(PARTS)
 #: Elements that don't interrupt a block of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label
 mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+#: Elements that mean nothing by themselves.
+PLAIN = frozenset(("div", "section", "td", "body"))
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
@@ -121,6 +126,8 @@ def evidence(page: Page) -> list[list[str]]:
     for node, text in enumerate(page.attributes):
         if text:
             found[node] += {w.lower() for m in NAMES.finditer(text) for w in WORDS.findall(m[1])}
+        if page.tags[node] in PLAIN and len(found[node]) == 1:
+            found[node][0] += " without a name"  # what surrounds an article is seldom left unnamed
     sizes: dict[int, int] = {}
     for node, text in page.blocks:
         sizes[node] = sizes.get(node, 0) + len(text)
@@ -170,19 +177,22 @@ class TreeModel(NamedTuple):
 def train(pages: list[str]) -> TreeModel:
     """Count evidence and pairs of parts in pages whose elements name theirs in ``data-part``."""
     signs: dict[str, np.ndarray] = {}
-    totals, root, pairs = np.ones(3), np.ones(3), np.full((3, 3), 0.5)
+    totals, root, pairs = np.ones(STATES), np.ones(STATES), np.full((STATES, STATES), 0.1)
     for page in map(parse, pages):
-        part = []
+        part, state = [], []
         for node, found in enumerate(evidence(page)):
+            above = page.parents[node]
             named = PART.search(page.attributes[node])
-            part.append(PARTS.index(named[1]) if named else part[page.parents[node]] if node else 0)
-            totals[part[node]] += 1
+            part.append(PARTS.index(named[1]) if named else part[above] if node else 0)
+            starts = not node or part[node] != part[above]
+            state.append(part[node] + len(PARTS) * starts)
+            totals[state[node]] += 1
             if node:
-                pairs[part[page.parents[node]], part[node]] += 1
+                pairs[state[above], state[node]] += 1
             else:
-                root[part[node]] += 1
+                root[state[node]] += 1
             for sign in found:
-                signs.setdefault(sign, np.full(3, 0.02))[part[node]] += 1
+                signs.setdefault(sign, np.full(STATES, 0.02))[state[node]] += 1
     return TreeModel({s: np.log(n / totals) * (SHAPE_WEIGHT if s in SHAPES else 1)
                       for s, n in signs.items()}, np.log(root / root.sum()),
                      np.log(pairs / pairs.sum(axis=1, keepdims=True)))
@@ -195,10 +205,11 @@ def main_texts(model: TreeModel, sources: list[str]) -> list[str]:
     firsts = np.cumsum([0, *sizes])
     parents = np.array([q + first if q >= 0 else -1 for page, first in zip(pages, firsts.tolist())
                         for q in page.parents], np.int64)
-    silent = np.zeros(3)
+    silent = np.zeros(STATES)
     own = np.array([sum((model.signs.get(s, silent) for s in found), silent)
-                    for page in pages for found in evidence(page)]).reshape(-1, 3)
-    main = model.marginals(parents, own)[:, PARTS.index(MAIN)] > np.log(0.5)
+                    for page in pages for found in evidence(page)]).reshape(-1, STATES)
+    in_main = [PARTS.index(MAIN), PARTS.index(MAIN) + len(PARTS)]
+    main = np.exp(model.marginals(parents, own)[:, in_main]).sum(axis=1) > 0.5
     return ["\n".join(text for node, text in page.blocks if main[first + node])
             for page, first in zip(pages, firsts.tolist())]
 

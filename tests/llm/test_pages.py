@@ -33,6 +33,8 @@ def test_sample_articles_come_out_whole(spark, sf_small):
 
 LONG = "This made-up paragraph has several words. It ends with a full stop."
 
+MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/about'>About</a></li></ul>"
+
 
 @pytest.mark.parametrize("page,want", [
     (f"<body><div id='menu'><a href='/'>Home</a></div><div class='post-content'><p>{LONG}<p>Two</div>"
@@ -45,6 +47,14 @@ LONG = "This made-up paragraph has several words. It ends with a full stop."
      LONG),
     (f"<html><body><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><footer>Copyright</footer></body></html>",
      f"Title\n{LONG}\n{LONG}"),
+    (f"<html><body><div><div><p>{LONG}</p><p>{LONG}</p></div></div></body></html>", f"{LONG}\n{LONG}"),
+    (f"<body><div><div>{LONG}</div><div>{LONG}</div></div></body>", f"{LONG}\n{LONG}"),
+    (f"<html><body>{LONG}</body></html>", LONG),
+    (f"<body><div id=menu>{MENU}</div><div><p>{LONG}</p><p>{LONG}</p></div><div class=comments><p>{LONG}</p></div>"
+     f"<div class=footer>Made up</div></body>", f"{LONG}\n{LONG}"),
+    (f"<body>{MENU}<div><p>{LONG}</p><p>{LONG} {LONG}</p></div></body>", f"{LONG}\n{LONG} {LONG}"),
+    (f"<article><h1>Title</h1><p>{LONG}</p>{MENU}<p>{LONG}</p></article>", f"Title\n{LONG}\nHome\nAbout\n{LONG}"),
+    (f"<nav>{MENU}</nav>", ""),
     ("<nav><a href='/'>Home</a></nav>", ""), ("", ""), ("<", ""), ("<!-- open", ""),
 ])
 def test_layouts(model, page, want):
