@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from matchbook.functions.columns import exact_percent, round_money
 from matchbook.operators.relational import keep_matching, latest_per_key, order_key
@@ -71,7 +72,9 @@ def apply_day(invoices: DataFrame, matches: DataFrame, daily: DataFrame, as_of:
                               "before")
             new = _merge(new.unionByName(old))
         write_version(new, f"{base}/facts", version)
-        written = spark.read.schema(new.schema).parquet(f"{base}/facts/{VERSION}={version}")
+        # A day without rows leaves no folder, so its version is picked from the whole table.
+        schema = StructType([*new.schema.fields, StructField(VERSION, LongType())])
+        written = spark.read.schema(schema).parquet(f"{base}/facts").where(F.col(VERSION) == version)
         changes = _contributions(written, daily, as_of, 1)
         if old is not None:
             changes = changes.unionByName(_contributions(old, daily, as_of, -1))

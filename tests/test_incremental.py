@@ -87,3 +87,10 @@ def test_applying_a_day_twice_changes_nothing(spark, odd_dir, scratch_dir):
     run = lambda: jobs.update_marts_daily(spark, odd_dir, dt.date(2026, 9, 1), dt.date(2026, 9, 2), base=scratch_dir)
     first = run().collect()
     assert_same_rows(run().collect(), first)
+
+
+def test_days_without_rows_repeat_the_day_before(spark, odd_dir):
+    days = [dt.date(2027, 5, 1), dt.date(2027, 5, 2)]
+    got = jobs.update_marts_daily(spark, odd_dir, *days).collect()
+    first, second = ([tuple(r)[1:] for r in got if r.day == day] for day in days)
+    assert len(first) == 7 and sorted(first, key=str) == sorted(second, key=str)
