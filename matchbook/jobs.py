@@ -30,6 +30,8 @@ from matchbook.plans import (
     quarantine,
     rates,
     refresh,
+    rejection_risk,
+    repair,
     reports,
     reviews,
     staging,
@@ -309,6 +311,13 @@ def contested_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.contested_matches(_matches(spark, data_dir))
 
 
+def predict_match_rejections(spark: SparkSession, data_dir: str,
+                             cutoff: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """The chance that a user rejects each match that the system approved, from earlier reviews."""
+    return rejection_risk.predict_match_rejections(_invoices(spark, data_dir),
+                                                   _matches(spark, data_dir), cutoff)
+
+
 def invoice_value_cube(spark: SparkSession, data_dir: str,
                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """EUR value by company, currency, status and month, with all subtotals."""
@@ -555,6 +564,13 @@ def quarantine_failed_rows(spark: SparkSession, data_dir: str,
                                              out_dir or fresh_dir(spark, "quarantine"))
 
 
+def refresh_on_repaired_rows(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                             out_dir: str | None = None) -> DataFrame:
+    """Repair misspelt categories, set failing rows aside, build the marts and return their rows."""
+    return repair.refresh_on_repaired_rows(spark, *_sources(spark, data_dir),
+                                           out_dir or fresh_dir(spark, "repaired"), as_of)
+
+
 def merge_fetched_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            name: str = "invoices_merged") -> DataFrame:
     """Apply fetched API records to the deduplicated invoices and store the result."""

@@ -4,9 +4,8 @@ A check fails when it finds any offending row.  NULL handling follows the
 usual declared-test rules: ``not_null`` counts NULLs, every other check lets
 NULL pass, except ``unique_combination`` where NULLs compare equal.
 
-:func:`quality_report` evaluates many declared checks at once: the row-level
-checks of one table (not_null, accepted_range, expression_is_true) share one
-aggregation and so one scan; grouping checks each add one small aggregation.
+:func:`quality_report` evaluates many declared checks at once, with one scan of
+each table and one grouping for all of them.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,18 +42,6 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFram
         .groupBy(col).agg(F.count(F.lit(1)).alias("n"))
 
 
-def count_unrelated(child: DataFrame, col: str, parent: DataFrame, field_name: str) -> DataFrame:
-    """One row with the number of rows that :func:`check_relationship` lists.
-
-    Rows are counted per value before the join, so a value that very many rows have
-    crosses the shuffle as one row of each task.
-    """
-    counts = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    keys = parent.select(F.col(field_name).alias(col))
-    return counts.join(keys, col, "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
-
-
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field_name: str) -> DataFrame:
     """Child rows whose non-null ``col`` matches no ``field_name`` of ``parent``."""
     keys = parent.select(F.col(field_name).alias(col)).where(F.col(col).isNotNull())
@@ -135,18 +123,6 @@ def failed_row_checks(checks: Sequence[Check]) -> Column:
         for c in checks if c.kind in SINGLE_ROW_KINDS]))
 
 
-def _failures(check: Check, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    if check.kind == "unique":
-        bad = check_unique(df, check.column)
-    elif check.kind == "relationships":
-        return count_unrelated(df, check.column, tables[check.parent], check.parent_field)
-    elif check.kind == "unique_combination":
-        bad = check_unique_combination(df, check.columns)
-    else:
-        raise ValueError(check.kind)
-    return bad.agg(F.count(F.lit(1)).alias("failures"))
-
-
 def _labels(spark, checks: Sequence[tuple[int, Check]]) -> DataFrame:
     """The identity columns of the given checks, keyed by their position."""
     rows = [(i, c.layer, c.table, c.column, c.kind) for i, c in checks]
@@ -154,55 +130,63 @@ def _labels(spark, checks: Sequence[tuple[int, Check]]) -> DataFrame:
         rows, "i int, layer string, table_name string, column_name string, check_name string")
 
 
-def _row_counts(df: DataFrame, checks: Sequence[tuple[int, Check]]) -> DataFrame:
-    """(i, failures) for row-level checks of one table, from one aggregation."""
-    counts = df.agg(*[F.count_if(F.coalesce(_row_condition(c), F.lit(False))).alias(f"c{i}")
-                      for i, c in checks])
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.col(f"c{i}").alias("failures")) for i, _c in checks
-    ])).alias("r")).select("r.i", "r.failures")
-
-
-def _value_counts(df: DataFrame, checks: Sequence[tuple[int, Check]]) -> DataFrame:
-    """(i, failures) for accepted-value checks of one table, from one scan.
+def _findings(table: str, df: DataFrame, checks: Sequence[tuple[int, Check]]) -> DataFrame | None:
+    """What the rows of one table add to the checks: (i, key, parent), from one scan.
 
-    Each row yields only its unexpected values, so the shuffle carries just
-    those; failures are the distinct unexpected values per check.
+    A row-level check gets an entry for each failing row, an accepted-values check for each
+    unexpected value, and a check for repeats for each key.  A relationship gets the values of
+    the child and, marked as ``parent``, those of its parent table.  None if no check needs ``df``.
     """
-    outside = F.explode(F.array(*[
-        F.when(F.col(c.column).isNotNull() & ~F.col(c.column).isin(*c.values),
-               F.struct(F.lit(i).alias("i"), F.col(c.column).cast("string").alias("v")))
-        for i, c in checks
-    ])).alias("r")
-    found = df.select(outside).where(F.col("r").isNotNull()).select("r.i", "r.v").distinct()
-    return found.groupBy("i").agg(F.count(F.lit(1)).alias("failures"))
+    def entry(i: int, keep: Column | None, *cols: str, parent: bool = False) -> Column:
+        # Values are compared as text, which is exact for strings, whole numbers and times.
+        key = F.array(*[F.col(c).cast("string") for c in cols]) if cols else \
+            F.lit(None).cast("array<string>")
+        found = F.struct(F.lit(i).alias("i"), key.alias("key"), F.lit(parent).alias("parent"))
+        return found if keep is None else F.when(keep, found)
+
+    entries = []
+    for i, c in checks:
+        if c.table == table:
+            if c.kind in ROW_KINDS:
+                entries.append(entry(i, _row_condition(c)))
+            elif c.kind == "accepted_values":
+                entries.append(entry(i, _row_condition(c), c.column))
+            elif c.kind == "unique_combination":
+                entries.append(entry(i, None, *c.columns))
+            elif c.kind in ("unique", "relationships"):
+                entries.append(entry(i, F.col(c.column).isNotNull(), c.column))
+            else:
+                raise ValueError(c.kind)
+        if c.kind == "relationships" and c.parent == table:
+            entries.append(entry(i, F.col(c.parent_field).isNotNull(), c.parent_field, parent=True))
+    if not entries:
+        return None
+    return df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()) \
+        .select("e.i", "e.key", "e.parent")
 
 
 def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Evaluate ``checks`` over ``tables`` (keyed by table name): one row per check.
 
     Columns: layer, table_name, column_name, check_name, failures, status
-    (``fail`` when failures > 0, else ``pass``).  Row-level checks of a table
-    share one aggregation, accepted-value checks of a table share one scan,
-    and every other check is one grouped aggregation.
+    (``fail`` when failures > 0, else ``pass``).  Each table is scanned once, and all
+    checks share one grouping by check and key, which is reduced before the shuffle.
     """
     numbered = list(enumerate(checks))
     spark = next(iter(tables.values())).sparkSession
-    parts: list[DataFrame] = []
-    grouped: dict[tuple[str, str], list[tuple[int, Check]]] = {}
-    for i, c in numbered:
-        if c.kind in ROW_KINDS or c.kind == "accepted_values":
-            mode = "row" if c.kind in ROW_KINDS else "values"
-            grouped.setdefault((mode, c.table), []).append((i, c))
-        else:
-            parts.append(_failures(c, tables[c.table], tables).select(
-                F.lit(i).alias("i"), F.col("failures")))
-    for (mode, table), members in grouped.items():
-        counter = _row_counts if mode == "row" else _value_counts
-        parts.append(counter(tables[table], members))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
+    parts = [found for name, df in tables.items()
+             if (found := _findings(name, df, numbered)) is not None]
+    keys = reduce(DataFrame.unionByName, parts).groupBy("i", "key").agg(
+        F.count_if(~F.col("parent")).alias("n"), F.bool_or("parent").alias("known"))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.col("i").isin([i for i, c in numbered if c.kind in kinds])
+
+    counted = (F.when(of_kind("unique", "unique_combination"), (F.col("n") > 1).cast("long"))
+               .when(of_kind("accepted_values"), F.lit(1))
+               .when(F.col("known"), F.lit(0))
+               .otherwise(F.col("n")))
+    found = keys.groupBy("i").agg(F.sum(counted).alias("failures"))
     report = F.broadcast(_labels(spark, numbered)).join(found, "i", "left")
     failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
     return report.orderBy("i").select(
