@@ -76,6 +76,8 @@ def _rest(rng: random.Random) -> str:
     if kind < 0.25:
         own = "<ul>" + "".join(f"<li><a href='#'>{_words(rng, 1, 4)}</a></li>"
                                for _ in range(rng.randrange(2, 8))) + "</ul>"
+    elif kind < 0.32:
+        own = " | ".join(f"<a href='#'>{_words(rng, 1, 4)}</a>" for _ in range(rng.randrange(1, 6)))
     elif kind < 0.4:
         own = _words(rng, 1, 15)
     else:  # comments and notices are prose, like the article

@@ -67,12 +67,23 @@ class Page(NamedTuple):
 
 
 def parse(source: str) -> Page:
-    """Read a page as browsers do: end tags may be missing, misplaced or unmatched."""
+    """Read a page as browsers do: tags may be missing, misplaced or unmatched."""
     parents, tags, attributes, blocks, linked = [-1], [""], [""], [], {}
     stack, run, in_link, at = [0], [], False, 0
 
+    def start(tag: str, text: str = "") -> None:
+        if len(stack) == 1 and tag != "html":  # these two hold all others, written or not
+            start("html" if tag in ("head", "body", "frameset") else "body")
+        parents.append(stack[-1])
+        tags.append(tag)
+        attributes.append(text)
+        stack.append(len(tags) - 1)
+
     def end_block() -> None:
         if run and (text := " ".join(html.unescape("".join(run)).split())):
+            if len(stack) == 1:  # text outside all elements belongs to the body
+                start("body")
+                linked[stack[-1]] = linked.pop(0, 0)
             blocks.append((stack[-1], text))
         run.clear()
 
@@ -111,10 +122,7 @@ def parse(source: str) -> Page:
                     depth = i if tags[stack[i]] in ended else depth
                 del stack[depth:]
             if tag not in EMPTY:
-                parents.append(stack[-1])
-                tags.append(tag)
-                attributes.append(token[3])
-                stack.append(len(tags) - 1)
+                start(tag, token[3])
     run.append(source[at:])
     end_block()
     return Page(parents, tags, attributes, blocks, linked)

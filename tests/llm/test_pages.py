@@ -49,7 +49,9 @@ MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/about'>About</a></li></ul
      f"Title\n{LONG}\n{LONG}"),
     (f"<html><body><div><div><p>{LONG}</p><p>{LONG}</p></div></div></body></html>", f"{LONG}\n{LONG}"),
     (f"<body><div><div>{LONG}</div><div>{LONG}</div></div></body>", f"{LONG}\n{LONG}"),
-    (f"<html><body>{LONG}</body></html>", LONG),
+    (f"<html><body>{LONG}</body></html>", LONG), (f"<body>{LONG}</body>", LONG), (LONG, LONG),
+    (f"<p>{LONG}</p><p>{LONG}</p>", f"{LONG}\n{LONG}"),
+    (f"<body><nav><a href='/'>Home</a></nav><p>{LONG}</p><footer>Made up</footer></body>", LONG),
     (f"<body><div id=menu>{MENU}</div><div><p>{LONG}</p><p>{LONG}</p></div><div class=comments><p>{LONG}</p></div>"
      f"<div class=footer>Made up</div></body>", f"{LONG}\n{LONG}"),
     (f"<body>{MENU}<div><p>{LONG}</p><p>{LONG} {LONG}</p></div></body>", f"{LONG}\n{LONG} {LONG}"),
