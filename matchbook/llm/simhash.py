@@ -4,13 +4,15 @@ A document's fingerprint has 64 bits, each set if it is set in over half of the
 document's shingle hashes.  Two fingerprints are linked if they differ in at
 most two bits, and linked documents form a group.
 
-Candidates come from small Hamming balls.  A fingerprint has two segments of 32
-bits; for each, all values within one bit are listed beside the other segment
-as it is.  Two fingerprints within two bits of each other always share such a
-table entry: the one halfway between them.  An entry can be reached by at most
-65 fingerprints, so no entry grows with the data, however many near copies there
-are, and neighbours inside an entry are linked instead of all pairs.  Each
-link's complete distance is then verified.
+A fingerprint has two segments of 32 bits, and a table lists the fingerprints of each
+segment's value.  Of two fingerprints within two bits, one segment differs in one bit at
+most, so each fingerprint looks up its segments' values and those one bit away, and the
+complete distance to the matches is verified.
+
+Near copies of one document crowd a few entries.  Fingerprints that meet such an entry are
+also split by the other segment: each is listed under all whole values within one bit.  Two
+that are linked share the value halfway between them, at most 65 share any, and neighbours
+under a value are linked instead of all pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ from matchbook.session import Workspace, stored
 
 HASH_SEED = 42
 SEGMENT_BITS = 32
+#: Bits in which linked fingerprints may differ; the tables are built for this distance.
+MOST_BITS = 2
+#: Fingerprints of an entry from which it counts as crowded.
+CROWD = 64
 #: Hashes whose bits are counted at once.
 BLOCK = 1 << 16
 
@@ -72,18 +78,43 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     return keys.mapInArrow(run, f"id {kind}, fp long")
 
 
-def near_links(fps: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that connect all distinct values of ``fp`` within two bits of each other."""
-    flips = [0] + [1 << (segment * SEGMENT_BITS + bit)
-                   for segment in range(64 // SEGMENT_BITS) for bit in range(SEGMENT_BITS)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in flips]
-    entries = fps.select("fp").distinct() \
-        .select("fp", F.explode(F.array(*[F.lit(m).cast("long") for m in signed])).alias("flip")) \
+def segment_matches(fps: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Pairs ``(a, b)`` of distinct values of ``fp`` with a segment within one bit.
+
+    ``b`` is null where ``a`` meets an entry of more than ``crowd`` fingerprints.
+    """
+    low = F.col("fp").bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+    high = F.shiftrightunsigned("fp", SEGMENT_BITS) + F.lit(1 << SEGMENT_BITS)
+    entries = fps.select("fp").distinct().select("fp", F.explode(F.array(low, high)).alias("entry"))
+    sizes = entries.groupBy("entry").agg(F.count("*").alias("n"))
+    table = entries.join(sizes.where(F.col("n") <= crowd), "entry").select("entry", F.col("fp").alias("b")) \
+        .unionByName(sizes.where(F.col("n") > crowd).select("entry", F.lit(None).cast("long").alias("b")))
+    # Of two values one bit apart, only the one with that bit set looks up the other.
+    bits = F.array(F.lit(0).cast("long"), *[F.lit(1 << bit).cast("long") for bit in range(SEGMENT_BITS)])
+    lookups = entries.select("fp", "entry", F.explode(bits).alias("bit")) \
+        .where(F.col("entry").bitwiseAND(F.col("bit")) == F.col("bit")) \
+        .select(F.col("fp").alias("a"), (F.col("entry") - F.col("bit")).alias("entry"))
+    return lookups.join(table, "entry").where(F.col("b").isNull() | (F.col("a") != F.col("b"))) \
+        .select("a", "b")
+
+
+def halfway_links(fps: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between neighbours under each whole value within one bit of both."""
+    signed = [0, *[1 << bit for bit in range(63)], -1 << 63]
+    entries = fps.select("fp", F.explode(F.array(*[F.lit(m).cast("long") for m in signed])).alias("flip")) \
         .select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("entry"))
     before = F.lag("fp").over(Window.partitionBy("entry").orderBy("fp"))
-    return entries.select(before.alias("a"), F.col("fp").alias("b")) \
-        .where(F.col("a").isNotNull() & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)) \
-        .distinct()
+    return entries.select(before.alias("a"), F.col("fp").alias("b")).where(F.col("a").isNotNull())
+
+
+def near_links(fps: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Links ``(a, b)`` that connect all distinct values of ``fp`` within two bits of each other."""
+    distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    near = stored(segment_matches(fps, crowd).where(F.col("b").isNull() | (distance <= MOST_BITS))
+                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                          F.col("b").isNull().alias("crowded")).distinct(), "near")
+    crowded = near.where("crowded").select(F.col("a").alias("fp"))
+    return near.where("not crowded").select("a", "b").unionByName(halfway_links(crowded)).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 import xxhash
 
-from matchbook.llm.simhash import drop_near_duplicates, near_duplicates, near_links
+from matchbook.llm.simhash import drop_near_duplicates, near_duplicates, near_links, segment_matches
 
 SCHEMA = "doc_id long, text string, fp string, entry int"
 
@@ -60,7 +61,8 @@ def test_groups_equal_pairwise_comparison(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values()))
 
 
-def test_links_connect_all_values_within_two_bits(spark):
+@pytest.mark.parametrize("crowd", [0, 5, 1000])
+def test_links_connect_all_values_within_two_bits(spark, crowd):
     rng = random.Random(8)
     values = set()
     for _ in range(6):
@@ -69,7 +71,7 @@ def test_links_connect_all_values_within_two_bits(spark):
             values.add(centre ^ sum({1 << rng.randrange(64) for _ in range(rng.randrange(4))}))
     signed = {v: v - (1 << 64) if v >> 63 else v for v in values}
     df = spark.createDataFrame([(v,) for v in signed.values()], "fp long")
-    links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in near_links(df).collect()]
+    links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in near_links(df, crowd).collect()]
     assert all((a ^ b).bit_count() in (1, 2) for a, b in links)
     group = {v: v for v in values}
     for _ in values:
@@ -78,6 +80,20 @@ def test_links_connect_all_values_within_two_bits(spark):
     assert group == plain_groups({v: v for v in values})
 
 
+def test_matches_share_a_segment_within_one_bit_and_crowds_are_marked(spark):
+    low = 5 << 20
+    values = {low, low | 1 << 40, low | 0xFF << 50, low | 1 << 3, 9 << 33}
+    df = spark.createDataFrame([(v - (1 << 64) if v >> 63 else v,) for v in values], "fp long")
+    rows = segment_matches(df, 100).collect()
+    got = {frozenset((r.a % (1 << 64), r.b % (1 << 64))) for r in rows}
+    halves = lambda v: (v >> 32, v & 0xFFFFFFFF)
+    assert got == {frozenset((a, b)) for a in values for b in values if a != b and any(
+        (x ^ y).bit_count() <= 1 for x, y in zip(halves(a), halves(b)))}
+    assert any((max(p) ^ min(p)).bit_count() > 2 for p in got)  # for the distance to reject
+    crowded = {r.a % (1 << 64) for r in segment_matches(df, 2).collect() if r.b is None}
+    assert crowded == {low, low | 1 << 40, low | 0xFF << 50, low | 1 << 3}
+
+
 def test_missing_ids_repeated_rows_and_no_rows(spark):
     df = spark.createDataFrame(
         [(7, "same text here", "", 0), (7, "same text here", "", 0), (None, "same text here", "", 0),
