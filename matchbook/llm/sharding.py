@@ -2,8 +2,8 @@
 
 A sample of keys, drawn with a chance in proportion to a document's size, gives
 the quantile boundaries of the key ranges.  Ranges that turn out overfull, for
-example because copies of one text hold a third of all rows, are subdivided by a
-hash of the document.  The exact sizes of all ranges then give each one its place
+example because copies of one text hold a third of all bytes or rows, are subdivided
+by a hash of the row.  The exact sizes of all ranges then give each one its place
 in the whole, and running sums inside a range give each document its own, so
 shards differ by about one document.  The key is a hash of the text: copies stand
 together and share a shard unless a boundary falls among them.
@@ -37,6 +37,26 @@ def range_of(key: Column, splitters: list[int]) -> Column:
         lambda at, step: F.when(F.get(bounds, at + step - 1) <= key, at + step).otherwise(at))
 
 
+def divide(rows: DataFrame, ranges: int, count: int, total: int) -> DataFrame:
+    """``rows`` with the ``range`` of their key and its ``part``.
+
+    ``count`` and ``total`` are the rows and the sum of their sizes.  No part is expected
+    to hold more than about twice its even share of either, whatever the keys.
+    """
+    chance = F.pmod(F.xxhash64("step", "key", "id"), F.lit(STEPS)) / STEPS
+    sample = rows.where(chance < F.col("size") * (ranges * SAMPLES_PER_RANGE / total))
+    quantiles = sample.agg(F.percentile_approx(
+        "key", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0]
+    ranged = rows.withColumn("range", range_of(F.col("key"), sorted(set(quantiles or []))))
+
+    # A table with a row for each range has a bounded size and may be broadcast.
+    share = F.greatest(F.sum("size") / F.lit(total), F.count("*") / F.lit(count)) * ranges
+    parts = ranged.groupBy("range").agg(share.alias("share")) \
+        .select("range", F.when(F.col("share") > 2, F.ceil("share")).otherwise(1).alias("parts"))
+    return ranged.join(F.broadcast(parts), "range").withColumn(
+        "part", F.floor(F.col("step") * F.col("parts") / STEPS)).drop("parts")
+
+
 def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """``(id, size, text_crc32, shard, slot)``, one row per row of ``docs``.
@@ -50,25 +70,15 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id",
     rows = stored(docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key"),
-        F.pmod(F.xxhash64(F.col(id_col), text), F.lit(STEPS)).alias("step")), "sizes")
+        # The row's number tells repeated rows apart; it is stored, so it stays the same.
+        F.pmod(F.xxhash64(F.col(id_col), text, F.monotonically_increasing_id()), F.lit(STEPS))
+        .alias("step")), "sizes")
     count, total = rows.agg(F.count("*"), F.sum("size")).first()
     if not count:
         return rows.select(F.col("id").alias(id_col), "size", "text_crc32",
                            F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     ranges = max(shards * RANGES_PER_SHARD, -(-count // RANGE_ROWS))
-    chance = F.pmod(F.xxhash64("step", "key", "id"), F.lit(STEPS)) / STEPS
-    sample = rows.where(chance < F.col("size") * (ranges * SAMPLES_PER_RANGE / total))
-    quantiles = sample.agg(F.percentile_approx(
-        "key", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0]
-    ranged = rows.withColumn("range", range_of(F.col("key"), sorted(set(quantiles or []))))
-
-    # From here on, tables with a row for each range have a bounded size and may be broadcast.
-    fill = ranged.groupBy("range").agg(F.sum("size").alias("filled"))
-    parts = fill.select("range", F.when(
-        F.col("filled") > 2 * total / ranges, F.ceil(F.col("filled") * ranges / total))
-        .otherwise(1).alias("parts"))
-    cut = ranged.join(F.broadcast(parts), "range").withColumn(
-        "part", F.floor(F.col("step") * F.col("parts") / STEPS)).drop("parts")
+    cut = divide(rows, ranges, count, total)
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = cut.groupBy("range", "part").agg(F.sum("size").alias("bytes")) \
         .select("range", "part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("offset"))

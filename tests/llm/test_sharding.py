@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchbook.llm import sharding
@@ -33,6 +34,24 @@ def test_hot_text_and_odd_rows(spark, monkeypatch):
     check(assign_shards(df, 16).collect(), docs, 16)
 
 
+@pytest.mark.parametrize("one_id", [False, True])
+def test_many_rows_of_few_bytes_are_divided(spark, one_id):
+    """A third of the rows have the same empty text, among long texts that hold nearly all bytes."""
+    hot, size = F.col("id") % 3 == 0, F.lit(10_000)
+    rows = spark.range(9000).select(
+        F.when(hot & F.lit(one_id), 0).otherwise(F.col("id")).alias("id"), F.when(hot, 1).otherwise(size).alias("size"),
+        F.when(hot, 7).otherwise(F.xxhash64("id")).alias("key"),
+        F.pmod(F.xxhash64("id"), F.lit(sharding.STEPS)).alias("step"))
+    counts = sharding.divide(rows, 40, 9000, 6000 * 10_000 + 3000).groupBy("range", "part").count()
+    assert counts.agg(F.max("count")).first()[0] < 3 * 9000 / 40
+
+
+def test_repeated_rows_fill_all_shards(spark):
+    df = spark.range(5000).select(F.lit(1).alias("doc_id"), F.lit("again").alias("text"))
+    sizes = [r["count"] for r in assign_shards(df, 16).groupBy("shard").count().collect()]
+    assert len(sizes) == 16 and max(sizes) - min(sizes) <= 1
+
+
 def test_sample_documents(spark, sf_small):
     df = spark.read.parquet(f"{sf_small}/documents.parquet")
     rows = assign_shards(df, 8).collect()
