@@ -13,6 +13,10 @@ Near copies of one document crowd a few entries.  Fingerprints that meet such an
 also split by the other segment: each is listed under all whole values within one bit.  Two
 that are linked share the value halfway between them, at most 65 share any, and neighbours
 under a value are linked instead of all pairs.
+
+All joins of fingerprints are sort-merge joins.  An exploded table is planned from its size
+before that, so Spark would otherwise broadcast lookups, which are 17 times as many, through
+the driver.
 """
 
 from __future__ import annotations
@@ -87,14 +91,14 @@ def segment_matches(fps: DataFrame, crowd: int = CROWD) -> DataFrame:
     high = F.shiftrightunsigned("fp", SEGMENT_BITS) + F.lit(1 << SEGMENT_BITS)
     entries = fps.select("fp").distinct().select("fp", F.explode(F.array(low, high)).alias("entry"))
     sizes = entries.groupBy("entry").agg(F.count("*").alias("n"))
-    table = entries.join(sizes.where(F.col("n") <= crowd), "entry").select("entry", F.col("fp").alias("b")) \
+    table = entries.join(sizes.where(F.col("n") <= crowd).hint("merge"), "entry").select("entry", F.col("fp").alias("b")) \
         .unionByName(sizes.where(F.col("n") > crowd).select("entry", F.lit(None).cast("long").alias("b")))
     # Of two values one bit apart, only the one with that bit set looks up the other.
     bits = F.array(F.lit(0).cast("long"), *[F.lit(1 << bit).cast("long") for bit in range(SEGMENT_BITS)])
     lookups = entries.select("fp", "entry", F.explode(bits).alias("bit")) \
         .where(F.col("entry").bitwiseAND(F.col("bit")) == F.col("bit")) \
         .select(F.col("fp").alias("a"), (F.col("entry") - F.col("bit")).alias("entry"))
-    return lookups.join(table, "entry").where(F.col("b").isNull() | (F.col("a") != F.col("b"))) \
+    return lookups.join(table.hint("merge"), "entry").where(F.col("b").isNull() | (F.col("a") != F.col("b"))) \
         .select("a", "b")
 
 
@@ -130,11 +134,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near = connected_components(near_links(fps), "a", "b")
     first = fps.groupBy("fp").agg(F.min("id").alias("first"))
     with Workspace(docs.sparkSession) as work:
-        grouped = work.stored(first.join(near, first["fp"] == near["node"], "left").select(
+        grouped = work.stored(first.join(near.hint("merge"), first["fp"] == near["node"], "left").select(
             "fp", "first", F.coalesce("component", "fp").alias("root")), "groups")
         least = work.stored(grouped.groupBy("root").agg(F.min("first").alias("component_id")), "least")
-        named = stored(grouped.join(least, "root").select("fp", "component_id"), "named")
-    return fps.join(named, "fp").select(
+        named = stored(grouped.join(least.hint("merge"), "root").select("fp", "component_id"), "named")
+    return fps.join(named.hint("merge"), "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id")
 

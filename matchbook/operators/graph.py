@@ -9,7 +9,8 @@ size, long chains included.  There is no limit on rounds.
 
 Each round's tables are written to the shared checkpoint folder: lineage stays
 short, a lost executor repeats one step at most, and both sides of each join
-are plain scans, whose hot keys adaptive execution can split.
+are plain scans, whose hot keys adaptive execution can split.  Joins are sort-merge
+joins, since a compressed table that looks small may not fit the driver as a broadcast.
 """
 
 from __future__ import annotations
@@ -43,12 +44,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
                 F.col("a").alias("node"),
                 F.least(F.col("first"), _place(F.col("a")))["id"].alias("to")), "hooks")
             labels = work.stored(hooks if labels is None else labels.join(
-                hooks.select(F.col("node").alias("to"), F.col("to").alias("next")), "to", "left")
+                hooks.select(F.col("node").alias("to"), F.col("to").alias("next")).hint("merge"), "to", "left")
                 .select("node", F.coalesce("next", "to").alias("to")), "labels")
             ahead = hooks.select(F.col("node").alias("to"), F.col("to").alias("next"))
-            chains = hooks.join(ahead, "to").select(F.col("to").alias("a"), F.col("next").alias("b"))
-            moved = links.join(hooks.select(F.col("node").alias("a"), F.col("to").alias("x")), "a") \
-                .join(hooks.select(F.col("node").alias("b"), F.col("to").alias("y")), "b") \
+            chains = hooks.join(ahead.hint("merge"), "to").select(F.col("to").alias("a"), F.col("next").alias("b"))
+            moved = links.join(hooks.select(F.col("node").alias("a"), F.col("to").alias("x")).hint("merge"), "a") \
+                .join(hooks.select(F.col("node").alias("b"), F.col("to").alias("y")).hint("merge"), "b") \
                 .select(F.col("x").alias("a"), F.col("y").alias("b"))
             links = work.stored(moved.unionByName(chains).where("a != b")
                            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -56,7 +57,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         if labels is None:
             labels = links.select(F.col("a").alias("node"), F.col("b").alias("to"))
         least = work.stored(labels.groupBy("to").agg(F.min("node").alias("component")), "components")
-        return stored(labels.join(least, "to").select("node", "component"), "components")
+        return stored(labels.join(least.hint("merge"), "to").select("node", "component"), "components")
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
@@ -69,9 +70,9 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     """
     e = stored(edges.select(left, right).dropna().distinct(), "edges")
     least = stored(e.groupBy(right).agg(F.min(left).alias("least")), "least")
-    components = connected_components(e.join(least, right), left, "least")
+    components = connected_components(e.join(least.hint("merge"), right), left, "least")
     left_labels = components.select(F.col("node").alias(left), F.col("component").alias("label"))
-    right_labels = least.join(components, least["least"] == components["node"]) \
+    right_labels = least.join(components.hint("merge"), least["least"] == components["node"]) \
         .select(right, F.col("component").alias("label"))
     return left_labels, right_labels
 
@@ -81,7 +82,7 @@ def component_sizes(left_labels: DataFrame, right_labels: DataFrame, left: str,
     """Per left node: its component label and the component's left and right node counts."""
     n_left = left_labels.groupBy("label").agg(F.count(F.lit(1)).alias("left_nodes"))
     n_right = right_labels.groupBy("label").agg(F.count(F.lit(1)).alias("right_nodes"))
-    sizes = stored(n_left.join(n_right, "label", "left"), "sizes")
-    return left_labels.join(sizes, "label") \
+    sizes = stored(n_left.join(n_right.hint("merge"), "label", "left"), "sizes")
+    return left_labels.join(sizes.hint("merge"), "label") \
         .select(left, "label", "left_nodes",
                 F.coalesce("right_nodes", F.lit(0)).cast("long").alias("right_nodes"))

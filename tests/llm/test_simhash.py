@@ -6,6 +6,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from matchbook.llm.simhash import drop_near_duplicates, near_duplicates, near_links, segment_matches
 
@@ -94,6 +95,15 @@ def test_matches_share_a_segment_within_one_bit_and_crowds_are_marked(spark):
     assert crowded == {low, low | 1 << 40, low | 0xFF << 50, low | 1 << 3}
 
 
+def test_lookups_are_not_sent_through_the_driver(spark):
+    """Each fingerprint has dozens of lookups, so a table that looks small may not be."""
+    links = near_links(spark.range(2000).select(F.xxhash64("id").alias("fp")).distinct())
+    matches = segment_matches(spark.range(2000).select(F.xxhash64("id").alias("fp")))
+    for found in (links, matches):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_missing_ids_repeated_rows_and_no_rows(spark):
     df = spark.createDataFrame(
         [(7, "same text here", "", 0), (7, "same text here", "", 0), (None, "same text here", "", 0),
