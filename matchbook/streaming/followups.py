@@ -9,20 +9,19 @@ they don't have to wait for newer rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from typing import Any
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from matchbook.functions.columns import epoch_micros, from_epoch_micros, ntz_literal
 from matchbook.operators.relational import drop_missing
-from matchbook.streaming.sinks import run_until_caught_up, stream_table
+from matchbook.session import Workspace
+from matchbook.streaming.sinks import (
+    VERSION, read_versions, run_until_caught_up, stream_table, write_version)
 
-LATEST_ROW = "3 days"
+LATE_DAYS = 3
+LATEST_ROW = f"{LATE_DAYS} days"
 PAIR = ["invoice_id", "transaction_id"]
 ANSWER_DAYS = 7
 ALERT_DAYS = 15
@@ -84,51 +83,71 @@ def read_user_answers(spark: SparkSession, base: str, as_of: dt.datetime) -> Dat
 
 # --- invoices without an opinion -----------------------------------------------
 
-STANDING = "invoice_id string, company_id string, created long, waits boolean"
-
-
-def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an invoice's creation and first opinion until its alert is due; report where it stands."""
-    if state.hasTimedOut:  # nothing can change any more, and the last report stands
-        state.remove()
-        return
-    created, company, opinion = state.getOption or (None, None, None)
-    first = lambda a, b: b if a is None else a if b is None else min(a, b)
-    for rows in batches:
-        invoices = rows[rows.company_id.notna()]
-        if len(invoices):
-            row = min(zip(invoices.micros.tolist(), invoices.company_id))
-            created, company = first((created, company) if company else None, row)
-        opinions = rows.micros[rows.company_id.isna()]
-        if len(opinions):
-            opinion = first(opinion, int(opinions.min()))
-    state.update((created, company, opinion))
-    if company is not None:
-        due = created + ALERT_DAYS * DAY_MICROS
-        # The timer goes off once the watermark is past the due time; one that is past already, at once.
-        state.setTimeoutTimestamp(max(due // 1000, state.getCurrentWatermarkMs()) + 1)
-        yield pd.DataFrame({"invoice_id": [key[0]], "company_id": [company], "created": [created],
-                            "waits": [opinion is None or opinion > due]})
+#: An invoice's first row and first opinion; ``created`` is null for opinions without an invoice.
+STANDING = {"invoice_id": "string", "created": "long", "company_id": "string", "opinion": "long"}
+CLOCK = ["invoices_to", "opinions_to"]
+
+
+def _due() -> Column:
+    return F.col("created") + ALERT_DAYS * DAY_MICROS
+
+
+def _follow(batch: DataFrame, batch_id: int, base: str) -> None:
+    """Add a batch to the open invoices, and move those that nothing can change any more to the settled.
+
+    Each batch replaces the open invoices as a whole and is complete with its clock, the time of
+    the newest row of either stream so far.
+    """
+    spark = batch.sparkSession
+
+    def before(name: str) -> DataFrame | None:
+        versions = read_versions(spark, f"{base}/{name}")
+        return None if versions is None else versions.where(F.col(VERSION) == batch_id - 1).drop(VERSION)
+
+    news = batch.select("*", F.col("created").alias(CLOCK[0]), F.col("opinion").alias(CLOCK[1]))
+    was_open, last_clock = before("open"), before("clock")
+    rows = news if was_open is None else news.unionByName(was_open, allowMissingColumns=True)
+    first = F.min(F.when(F.col("created").isNotNull(), F.struct("created", "company_id")))
+    with Workspace(spark) as work:
+        standing = work.stored(rows.groupBy("invoice_id").agg(
+            first.alias("first"), F.min("opinion").alias("opinion"), *[F.max(c).alias(c) for c in CLOCK]
+        ).select("invoice_id", "first.created", "first.company_id", "opinion", *CLOCK), "standing")
+        times = standing.select(*CLOCK)
+        clock = (times if last_clock is None else times.unionByName(last_clock)).agg(
+            *[F.max(c).alias(c) for c in CLOCK]).first()
+        newest = None if None in clock else min(clock) - LATE_DAYS * DAY_MICROS
+        settled = F.coalesce(_due() < F.lit(newest).cast("long"), F.lit(False))
+        standing = standing.drop(*CLOCK)
+        write_version(standing.where(settled), f"{base}/settled", batch_id)
+        write_version(standing.where(~settled), f"{base}/open", batch_id)
+        write_version(spark.range(1, numPartitions=1).select(
+            *[F.lit(clock[c]).cast("long").alias(c) for c in CLOCK]), f"{base}/clock", batch_id)
 
 
 def start_missing_opinion_alerts(spark: SparkSession, invoices_path: str, matches_path: str, base: str,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Follow each invoice from its creation until it has an opinion or its alert is due.
+    """Follow each invoice from its creation until its alert is due.
 
-    An invoice's state ends with its timer.  Opinions on ids without an invoice are kept as
-    one number each, since the invoice may still come.
+    Settled invoices leave the open ones, which every batch reads.  Opinions on ids without an
+    invoice are kept there as one number each, since the invoice may still come.
     """
-    def events(path: str, company: Column) -> DataFrame:
+    def events(path: str, created: Column, company: Column, opinion: Column) -> DataFrame:
         rows = drop_missing(stream_table(spark, path, max_files_per_trigger), ["invoice_id", "created_at"])
-        return rows.select("invoice_id", company.alias("company_id"), epoch_micros("created_at").alias("micros"),
-                           _event_time("created_at").alias("time")).withWatermark("time", LATEST_ROW)
+        return rows.select("invoice_id", created.alias("created"), company.alias("company_id"),
+                           opinion.alias("opinion"))
+
+    at, none = epoch_micros("created_at"), F.lit(None)
+    both = events(invoices_path, at, F.col("company_id"), none.cast("long")).unionByName(
+        events(matches_path, none.cast("long"), none.cast("string"), at))
+    with Workspace(spark) as outdated:
+        written = []
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            _follow(batch, batch_id, base)
+            written.append(f"{base}/open/{VERSION}={batch_id}")
+            outdated.paths = written[:-2]  # a batch that is repeated starts from the one before
 
-    both = events(invoices_path, F.col("company_id")).unionByName(
-        events(matches_path, F.lit(None).cast("string")))
-    standing = both.groupBy("invoice_id").applyInPandasWithState(
-        _follow, STANDING, "created long, company string, opinion long", "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return run_until_caught_up(standing, f"{base}/checkpoint", "append", sink_path=f"{base}/standing")
+        return run_until_caught_up(both, f"{base}/checkpoint", "append", process=process)
 
 
 def read_missing_opinion_alerts(spark: SparkSession, base: str, as_of: dt.datetime) -> DataFrame:
@@ -137,10 +156,19 @@ def read_missing_opinion_alerts(spark: SparkSession, base: str, as_of: dt.dateti
     An invoice that was sent again after its state had ended is reported anew, with a later
     creation; its first creation counts.
     """
+    clock = read_versions(spark, f"{base}/clock")
+    last = -1 if clock is None else clock.agg(F.max(VERSION)).first()[0]
+    reported = spark.range(0, numPartitions=1).select(
+        *[F.lit(None).cast(kind).alias(name) for name, kind in STANDING.items()])
+    for name, wanted in (("open", F.col(VERSION) == last), ("settled", F.col(VERSION) <= last)):
+        versions = read_versions(spark, f"{base}/{name}")
+        if versions is not None:
+            reported = reported.unionByName(versions.where(wanted).drop(VERSION))
+    waits = F.col("opinion").isNull() | (F.col("opinion") > _due())
     # Of the reports on one creation, one that no longer waits comes first.
-    last = spark.read.schema(STANDING).parquet(f"{base}/standing").groupBy("invoice_id").agg(
-        F.min(F.struct("created", "waits", "company_id")).alias("s"))
+    first = reported.where(F.col("created").isNotNull()).groupBy("invoice_id").agg(
+        F.min(F.struct("created", waits.alias("waits"), "company_id")).alias("s"))
     alert = from_epoch_micros(F.col("s.created") + ALERT_DAYS * DAY_MICROS)
-    return last.where("s.waits").select(
+    return first.where("s.waits").select(
         "invoice_id", "s.company_id", from_epoch_micros("s.created").alias("created_at"),
         alert.alias("alert_at")).where(F.col("alert_at") <= ntz_literal(as_of))

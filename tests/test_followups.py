@@ -57,6 +57,10 @@ def test_alerts_after_restart(spark, slices, sf_small, scratch_dir):
     followups.start_missing_opinion_alerts(spark, *paths, max_files_per_trigger=1)
     assert_same_rows(followups.read_missing_opinion_alerts(spark, paths[2], AS_OF).collect(),
                      duck_rows(R.STREAM_MISSING_OPINION_ALERTS, sf_small))
+    # Settled invoices are forgotten.
+    still_open = spark.read.parquet(f"{paths[2]}/open").where("created is not null")
+    last = still_open.agg(F.max("_version")).first()[0]
+    assert 0 < still_open.where(F.col("_version") == last).count() < 1000 < spark.read.parquet(paths[0]).count()
 
 
 def test_alert_limits(spark, scratch_dir):
