@@ -77,6 +77,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm
                       *(extra or {}).keys())
 
 
+def shuffle_width(df: DataFrame, per_split: int = 8) -> int:
+    """Partitions for a shuffle of all rows of ``df`` whose size doesn't grow with the input.
+
+    It is a multiple of the splits that ``df`` is read in, which have a fixed size at most, and
+    no less than the session's own number.
+    """
+    session = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(session, per_split * df.rdd.getNumPartitions())
+
+
 def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``SELECT DISTINCT cols``."""
     return df.select(*cols).distinct()

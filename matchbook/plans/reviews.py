@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchbook.operators.relational import drop_missing
+from matchbook.operators.relational import drop_missing, shuffle_width
 from matchbook.operators.sessions import count_sessions
 from matchbook.plans.reports import expert_name, is_approved
 
@@ -25,7 +25,7 @@ def contested_matches(matches: DataFrame, least_changes: int = 2) -> DataFrame:
 
     Verdicts are put in order within each month first.  A month's first and last verdict and
     its changes are all that the comparison across months needs, so a pair with very many
-    opinions isn't sorted in one place.  At one instant, an approval counts before a rejection.
+    opinions isn't sorted in one place.  More input makes more tasks, not larger ones.  At one instant, an approval counts before a rejection.
     """
     pair = ["invoice_id", "transaction_id"]
     month = [*pair, "month"]
@@ -34,7 +34,8 @@ def contested_matches(matches: DataFrame, least_changes: int = 2) -> DataFrame:
         .select(*pair, F.trunc("created_at", "month").alias("month"), F.col("created_at").alias("at"),
                 is_approved().alias("approved"))
     # One shuffle serves the grouping by instant, the window and the grouping by month.
-    instants = given.repartition(*month).groupBy(*month, "at").agg(F.bool_or("approved").alias("approved"))
+    width = shuffle_width(given)
+    instants = given.repartition(width, *month).groupBy(*month, "at").agg(F.bool_or("approved").alias("approved"))
     before = F.lag("approved").over(Window.partitionBy(*month).orderBy("at"))
     changed = F.when(before != F.col("approved"), F.col("at"))
     months = instants.withColumn("changed", changed).groupBy(*month).agg(
@@ -42,7 +43,7 @@ def contested_matches(matches: DataFrame, least_changes: int = 2) -> DataFrame:
         F.max_by("approved", "at").alias("last"), F.count("changed").alias("changes"),
         F.min("changed").alias("first_change"), F.max("changed").alias("last_change"))
     earlier = F.lag("last").over(Window.partitionBy(*pair).orderBy("month"))
-    joined = months.withColumn("turned", F.when(earlier != F.col("first"), F.col("start")))
+    joined = months.repartition(width, *pair).withColumn("turned", F.when(earlier != F.col("first"), F.col("start")))
     verdict = lambda c: F.when(c, "approved").otherwise("rejected")
     return joined.groupBy(*pair).agg(
         (F.sum("changes") + F.count("turned")).alias("changes"),

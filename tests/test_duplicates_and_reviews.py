@@ -118,3 +118,15 @@ def test_period_estimates_and_one_day_updated(spark, sf_small, scratch_dir):
     store(matches.where(F.to_date("created_at") == F.lit(day)).limit(3), 1)
     after = read()
     assert after.pop(day)[0] == 3 and before.pop(day)[0] > 3 and after == before
+
+
+def test_more_input_makes_more_tasks_not_larger_ones(spark, scratch_dir):
+    one = spark.createDataFrame([("i", "t", "approved", dt.datetime(2026, 1, 1))],
+                                "invoice_id string, transaction_id string, expert_opinion string, created_at timestamp_ntz")
+    one.repartition(1).write.parquet(scratch_dir, mode="append")
+    few = spark.read.parquet(scratch_dir)
+    many = few
+    for _ in range(4):
+        many = many.unionByName(many)
+    plan = lambda df: contested_matches(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(few).count("], 8") == 2 and plan(many).count("], 128") == 2
