@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchbook import jobs
 from matchbook.operators.sessions import count_sessions
-from matchbook.operators.similarity import similar_texts
+from matchbook.operators.similarity import meeting_texts, similar_texts
 from matchbook.plans import period_counts
 from matchbook.plans.duplicates import probable_duplicate_invoices
 from matchbook.plans.reviews import contested_matches
@@ -45,6 +45,13 @@ def test_similar_texts_equal_all_pairs(spark):
         assert len(got) == len(set(got))
 
 
+def test_names_with_a_common_ending_are_not_all_compared(spark):
+    rng = random.Random(3)
+    names = {"".join(rng.choices("abdefgiklmnoprstu", k=rng.randint(6, 9))) + " trading ltd" for _ in range(2000)}
+    df = spark.createDataFrame([(n,) for n in names], "text string")
+    assert meeting_texts(df, 15).count() * 50 < len(names) * (len(names) - 1) / 2
+
+
 def test_same_companies_equal_all_pairs(spark, odd_dir, sf_small):
     for folder in (odd_dir, sf_small):
         rows = spark.read.parquet(f"{folder}/invoices.parquet").select("company_id", "company_name") \
