@@ -1,20 +1,13 @@
-"""Applying a list of ids to a large table of texts without shuffling the table.
-
-Where a list names few of the table's rows, only those rows should travel.  The list is
-first reduced to the hash buckets of its ids.  There is a fixed number of buckets, so
-they can be broadcast as bits whatever the list's size, and rows in other buckets are certainly
-not on the list and stay where they are.
-"""
+"""Applying a list of ids to a large table of texts without shuffling the table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchbook.session import stored
+from matchbook.operators.listed import BUCKETS, split_by_list
 
-#: What is broadcast is a row of two numbers for every 64 buckets: under 1 MB.
-BUCKETS = 1 << 20
+__all__ = ["BUCKETS", "drop_listed", "free_name", "split_by_list"]
 
 
 def free_name(table: DataFrame, name: str) -> str:
@@ -25,20 +18,6 @@ def free_name(table: DataFrame, name: str) -> str:
     return name
 
 
-def split_by_list(table: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(maybe, others)``: rows whose id may be in the only column of ``ids``, and the rest."""
-    bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(BUCKETS))
-    word = lambda c: F.shiftright(bucket(c), 6)
-    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), bucket(c).bitwiseAND(F.lit(63)).cast("int"))
-    listed_id = F.col(ids.columns[0])
-    buckets = F.broadcast(stored(
-        ids.select(word(listed_id).alias("_word"), bit(listed_id).alias("_bit")).groupBy("_word")
-        .agg(F.bit_or("_bit").alias("_bits")), "buckets"))
-    listed = (word(table[id_col]) == buckets["_word"]) \
-        & (buckets["_bits"].bitwiseAND(bit(table[id_col])) != 0)
-    return table.join(buckets, listed, "left_semi"), table.join(buckets, listed, "left_anti")
-
-
 def drop_listed(table: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
     """``table`` without the rows whose id is in the only column of ``ids``; null ids stay."""
     maybe, others = split_by_list(table, id_col, ids)

@@ -3,7 +3,8 @@
 Rows are judged one by one, then each key keeps one of its passing rows.  The
 checked rows are written first: a stored row has a fixed file and position, so
 exact repeats can be told apart, and a key held by very many rows is reduced by
-an aggregation and never gathered in one task.
+an aggregation and never gathered in one task.  Few keys repeat, so only rows
+whose key may do so are shuffled; likewise for opinions without an invoice.
 
 Folder layout: ``kept/<source>.parquet`` holds the passing rows in the form of the
 source tables, ready to be refreshed from; ``failed/<source>.parquet`` the others,
@@ -15,14 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchbook.operators.listed import split_by_list
 from matchbook.operators.quality import failed_row_checks
-from matchbook.operators.relational import OrderTerm, drop_matching, latest_per_key
+from matchbook.operators.relational import OrderTerm, drop_matching, flag_matching, latest_per_key
 from matchbook.plans import staging
 from matchbook.plans.checks import source_checks
 from matchbook.plans.marts import INVOICE_VERSION_ORDER, PAIR_ORDER
 from matchbook.session import Workspace
 
 PLACE = ["_file", "_row"]
+#: Enough for millions of repeated keys; some 4 MB are broadcast at most.
+KEY_BUCKETS = 1 << 24
 
 
 def _row_reasons(table: str) -> F.Column:
@@ -42,11 +46,15 @@ def _split(work: Workspace, checked: DataFrame, key: str, order: list[OrderTerm]
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     passing = rows.where(F.size("reasons") == 0)
     columns = [c for c in names if c != key]
-    best = work.stored(latest_per_key(passing, [key], order, payload=[*columns, *PLACE]),
+    hashed = passing.withColumn("_hash", F.xxhash64(key))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    several, single = split_by_list(hashed, "_hash", repeated, KEY_BUCKETS)
+    best = work.stored(latest_per_key(several, [key], order, payload=[*columns, *PLACE]),
                        f"kept-{source}")
     kept_path, failed_path = (f"{out_dir}/{part}/{source}.parquet" for part in ("kept", "failed"))
-    best.select(*[F.col(c).alias(raw) for c, raw in names.items()]).write.parquet(kept_path)
-    repeats = drop_matching(passing, best.select(*PLACE), PLACE) \
+    kept = single.select(*names).unionByName(best.select(*names))
+    kept.select(*[F.col(c).alias(raw) for c, raw in names.items()]).write.parquet(kept_path)
+    repeats = drop_matching(several.drop("_hash"), best.select(*PLACE), PLACE) \
         .withColumn("reasons", F.array(F.lit(f"{key}:unique")))
     failing = rows.where(F.size("reasons") > 0).unionByName(repeats)
     failing.select(
@@ -71,13 +79,16 @@ def quarantine_failed_rows(raw_invoices: DataFrame, raw_matches: DataFrame, raw_
             INVOICE_VERSION_ORDER, {dst: src for src, dst, _ in staging.INVOICE_COLUMNS},
             "invoices", out_dir)
 
-        known = kept_invoices.select("invoice_id", F.lit(True).alias("known"))
-        matches = staging.stage_matches(raw_matches).join(known, "invoice_id", "left")
-        orphan = F.when(F.col("invoice_id").isNotNull() & F.col("known").isNull(),
-                        F.lit("invoice_id:relationships"))
+        matches = staging.stage_matches(raw_matches)
+        unknown = work.stored(drop_matching(matches.select("invoice_id").dropna().distinct(),
+                                            kept_invoices, "invoice_id"), "unknown-invoices")
+        doubtful, sound = split_by_list(matches, "invoice_id", unknown, KEY_BUCKETS)
+        matches = flag_matching(doubtful, unknown, "invoice_id", "unknown") \
+            .unionByName(sound.withColumn("unknown", F.lit(0)))
+        orphan = F.when(F.col("unknown") == 1, F.lit("invoice_id:relationships"))
         reasons = F.array_compact(F.concat(_row_reasons("stage_matches"), F.array(orphan)))
         _, bad_matches = _split(
-            work, matches.withColumn("reasons", reasons).drop("known"), "pk", PAIR_ORDER,
+            work, matches.withColumn("reasons", reasons).drop("unknown"), "pk", PAIR_ORDER,
             {name: name for name, _ in staging.MATCH_COLUMNS}, "invoice_transaction_matches",
             out_dir)
 

@@ -8,6 +8,7 @@ import json
 import pytest
 
 from matchbook import jobs
+from matchbook.operators.relational import latest_per_key
 from matchbook.plans import checks, quarantine, refresh, staging, versions
 from matchbook.sources import files
 from matchbook.sources.tables import SOURCE_TABLES, read_table
@@ -94,6 +95,21 @@ def test_quarantine_reasons(spark, scratch_dir):
     assert [r.reasons for r in orphans] == ["invoice_id:relationships"] * 2
 
 
+def test_only_rows_with_repeated_keys_are_compared(spark, scratch_dir, monkeypatch):
+    compared = []
+
+    def count_rows(df, *args, **kwargs):
+        compared.append(df.count())
+        return latest_per_key(df, *args, **kwargs)
+
+    monkeypatch.setattr(quarantine, "latest_per_key", count_rows)
+    row = H.invoice_rows()[0]
+    rows = [(f"I{i}", *row[1:]) for i in range(500)]
+    quarantine.quarantine_failed_rows(*H.frames(spark, invoices=[*rows, rows[7], rows[7]]), scratch_dir)
+    assert compared[0] == 3
+    assert read_table(spark, f"{scratch_dir}/kept", "invoices").count() == 500
+
+
 def test_invoice_versions(spark):
     row = list(H.invoice_rows()[0])
     sent = [tuple(row), tuple(row)]  # an exact repeat
