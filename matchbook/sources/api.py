@@ -36,6 +36,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAGE_SCHEMA = ("endpoint string, page bigint, fetched_at timestamp_ntz, http_status int, "
                "body string")
 
+TASKS_PER_CORE = 4
+
 # fetch(url, page_param, page) -> (http status, body text or None)
 Fetch = Callable[[str, str, int], tuple[int, str | None]]
 
@@ -84,18 +86,24 @@ def _retried(fetch: Fetch, url: str, page_param: str, page: int, attempts: int,
 
 def _fetch_pages(spark: SparkSession, url: str, page_param: str, first: int, last: int,
                  fetch: Fetch, pages_per_task: int, attempts: int, pause: float) -> DataFrame:
-    """Fetch pages ``first..last`` (inclusive) on executors."""
+    """Fetch pages ``first..last`` (inclusive) on executors.
+
+    A task fetches more than ``pages_per_task`` pages if there would be far more tasks than
+    cores; each task costs a start and a file.
+    """
     n = last - first + 1
-    slices = max(1, min(n, -(-n // pages_per_task)))
+    slices = max(1, min(-(-n // pages_per_task), TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for page in batch["id"].tolist():
-                status, body = _retried(fetch, url, page_param, int(page), attempts, pause)
-                rows.append((url, int(page), _now_utc(), int(status), body))
-            yield pd.DataFrame(rows, columns=["endpoint", "page", "fetched_at", "http_status",
-                                              "body"])
+            pages = batch["id"].tolist()
+            for start in range(0, len(pages), pages_per_task):  # few bodies are held at once
+                rows = []
+                for page in pages[start:start + pages_per_task]:
+                    status, body = _retried(fetch, url, page_param, int(page), attempts, pause)
+                    rows.append((url, int(page), _now_utc(), int(status), body))
+                yield pd.DataFrame(rows, columns=["endpoint", "page", "fetched_at", "http_status",
+                                                  "body"])
 
     return spark.range(first, last + 1, numPartitions=slices).mapInPandas(fetch_batches,
                                                                          PAGE_SCHEMA)

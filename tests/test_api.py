@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from matchbook.sources import api
 from matchbook.sources.api import IncompleteListing, read_paged_api
 from matchbook.sources.pages import ingest_invoice_pages
 
@@ -91,3 +92,9 @@ def test_a_page_that_keeps_failing_is_reported(spark, scratch_dir, total):
     assert [r.page for r in fetched.where("http_status = 503").collect()] == [4]
     pages = fetched.withColumn("fetch_id", fetched.page).withColumn("run_id", fetched.page * 0)
     assert sorted(r.page for r in ingest_invoice_pages(pages).collect()) == [1, 2, 3]
+
+
+def test_long_listings_do_not_make_ever_more_tasks(spark):
+    pages = api._fetch_pages(spark, "u", "page", 1, 5000, lambda *_: (200, "[]"), 4, 1, 0.0)
+    assert pages.rdd.getNumPartitions() <= api.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert pages.select("page").distinct().count() == 5000
