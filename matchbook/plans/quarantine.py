@@ -1,10 +1,11 @@
 """Set aside source rows that fail the declared checks, so that the marts can be built.
 
-Rows are judged one by one, then each key keeps one of its passing rows.  The
-checked rows are written first: a stored row has a fixed file and position, so
-exact repeats can be told apart, and a key held by very many rows is reduced by
-an aggregation and never gathered in one task.  Few keys repeat, so only rows
-whose key may do so are shuffled; likewise for opinions without an invoice.
+Rows are judged one by one, then each key keeps one of its passing rows.  Few
+keys repeat, so only rows whose key may do so are stored apart and shuffled, and all
+others go straight from the source, which is read several times, to their place.
+A stored row has a fixed file and position, so exact repeats can be told apart, and
+a key held by very many rows is reduced by an aggregation and never gathered in one
+task.  Likewise, only opinions that may lack an invoice are shuffled.
 
 Folder layout: ``kept/<source>.parquet`` holds the passing rows in the form of the
 source tables, ready to be refreshed from; ``failed/<source>.parquet`` the others,
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchbook.operators.listed import split_by_list
-from matchbook.operators.quality import failed_row_checks
+from matchbook.operators.quality import KEY_BUCKETS, failed_row_checks
 from matchbook.operators.relational import OrderTerm, drop_matching, flag_matching, latest_per_key
 from matchbook.plans import staging
 from matchbook.plans.checks import source_checks
@@ -25,8 +26,6 @@ from matchbook.plans.marts import INVOICE_VERSION_ORDER, PAIR_ORDER
 from matchbook.session import Workspace
 
 PLACE = ["_file", "_row"]
-#: Enough for millions of repeated keys; some 4 MB are broadcast at most.
-KEY_BUCKETS = 1 << 24
 
 
 def _row_reasons(table: str) -> F.Column:
@@ -42,21 +41,21 @@ def _split(work: Workspace, checked: DataFrame, key: str, order: list[OrderTerm]
     staged columns to those of the source.
     """
     spark = checked.sparkSession
-    rows = work.stored(checked, f"checked-{source}").select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    passing = rows.where(F.size("reasons") == 0)
     columns = [c for c in names if c != key]
-    hashed = passing.withColumn("_hash", F.xxhash64(key))
+    hashed = checked.where(F.size("reasons") == 0).withColumn("_hash", F.xxhash64(key))
     repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
     several, single = split_by_list(hashed, "_hash", repeated, KEY_BUCKETS)
+    several = work.stored(several.drop("_hash", "reasons"), f"repeated-{source}").select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     best = work.stored(latest_per_key(several, [key], order, payload=[*columns, *PLACE]),
                        f"kept-{source}")
     kept_path, failed_path = (f"{out_dir}/{part}/{source}.parquet" for part in ("kept", "failed"))
     kept = single.select(*names).unionByName(best.select(*names))
-    kept.select(*[F.col(c).alias(raw) for c, raw in names.items()]).write.parquet(kept_path)
-    repeats = drop_matching(several.drop("_hash"), best.select(*PLACE), PLACE) \
+    kept.select(*[F.col(c).alias(raw) for c, raw in names.items()]) \
+        .write.parquet(kept_path, compression="zstd")
+    repeats = drop_matching(several, best.select(*PLACE), PLACE).drop(*PLACE) \
         .withColumn("reasons", F.array(F.lit(f"{key}:unique")))
-    failing = rows.where(F.size("reasons") > 0).unionByName(repeats)
+    failing = checked.where(F.size("reasons") > 0).unionByName(repeats)
     failing.select(
         F.col(key).alias("record_id"), *[F.col(c).alias(raw) for c, raw in names.items()],
         F.array_join(F.array_sort("reasons"), ",").alias("reasons")).write.parquet(failed_path)
@@ -83,8 +82,8 @@ def quarantine_failed_rows(raw_invoices: DataFrame, raw_matches: DataFrame, raw_
         unknown = work.stored(drop_matching(matches.select("invoice_id").dropna().distinct(),
                                             kept_invoices, "invoice_id"), "unknown-invoices")
         doubtful, sound = split_by_list(matches, "invoice_id", unknown, KEY_BUCKETS)
-        matches = flag_matching(doubtful, unknown, "invoice_id", "unknown") \
-            .unionByName(sound.withColumn("unknown", F.lit(0)))
+        flagged = work.stored(flag_matching(doubtful, unknown, "invoice_id", "unknown"), "doubtful")
+        matches = flagged.unionByName(sound.withColumn("unknown", F.lit(0)))
         orphan = F.when(F.col("unknown") == 1, F.lit("invoice_id:relationships"))
         reasons = F.array_compact(F.concat(_row_reasons("stage_matches"), F.array(orphan)))
         _, bad_matches = _split(

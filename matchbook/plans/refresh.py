@@ -42,7 +42,7 @@ CHECKED_TABLES = {
 
 def materialise(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at the new folder ``path`` and return it read back."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 

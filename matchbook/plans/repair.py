@@ -38,9 +38,9 @@ def repair_categories(raw: DataFrame, staged_table: str, staged_names: dict[str,
         if check.table == staged_table and check.kind == "accepted_values":
             name = staged_names[check.column]
             plain = F.lower(F.regexp_replace(name, OUTER_SPACE, ""))
-            repaired[name] = F.coalesce(
-                *[F.when(plain == value.lower(), F.lit(value)) for value in check.values],
-                F.col(name))
+            accepted = [F.when(plain == value.lower(), F.lit(value)) for value in check.values]
+            repaired[name] = F.when(F.col(name).isin(*check.values), F.col(name)) \
+                .otherwise(F.coalesce(*accepted, F.col(name)))
     return raw.withColumns(repaired)
 
 

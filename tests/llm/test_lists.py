@@ -17,6 +17,8 @@ def test_long_lists_are_broadcast_as_bits(spark):
     sent = max(spark.read.parquet(path).count() for path in {
         f.rsplit("/", 1)[0] for f in others.inputFiles()})
     assert sent <= BUCKETS / 64
+    few, _ = split_by_list(table, "doc_id", spark.range(0, 300_000, 6))
+    assert 50_000 <= few.where("doc_id is not null").count() < 52_500
     kept = drop_listed(table, "doc_id", ids)
     assert kept.where("doc_id % 2 = 1").count() == 150_000
     assert kept.where("doc_id is null").count() == 1000 and kept.count() == 151_000

@@ -8,8 +8,11 @@ import json
 import pytest
 
 from matchbook import jobs
+from matchbook.operators import quality
+from matchbook.operators.listed import split_by_list
 from matchbook.operators.relational import latest_per_key
 from matchbook.plans import checks, quarantine, refresh, staging, versions
+from matchbook.session import Workspace
 from matchbook.sources import files
 from matchbook.sources.tables import SOURCE_TABLES, read_table
 from tests import hand_case as H
@@ -110,6 +113,41 @@ def test_only_rows_with_repeated_keys_are_compared(spark, scratch_dir, monkeypat
     assert read_table(spark, f"{scratch_dir}/kept", "invoices").count() == 500
 
 
+def test_rows_that_pass_are_stored_only_once(spark, scratch_dir, monkeypatch):
+    apart = []
+
+    def count_rows(work, df, purpose):
+        apart.append(df.count())
+        return keep(work, df, purpose)
+
+    keep = Workspace.stored
+    monkeypatch.setattr(Workspace, "stored", count_rows)
+    row, match = H.invoice_rows()[0], H.match_rows()[0]
+    rows = [(f"I{i}", *row[1:]) for i in range(500)]
+    matches = [(f"I{i}", *match[1:]) for i in range(501)]
+    quarantine.quarantine_failed_rows(
+        *H.frames(spark, invoices=[*rows, rows[7]], matches=matches), scratch_dir)
+    assert sum(apart) < 20
+    assert read_table(spark, f"{scratch_dir}/kept", "invoice_transaction_matches").count() == 500
+
+
+def test_only_keys_with_repeated_hashes_are_grouped(spark, monkeypatch):
+    grouped = []
+
+    def count_rows(*args):
+        maybe, others = split_by_list(*args)
+        grouped.append((maybe.count(), others.count()))
+        return maybe, others
+
+    monkeypatch.setattr(quality, "split_by_list", count_rows)
+    table = spark.range(1000).selectExpr("id % 998 as a", "if(id < 3, null, id) as b")
+    report = quality.quality_report({"t": table}, [
+        quality.Check("s", "t", "a", "unique"), quality.Check("s", "t", "b", "unique"),
+        quality.Check("s", "t", "b,b", "unique_combination", columns=("b", "b"))])
+    assert [r.failures for r in report.collect()] == [2, 0, 1]
+    assert grouped == [(4 + 3, 996 + 997 + 997)]
+
+
 def test_invoice_versions(spark):
     row = list(H.invoice_rows()[0])
     sent = [tuple(row), tuple(row)]  # an exact repeat
